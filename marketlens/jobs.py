@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import marts, star
+from marketlens.plans import marts, reports, star
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure
 
@@ -149,3 +149,137 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_people(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return marts.approx_monthly_people(m.fact_orders, m.customers)
+
+
+# KPI report sections
+def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.customer_rfm(model(spark, data_dir).finalized_orders)
+
+
+def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.customer_cohorts(model(spark, data_dir).finalized_orders)
+
+
+def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return marts.monthly_metrics(m.fact_orders, m.items)
+
+
+def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_summary(_cohorts(spark, data_dir))
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.retention_curve(_cohorts(spark, data_dir))
+
+
+def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rfm_summary(_rfm(spark, data_dir))
+
+
+def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rfm_score_distribution(_rfm(spark, data_dir))
+
+
+def rfm_segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rfm_segment_distribution(_rfm(spark, data_dir))
+
+
+def rfm_segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rfm_segment_metrics(_rfm(spark, data_dir))
+
+
+def rfm_top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rfm_top_segments(reports.rfm_segment_distribution(_rfm(spark, data_dir)))
+
+
+def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_summary(product_performance(spark, data_dir))
+
+
+def product_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_rankings(product_performance(spark, data_dir))
+
+
+def product_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_correlations(product_performance(spark, data_dir))
+
+
+def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_summary(category_performance(spark, data_dir))
+
+
+def category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_rankings(category_performance(spark, data_dir))
+
+
+def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_concentration(category_performance(spark, data_dir))
+
+
+def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_summary(seller_performance(spark, data_dir))
+
+
+def seller_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_revenue_ranking(seller_performance(spark, data_dir))
+
+
+def seller_review_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_review_rankings(seller_performance(spark, data_dir))
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_concentration(seller_performance(spark, data_dir))
+
+
+def seller_review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_review_distribution(seller_performance(spark, data_dir))
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delivery_summary(delivery_performance(spark, data_dir))
+
+
+def delivery_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delivery_time_distribution(delivery_performance(spark, data_dir))
+
+
+def delay_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_analysis(delivery_performance(spark, data_dir))
+
+
+def seller_on_time_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_on_time_rankings(delivery_performance(spark, data_dir))
+
+
+def fulfillment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fulfillment_distribution(delivery_performance(spark, data_dir))
+
+
+def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_summary(region_performance(spark, data_dir))
+
+
+def region_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_rankings(region_performance(spark, data_dir))
+
+
+def region_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_concentration(region_performance(spark, data_dir))
+
+
+def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.business_kpis(business_metrics(spark, data_dir))
+
+
+def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_growth(_monthly(spark, data_dir))
+
+
+def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_summary(_monthly(spark, data_dir))
+
+
+def trailing_months_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trailing_months_summary(reports.monthly_growth(_monthly(spark, data_dir)))
