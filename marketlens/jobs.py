@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import marts, reports, star
+from marketlens.plans import anomaly, marts, reports, star
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure
 
@@ -283,3 +283,41 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_months_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trailing_months_summary(reports.monthly_growth(_monthly(spark, data_dir)))
+
+
+# anomaly detection
+def _anomaly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    m = model(spark, data_dir)
+    completed = marts.daily_completed_orders(m.fact_orders)
+    canceled = marts.daily_canceled_orders(m.fact_orders)
+    duration = marts.daily_delivery_duration(marts.delivered_item_rows(m.items, m.fact_orders))
+    return completed, canceled, duration
+
+
+def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.time_series_anomalies(_anomaly_inputs(spark, data_dir)[0], "total_daily_revenue")
+
+
+def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.time_series_anomalies(_anomaly_inputs(spark, data_dir)[0], "total_daily_orders")
+
+
+def cancellation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.time_series_anomalies(_anomaly_inputs(spark, data_dir)[1], "total_daily_orders")
+
+
+def delivery_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.delivery_duration_anomalies(_anomaly_inputs(spark, data_dir)[2])
+
+
+def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.marketplace_anomaly_summary(*_anomaly_inputs(spark, data_dir))
+
+
+def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.top_anomalies(anomaly.tagged_anomalies(*_anomaly_inputs(spark, data_dir)))
+
+
+def seller_daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return anomaly.seller_daily_revenue_anomalies(m.items, m.orders)
