@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import anomaly, marts, reports, star
+from marketlens.plans import anomaly, marts, profiling, reports, star
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure
+from marketlens.sources.raw import read_raw
+from marketlens.sources.schemas import RAW_TABLES
 
 
 def model(spark: SparkSession, data_dir: str) -> OrderModel:
@@ -321,3 +323,45 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return anomaly.seller_daily_revenue_anomalies(m.items, m.orders)
+
+
+# data-quality profiles of the raw tables
+def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight raw transactional tables, read with their declared schemas."""
+    configure(spark)
+    return {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_table(raw_tables(spark, data_dir))
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_nulls(raw_tables(spark, data_dir))
+
+
+def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_numeric(raw_tables(spark, data_dir))
+
+
+def approx_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_profile_numeric(raw_tables(spark, data_dir))
+
+
+def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_categorical(raw_tables(spark, data_dir))
+
+
+def table_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = raw_tables(spark, data_dir)
+    return profiling.table_quality_summary(profiling.profile_table(tables), profiling.profile_nulls(tables),
+                                           profiling.profile_categorical(tables))
+
+
+def high_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.high_null_columns(profiling.profile_nulls(raw_tables(spark, data_dir)))
+
+
+def dataset_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = raw_tables(spark, data_dir)
+    return profiling.dataset_quality_summary(profiling.profile_table(tables), profiling.profile_nulls(tables))

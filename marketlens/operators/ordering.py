@@ -131,3 +131,21 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, ranking: str | None
     if ranking is not None:
         ranked = ranked.withColumn("ranking", F.lit(ranking))
     return ranked
+
+
+def top_k_per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], k: int,
+                    spread_by: str | Column, spread: int = 64, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group in ``order_by``, numbered from 1 as ``name``.
+
+    Two passes keep a large group out of one task: rows are first ranked
+    within (group, hash of ``spread_by`` mod ``spread``) and only each slice's
+    top ``k`` survive, then the survivors (at most ``k * spread`` per group)
+    are ranked per group.  The result equals a plain per-group ``row_number``.
+    """
+    spread_col = F.col(spread_by) if isinstance(spread_by, str) else spread_by
+    slice_key = F.pmod(F.xxhash64(spread_col), F.lit(spread))
+    first = Window.partitionBy(*group_by, slice_key).orderBy(*order_by)
+    survivors = df.withColumn("_slice_rank", F.row_number().over(first)).where(F.col("_slice_rank") <= k)
+    final = Window.partitionBy(*group_by).orderBy(*order_by)
+    return (survivors.withColumn(name, F.row_number().over(final).cast("bigint"))
+            .where(F.col(name) <= k).drop("_slice_rank"))
