@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import anomaly, marts, profiling, reports, star
+from marketlens.plans import anomaly, marts, profiling, reports, star, validation
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure
 from marketlens.sources.raw import read_raw
@@ -365,3 +365,58 @@ def high_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = raw_tables(spark, data_dir)
     return profiling.dataset_quality_summary(profiling.profile_table(tables), profiling.profile_nulls(tables))
+
+
+# data tests
+def _business_checks(m: OrderModel) -> dict[str, DataFrame]:
+    return {
+        "check_coordinates": validation.check_coordinates(m.geolocation),
+        "check_delivery_dates": validation.check_delivery_dates(m.orders),
+        "check_payment_totals": validation.check_payment_totals(m.orders, m.payment_totals, m.item_totals),
+        "check_missing_payments": validation.check_missing_payments(m.orders, m.payment_totals),
+        "check_missing_items": validation.check_missing_items(m.orders, m.item_totals),
+        "check_refund_liability": validation.check_refund_liability(m.orders, m.payment_totals),
+    }
+
+
+def staged_tables(m: OrderModel) -> dict[str, DataFrame]:
+    return {"stage_customers": m.customers, "stage_geolocation": m.geolocation,
+            "stage_order_items": m.items, "stage_order_payments": m.payments,
+            "stage_order_reviews": m.reviews, "stage_orders": m.orders,
+            "stage_products": m.products, "stage_sellers": m.sellers}
+
+
+def check_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_coordinates(model(spark, data_dir).geolocation)
+
+
+def check_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_delivery_dates(model(spark, data_dir).orders)
+
+
+def check_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return validation.check_payment_totals(m.orders, m.payment_totals, m.item_totals)
+
+
+def check_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return validation.check_missing_payments(m.orders, m.payment_totals)
+
+
+def check_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return validation.check_missing_items(m.orders, m.item_totals)
+
+
+def check_refund_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return validation.check_refund_liability(m.orders, m.payment_totals)
+
+
+def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.orphan_keys(staged_tables(model(spark, data_dir)))
+
+
+def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.column_rule_violations(staged_tables(model(spark, data_dir)), validation.STAGED_RULES)
