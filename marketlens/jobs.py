@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import anomaly, marts, profiling, reports, star, validation
+from marketlens.plans import anomaly, marts, pipelines, profiling, reports, star, validation
 from marketlens.plans.model import OrderModel
-from marketlens.session import configure
+from marketlens.session import configure, output_root
 from marketlens.sources.raw import read_raw
 from marketlens.sources.schemas import RAW_TABLES
 
@@ -420,3 +420,28 @@ def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.column_rule_violations(staged_tables(model(spark, data_dir)), validation.STAGED_RULES)
+
+
+# whole runs writing under the session's output root
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.build_star_schema(configure(spark), data_dir, output_root(spark))
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.run_data_tests(configure(spark), data_dir, output_root(spark))
+
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.profile_raw_tables(configure(spark), data_dir, output_root(spark))
+
+
+def detect_all_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.detect_all_anomalies(configure(spark), data_dir, output_root(spark))
+
+
+def kpi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.kpi_reports(configure(spark), data_dir, output_root(spark))
+
+
+def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipelines.nightly_run(configure(spark), data_dir, output_root(spark))
