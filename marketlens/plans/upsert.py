@@ -1,0 +1,105 @@
+"""Keep the order fact current by merging batches of raw headers and payments.
+
+State under ``root``:
+
+* ``payments/batch=<id>``: every payment row received, one folder per batch;
+* ``snapshots/v=<n>/headers`` and ``snapshots/v=<n>/fact``: the latest header
+  per order and the fact table after the n-th applied batch;
+* ``ledger/batch=<id>``: one commit record per applied batch, naming its version.
+
+A batch is applied once: its id is looked up in the ledger first, so
+re-applying it changes nothing.  A run stopped before its ledger record is
+simply repeated; it rewrites the same uncommitted version, and payment folders
+of uncommitted batches are never read.  Only orders named by the batch are
+recomputed; every other fact row is carried over unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.plans import staging, star
+from marketlens.sources.schemas import RAW_SCHEMAS
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    path = f"{root}/ledger"
+    if not _exists(spark, path):
+        return None
+    return spark.read.schema("version bigint, batch string").json(path)
+
+
+def applied_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """Applied batch ids and the version each produced."""
+    ledger = _ledger(spark, root)
+    if ledger is None:
+        return {}
+    return {r["batch"]: r["version"] for r in ledger.collect()}
+
+
+def current_version(spark: SparkSession, root: str) -> int:
+    applied = applied_batches(spark, root)
+    return max(applied.values()) if applied else 0
+
+
+def current_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table as of the last applied batch (empty before the first)."""
+    version = current_version(spark, root)
+    if version == 0:
+        empty_headers = staging.stage_orders(spark.createDataFrame([], RAW_SCHEMAS["order_headers"]))
+        empty_payments = staging.stage_order_payments(spark.createDataFrame([], RAW_SCHEMAS["order_payments"]))
+        return star.fact_orders(empty_headers, star.order_payment_totals(empty_payments))
+    return spark.read.parquet(f"{root}/snapshots/v={version}/fact")
+
+
+def upsert_fact_orders(spark: SparkSession, root: str, batch_id: str, headers_raw: DataFrame,
+                       payments_raw: DataFrame) -> DataFrame:
+    """Merge one batch of raw order headers and payments; return the current fact table.
+
+    A header for a known order replaces the stored one; payments accumulate.
+    The merged fact equals the full fact build over every row received.
+    """
+    applied = applied_batches(spark, root)
+    if batch_id in applied:
+        return current_fact_orders(spark, root)
+    previous = max(applied.values()) if applied else 0
+    version = previous + 1
+
+    payments_path = f"{root}/payments"
+    payments_raw.select(*RAW_SCHEMAS["order_payments"].fieldNames()) \
+        .write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id}")
+    committed = [*applied.keys(), batch_id]
+    payments = spark.read.schema(RAW_SCHEMAS["order_payments"]).parquet(
+        *[f"{payments_path}/batch={b}" for b in committed])
+
+    new_headers = staging.stage_orders(headers_raw.select(*RAW_SCHEMAS["order_headers"].fieldNames()))
+    if previous:
+        old_headers = spark.read.parquet(f"{root}/snapshots/v={previous}/headers")
+        headers = old_headers.join(new_headers.select("order_id"), "order_id", "left_anti") \
+            .unionByName(new_headers)
+        old_fact = spark.read.parquet(f"{root}/snapshots/v={previous}/fact")
+    else:
+        headers, old_fact = new_headers, None
+    snapshot = f"{root}/snapshots/v={version}"
+    headers.write.mode("overwrite").parquet(f"{snapshot}/headers")
+    headers = spark.read.parquet(f"{snapshot}/headers")
+
+    touched = (new_headers.select("order_id")
+               .unionByName(payments_raw.select("order_id")).distinct())
+    staged_payments = staging.stage_order_payments(payments.join(touched, "order_id", "left_semi"))
+    touched_headers = headers.join(touched, "order_id", "left_semi")
+    refreshed = star.fact_orders(star.cleanse_orders(touched_headers, staged_payments),
+                                 star.order_payment_totals(staged_payments))
+    fact = refreshed if old_fact is None else \
+        old_fact.join(touched, "order_id", "left_anti").unionByName(refreshed)
+    fact.write.mode("overwrite").parquet(f"{snapshot}/fact")
+    spark.createDataFrame([(version, batch_id)], "version bigint, batch string") \
+        .write.mode("overwrite").json(f"{root}/ledger/batch={batch_id}")
+    return spark.read.parquet(f"{snapshot}/fact")
