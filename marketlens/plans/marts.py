@@ -37,13 +37,14 @@ def _purchase_date() -> F.Column:
 
 
 def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
-                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE, recent_is_best: bool = False) -> DataFrame:
     """Recency, frequency and monetary scores and a segment per person.
 
     Quintiles are global: rows are numbered in a distributed global order
     (ties broken by person id) and split into five tiles, larger tiles first.
-    Recency is scored as the marketplace's reports do: the stalest people get
-    r_score 5.  rfm_score adds the order count capped at 5, not f_score.
+    By default recency is scored as the marketplace's reports do: the stalest
+    people get r_score 5; ``recent_is_best`` gives the most recent 5 instead.
+    rfm_score adds the order count capped at 5, not f_score.
     """
     in_window = finalized.where(_purchase_date().between(F.lit(start), F.lit(end)))
     people = materialize(in_window.groupBy("customer_unique_id").agg(
@@ -62,7 +63,8 @@ def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.da
         rows_per_range=rows_per_range)
 
     orders = F.col("total_orders")
-    r_score = (6 - tile_of_position(F.col("_r_pos"), rows, 5)).cast("bigint")
+    r_tile = tile_of_position(F.col("_r_pos"), rows, 5)
+    r_score = (r_tile if recent_is_best else 6 - r_tile).cast("bigint")
     m_score = tile_of_position(F.col("_m_pos"), rows, 5)
     f_score = (F.when(orders == 1, 1).when(orders == 2, 3).when(orders <= 5, 4)
                .otherwise(5).cast("bigint"))
@@ -143,13 +145,21 @@ def delivery_performance(items: DataFrame, fact: DataFrame) -> DataFrame:
     return delivered_item_rows(items, fact).select(*DELIVERY_COLUMNS)
 
 
+def _delivered_items_only(items: DataFrame, fact: DataFrame) -> DataFrame:
+    return items.join(fact.where(F.col("order_status") == "delivered").select("order_id"),
+                      "order_id", "left_semi")
+
+
 def product_performance(products: DataFrame, items: DataFrame, fact: DataFrame,
-                        reviews: DataFrame) -> DataFrame:
+                        reviews: DataFrame, delivered_only: bool = False) -> DataFrame:
     """Per product: orders, units and revenue over all statuses; review and delivery over delivered.
 
     The review score of an item is its order's mean score, so an order with
     several reviews weighs once per item.  Unsold products get 0, 0 and NULLs.
+    ``delivered_only`` restricts the counts and revenue to delivered orders too.
     """
+    if delivered_only:
+        items = _delivered_items_only(items, fact)
     delivered = fact.where(F.col("order_status") == "delivered").select(
         "order_id", F.lit(True).alias("_delivered"),
         whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
@@ -174,12 +184,15 @@ def product_performance(products: DataFrame, items: DataFrame, fact: DataFrame,
                     "total_revenue", "avg_review_score", "avg_delivery_days"))
 
 
-def seller_performance(items: DataFrame, fact: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_performance(items: DataFrame, fact: DataFrame, reviews: DataFrame,
+                       per_order_reviews: bool = False) -> DataFrame:
     """Per seller over delivered orders, weighting each (seller, order) by its distinct review scores.
 
     An order reviewed with several different scores repeats its items and
     revenue once per score, and the seller's rating is the mean of the
     distinct scores it received, as the marketplace's seller mart defines them.
+    ``per_order_reviews`` counts each order once and rates the seller by the
+    mean of its orders' mean scores instead.
     """
     delivered = fact.where(F.col("order_status") == "delivered").select(
         "order_id",
@@ -190,6 +203,14 @@ def seller_performance(items: DataFrame, fact: DataFrame, reviews: DataFrame) ->
              .join(delivered, "order_id")
              .groupBy("seller_id", "order_id", "_days")
              .agg(F.count(F.lit(1)).alias("_items"), F.sum("_revenue").alias("_revenue")))
+    if per_order_reviews:
+        order_scores = reviews.groupBy("order_id").agg(F.avg("review_score").alias("_score"))
+        return pairs.join(order_scores, "order_id", "left").groupBy("seller_id").agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.sum("_items").cast("bigint").alias("total_items_sold"),
+            money_sum("_revenue").alias("total_revenue"),
+            F.avg("_days").alias("avg_delivery_days"),
+            F.avg("_score").alias("avg_review_score"))
     scores = reviews.select("order_id", "review_score").distinct()
     combos = pairs.join(scores, "order_id", "left")
     return combos.groupBy("seller_id").agg(
@@ -223,12 +244,18 @@ def daily_delivery_duration(delivered_rows: DataFrame) -> DataFrame:
             .agg(F.round(F.avg("actual_delivery_days"), 2).alias("days_to_delivery")))
 
 
-def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
+def category_performance(products: DataFrame, items: DataFrame, fact: DataFrame | None = None,
+                         delivered_only: bool = False) -> DataFrame:
     """Per product category (NULL is one category): orders, units and revenue, all statuses.
 
     Items are first reduced per (product, order), then joined to products, so
     a hot product's many rows shrink before the join shuffle.
+    ``delivered_only`` (with ``fact``) counts items of delivered orders only.
     """
+    if delivered_only:
+        if fact is None:
+            raise ValueError("delivered_only needs the order fact")
+        items = _delivered_items_only(items, fact)
     per_order = items.groupBy("product_id", "order_id").agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum(F.col("price") + F.col("freight_value")).alias("_revenue"))

@@ -15,9 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it read back.
+
+    ``partition_by`` lays the table out by those columns so later reads that
+    filter on them skip whole folders.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

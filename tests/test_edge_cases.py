@@ -226,3 +226,22 @@ def test_dim_date_span(spark):
     days = star.dim_date(spark, dt.date(2021, 1, 1), dt.date(2021, 1, 4)).collect()
     assert [d["date"] for d in days] == [dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 3)]
     assert days[1]["day_of_week"] == 7 and days[1]["is_weekend"] and days[1]["day_name"] == "Saturday"
+
+
+def test_options_for_alternative_definitions(spark):
+    m = _rfm_model(spark)
+    default = {r["customer_unique_id"]: r["r_score"] for r in marts.customer_rfm(m.finalized_orders).collect()}
+    recent = {r["customer_unique_id"]: r["r_score"]
+              for r in marts.customer_rfm(m.finalized_orders, recent_is_best=True).collect()}
+    assert all(default[k] + recent[k] == 6 for k in default)
+
+    reviews = [{"review_id": "r1", "order_id": "o1", "review_score": 1}, {"review_id": "r2", "order_id": "o1", "review_score": 5}]
+    headers = [order("o1", delivered="2018-01-05 00:00:00"), order("o2", status="canceled")]
+    items = [item("o1", seller="s1", price=100.0), item("o2", product="p1")]
+    m2 = model(spark, order_headers=headers, order_items=items, order_reviews=reviews,
+               order_payments=[payment("o1", 100.0)],
+               products=[{"product_id": "p1", "product_category_name": "c"}])
+    s1 = marts.seller_performance(m2.items, m2.fact_orders, m2.reviews, per_order_reviews=True).collect()[0]
+    assert s1["total_items_sold"] == 1 and s1["avg_review_score"] == 3.0
+    cats = marts.category_performance(m2.products, m2.items, m2.fact_orders, delivered_only=True).collect()
+    assert cats[0]["total_items_sold"] == 1
