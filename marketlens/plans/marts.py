@@ -98,9 +98,10 @@ def customer_cohorts(finalized: DataFrame, start: dt.date = WINDOW_START,
                     Window.partitionBy("customer_unique_id"))))
     cells = activity.groupBy("cohort_period", "order_period").agg(
         F.count(F.lit(1)).alias("active_customers"), money_sum("spent").alias("total_spent"))
-    sizes = cells.where(F.col("order_period") == F.col("cohort_period")).select(
-        "cohort_period", F.col("active_customers").alias("customers_in_cohort"))
-    detail = (cells.join(sizes, "cohort_period").select(
+    # A cohort's size is its activity in its own first period.  The cells table
+    # holds one row per (cohort, period) pair, so this window stays small.
+    size = F.max(F.when(F.col("order_period") == F.col("cohort_period"), F.col("active_customers")))
+    detail = (cells.withColumn("customers_in_cohort", size.over(Window.partitionBy("cohort_period"))).select(
         "cohort_period", "order_period", "customers_in_cohort", "active_customers",
         F.round(F.col("active_customers") / F.col("customers_in_cohort"), 4).alias("retention_rate"),
         "total_spent",

@@ -83,17 +83,16 @@ class OrderModel:
 
     @cached_property
     def cleansed_orders(self) -> DataFrame:
-        return star.cleanse_orders(self.orders, self.payments)
+        return self.fact_orders.select(*self.orders.columns)
 
     @cached_property
     def finalized_orders(self) -> DataFrame:
-        return star.finalized_customer_orders(self.cleansed_orders, self.customers,
-                                              self.payment_totals)
+        return star.finalized_customer_orders(self.fact_orders, self.customers)
 
     # star schema
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return star.fact_orders(self.cleansed_orders, self.payment_totals)
+        return star.fact_orders(self.orders, self.payment_totals)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:

@@ -50,35 +50,36 @@ def order_payment_totals(payments: DataFrame) -> DataFrame:
         money_sum("payment_value").alias("payment_value"))
 
 
-def cleanse_orders(orders: DataFrame, payments: DataFrame,
-                   statuses=FINALIZED_STATUSES) -> DataFrame:
-    """Staged orders minus finalized ones that have no payment row at all.
-
-    Status matches exactly; unpaid orders of other statuses (NULL included) stay.
+def fact_orders(orders: DataFrame, payment_totals: DataFrame,
+                statuses=FINALIZED_STATUSES) -> DataFrame:
+    """Cleansed orders with their payment summary (NULL where unpaid), in one join.
+
+    An order is dropped when its status is exactly one of ``statuses`` and it
+    has no payment at all; unpaid orders of other statuses (NULL included) stay.
+    Every order with a payment row has a payment-totals row, so the same join
+    decides cleansing and attaches the payment columns.
     """
-    paid = payments.select("order_id").distinct().withColumn("_paid", F.lit(True))
+    paid = payment_totals.withColumn("_paid", F.lit(True))
     finalized = F.coalesce(F.col("order_status").isin(*statuses), F.lit(False))
     return (orders.join(paid, "order_id", "left")
             .where(~finalized | F.col("_paid").isNotNull())
-            .select(*orders.columns))
+            .select(*orders.columns, "payment_sequential", "payment_type", "payment_installments",
+                    "payment_value"))
 
 
-def finalized_customer_orders(cleansed: DataFrame, customers: DataFrame,
-                              payment_totals: DataFrame) -> DataFrame:
+def cleanse_orders(orders: DataFrame, payment_totals: DataFrame,
+                   statuses=FINALIZED_STATUSES) -> DataFrame:
+    """Staged orders minus finalized ones that have no payment row at all."""
+    return fact_orders(orders, payment_totals, statuses).select(*orders.columns)
+
+
+def finalized_customer_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Finalized orders of known customers: person, order, purchase time, amount paid."""
-    return (cleansed.where(F.col("order_status").isin(*FINALIZED_STATUSES))
+    return (fact.where(F.col("order_status").isin(*FINALIZED_STATUSES))
             .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-            .join(payment_totals.select("order_id", "payment_value"), "order_id", "left")
             .select("customer_unique_id", "order_id", "order_purchase_timestamp", "payment_value"))
 
 
-def fact_orders(cleansed: DataFrame, payment_totals: DataFrame) -> DataFrame:
-    """Each cleansed order with its payment summary (NULL where unpaid)."""
-    return cleansed.join(payment_totals, "order_id", "left").select(
-        *cleansed.columns, "payment_sequential", "payment_type", "payment_installments",
-        "payment_value")
-
-
 def _with_centroid(people: DataFrame, centroids: DataFrame, states: DataFrame,
                    columns: list[str]) -> DataFrame:
     """Left-join a zip centroid and the province name of the centroid's province.

@@ -95,8 +95,7 @@ def upsert_fact_orders(spark: SparkSession, root: str, batch_id: str, headers_ra
                .unionByName(payments_raw.select("order_id")).distinct())
     staged_payments = staging.stage_order_payments(payments.join(touched, "order_id", "left_semi"))
     touched_headers = headers.join(touched, "order_id", "left_semi")
-    refreshed = star.fact_orders(star.cleanse_orders(touched_headers, staged_payments),
-                                 star.order_payment_totals(staged_payments))
+    refreshed = star.fact_orders(touched_headers, star.order_payment_totals(staged_payments))
     fact = refreshed if old_fact is None else \
         old_fact.join(touched, "order_id", "left_anti").unionByName(refreshed)
     fact.write.mode("overwrite").parquet(f"{snapshot}/fact")

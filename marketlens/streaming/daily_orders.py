@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import COMPLETED_STATUSES
 from marketlens.plans import staging, star
+from marketlens.session import materialize
 from marketlens.sources.schemas import RAW_SCHEMAS
 
 LATENESS = "30 days"
@@ -30,7 +31,8 @@ def daily_completed_stream(headers: DataFrame, payments_raw: DataFrame,
     Finalized orders need a payment row to pass cleansing, so completed orders
     are kept only when the fixed payment table knows them.
     """
-    payment_totals = star.order_payment_totals(staging.stage_order_payments(payments_raw))
+    # The payment table is fixed: total it once instead of in every micro-batch.
+    payment_totals = materialize(star.order_payment_totals(staging.stage_order_payments(payments_raw)))
     completed = (staging.stage_orders(headers)
                  .where(F.col("order_status").isin(*COMPLETED_STATUSES))
                  .withWatermark("order_purchase_timestamp", lateness)
