@@ -382,8 +382,9 @@ def monthly_growth(monthly: DataFrame) -> DataFrame:
     """Each month with its change from the previous row present (months may be missing).
 
     The window is over months, a calendar-bounded series, not over entities.
+    A NULL month (unreadable purchase time) sorts last.
     """
-    ordered = Window.orderBy("month")
+    ordered = Window.orderBy(F.asc_nulls_last("month"))
 
     def change(c: str, cast: str) -> tuple[Column, Column]:
         prev = F.lag(c).over(ordered)
