@@ -445,3 +445,7 @@ def kpi_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.nightly_run(configure(spark), data_dir, output_root(spark))
+
+
+def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.payment_type_summary(model(spark, data_dir).payments)

@@ -350,3 +350,22 @@ def approx_monthly_people(fact: DataFrame, customers: DataFrame, rsd: float = 0.
             .groupBy(F.trunc(_purchase_date(), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("exact_orders"),
                  F.approx_count_distinct("customer_unique_id", rsd).alias("approx_people")))
+
+
+def payment_type_summary(payments: DataFrame) -> DataFrame:
+    """Per payment type (NULL is one type): rows, orders, value, share of all value, mean installments.
+
+    Over every staged payment row, repeats included, so the shares add up to
+    the money recorded in the payment table.
+    """
+    total = payments.agg(F.sum("payment_value").alias("_all"))
+    return (payments.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("payment_rows"),
+        F.count_distinct("order_id").alias("orders"),
+        money_sum("payment_value").alias("total_value"),
+        F.round(F.avg("payment_installments"), 2).alias("avg_installments"))
+        .crossJoin(F.broadcast(total))
+        .select("payment_type", "payment_rows", "orders", "total_value",
+                F.round(F.try_divide(F.col("total_value").cast("double"), F.col("_all").cast("double")) * 100, 2)
+                .alias("value_share_pct"),
+                "avg_installments"))

@@ -695,3 +695,11 @@ SELECT count(*) AS total_tables, CAST(sum(total_rows) AS BIGINT) AS total_rows,
        (SELECT count(*) FROM n WHERE null_count = 0) AS complete_columns,
        round((SELECT count(*) FROM n WHERE null_count = 0) * 100.0 / sum(total_columns), 2) AS completeness_pct
 FROM t"""
+
+PAYMENT_TYPE_SUMMARY_SQL = STAGED_TABLES + """
+SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS orders,
+       CAST(sum(payment_value) AS DECIMAL(18,2)) AS total_value,
+       round(CAST(sum(payment_value) AS DOUBLE) * 100 / nullif(CAST((SELECT sum(payment_value) FROM stg_payments) AS DOUBLE), 0), 2)
+           AS value_share_pct,
+       round(avg(payment_installments), 2) AS avg_installments
+FROM stg_payments GROUP BY payment_type"""

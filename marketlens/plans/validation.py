@@ -196,10 +196,11 @@ def orphan_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relatio
     """Per relationship, each non-NULL child key with no parent and how many child rows hold it."""
     parts = []
     for rel in relationships:
-        child = tables[rel.table].where(F.col(rel.column).isNotNull()).select(F.col(rel.column).alias("_k"))
+        # Count child rows per key before the anti join: a hot key becomes one row.
+        child = (tables[rel.table].where(F.col(rel.column).isNotNull())
+                 .groupBy(F.col(rel.column).alias("_k")).agg(F.count(F.lit(1)).alias("child_rows")))
         parent = tables[rel.parent].select(F.col(rel.field).alias("_k")).distinct()
-        parts.append(child.join(parent, "_k", "left_anti").groupBy("_k")
-                     .agg(F.count(F.lit(1)).alias("child_rows"))
+        parts.append(child.join(parent, "_k", "left_anti")
                      .select(F.lit(rel.label).alias("relationship"), F.col("_k").cast("string").alias("key_value"),
                              F.col("child_rows").cast("bigint").alias("child_rows")))
     return reduce(DataFrame.unionByName, parts)

@@ -46,6 +46,7 @@ CASES = {
     "profile_numeric": ref.PROFILE_NUMERIC_SQL,
     "high_null_columns": ref.HIGH_NULL_COLUMNS_SQL,
     "dataset_quality_summary": ref.DATASET_QUALITY_SUMMARY_SQL,
+    "payment_type_summary": ref.PAYMENT_TYPE_SUMMARY_SQL,
 }
 
 
