@@ -21,7 +21,8 @@ from marketlens.plans.model import OrderModel
 from marketlens.session import materialize
 from marketlens.sources.raw import read_raw
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.sinks import document, section, write_documents, write_table
+from marketlens.sources.sinks import (document, section, write_bucketed_table, write_documents,
+                                      write_table)
 
 STAR_TABLES = ("fact_orders", "fact_order_items", "dim_customers", "dim_sellers", "dim_products",
                "dim_order_reviews", "dim_date", "customer_rfm", "customer_cohorts",
@@ -123,30 +124,41 @@ class Marts:
 
 # build
 def build_star_schema(spark: SparkSession, data_dir: str, output_root: str,
-                      run_tests: bool = True) -> DataFrame:
+                      run_tests: bool = True, buckets: int | None = None,
+                      database: str = "marketlens") -> DataFrame:
     """Stage, cleanse and write the twelve star and mart tables; then run the data tests.
 
     Marts are built from the written star tables, so each upstream join runs
-    once.  Every output is replaced, and the same input writes the same rows,
-    so a rerun after a stop converges to the same tables.
-    Returns ``(table_name, row_count)`` per written table.
+    once.  The order fact and the item fact are bucketed on order_id into the
+    same number of buckets (``buckets``, default the shuffle partition count)
+    and registered in ``database``, so the marts that join them read matching
+    buckets without shuffling either side.  Every output is replaced, and the
+    same input writes the same rows, so a rerun after a stop converges to the
+    same tables.  The review dimension is bucketed the same way.  Returns ``(table_name, row_count)`` per written table.
     """
     m = OrderModel.from_dir(spark, data_dir)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
         written[name] = write_table(df, _path(output_root, "star", name))
         return written[name]
 
-    fact = put("fact_orders", m.fact_orders)
-    items = put("fact_order_items", m.items)
-    put("dim_customers", m.dim_customers)
+    def put_by_order(name: str, df: DataFrame) -> DataFrame:
+        written[name] = write_bucketed_table(df, _path(output_root, "star", name),
+                                             f"{database}.{name}", "order_id", buckets)
+        return written[name]
+
+    fact = put_by_order("fact_orders", m.fact_orders)
+    items = put_by_order("fact_order_items", m.items)
+    customers = put("dim_customers", m.dim_customers)
     put("dim_sellers", m.dim_sellers)
     products = put("dim_products", m.products)
-    reviews = put("dim_order_reviews", m.reviews)
+    reviews = put_by_order("dim_order_reviews", m.reviews)
     put("dim_date", star.dim_date(spark))
-    put("customer_rfm", marts.customer_rfm(m.finalized_orders))
-    put("customer_cohorts", marts.customer_cohorts(m.finalized_orders))
+    finalized = star.finalized_customer_orders(fact, customers)
+    put("customer_rfm", marts.customer_rfm(finalized))
+    put("customer_cohorts", marts.customer_cohorts(finalized))
     put("delivery_performance", marts.delivery_performance(items, fact))
     put("product_performance", marts.product_performance(products, items, fact, reviews))
     put("seller_performance", marts.seller_performance(items, fact, reviews))

@@ -28,6 +28,21 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def write_bucketed_table(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Replace ``table`` at ``path``, bucketed and sorted by ``key``; return the catalog table.
+
+    Tables bucketed the same way on the same key join without a shuffle.  Rows
+    are first hash-partitioned into the buckets so each bucket is one file.
+    """
+    spark = df.sparkSession
+    database = table.split(".")[0] if "." in table else None
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
+
+
 def section(df: DataFrame, single: bool = False, sort_first_field: bool = True) -> DataFrame:
     """A report section as one row with one column ``s``: an object, or a list of objects.
 
