@@ -83,12 +83,15 @@ def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.da
 
 
 def customer_cohorts(finalized: DataFrame, start: dt.date = WINDOW_START,
-                     end: dt.date = WINDOW_END, unit: str = "month") -> DataFrame:
+                     end: dt.date = WINDOW_END, unit: str = "month", dense: bool = False) -> DataFrame:
     """Retention matrix by first-purchase period, plus one weighted-average row per index.
 
     Orders are first reduced to one row per (person, period), so the window
     that finds each person's first period holds at most one row per period,
-    however many orders a person has.
+    however many orders a person has.  By default a cohort with no activity
+    at an index is left out of that index's weighted average, as the
+    marketplace's mart does; ``dense`` counts every cohort old enough to
+    have reached the index.
     """
     in_window = finalized.where(_purchase_date().between(F.lit(start), F.lit(end)))
     activity = (in_window.groupBy("customer_unique_id",
@@ -110,7 +113,17 @@ def customer_cohorts(finalized: DataFrame, start: dt.date = WINDOW_START,
     summary = detail.groupBy("period_index").agg(
         F.sum("customers_in_cohort").alias("customers_in_cohort"),
         F.sum("active_customers").alias("active_customers"),
-        F.round(F.sum("total_spent"), 2).cast(MONEY).alias("total_spent")).select(
+        F.round(F.sum("total_spent"), 2).cast(MONEY).alias("total_spent"))
+    if dense:
+        last = period_start(F.lit(end), unit)
+        sizes = detail.select("cohort_period", "customers_in_cohort").distinct()
+        reach = (summary.select("period_index").crossJoin(F.broadcast(sizes))
+                 .where(periods_between(F.col("cohort_period"), last, unit) >= F.col("period_index"))
+                 .groupBy("period_index").agg(F.sum("customers_in_cohort").alias("_reach")))
+        summary = (summary.join(reach, "period_index", "left")
+                   .withColumn("customers_in_cohort", F.coalesce("_reach", "customers_in_cohort"))
+                   .drop("_reach"))
+    summary = summary.select(
         F.lit(None).cast("date").alias("cohort_period"), F.lit(None).cast("date").alias("order_period"),
         "customers_in_cohort", "active_customers",
         F.round(F.col("active_customers") / F.col("customers_in_cohort"), 4).alias("retention_rate"),

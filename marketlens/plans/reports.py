@@ -268,12 +268,26 @@ FULFILLMENT_BRACKETS = (
     Bracket(4, "7+ days", 7, None))
 
 
-def delivery_time_distribution(delivery: DataFrame) -> DataFrame:
-    return bracket_counts(_with_fulfillment(delivery), "actual_delivery_days", DELIVERY_TIME_BRACKETS)
+def _covering(brackets: tuple[Bracket, ...]) -> tuple[Bracket, ...]:
+    """The same brackets with the first one open below, so every row falls in one."""
+    first = brackets[0]
+    return (Bracket(first.order, first.label, None, first.upper), *brackets[1:])
 
 
-def fulfillment_distribution(delivery: DataFrame) -> DataFrame:
-    return bracket_counts(_with_fulfillment(delivery), "fulfillment_days", FULFILLMENT_BRACKETS)
+def delivery_time_distribution(delivery: DataFrame, cover_all: bool = False) -> DataFrame:
+    """Delivered item rows per delivery-time bracket as shares of all rows.
+
+    By default brackets exclude their lower edge, so rows of 0 or fewer days
+    fall in none; ``cover_all`` puts them in the first bracket.
+    """
+    brackets = _covering(DELIVERY_TIME_BRACKETS) if cover_all else DELIVERY_TIME_BRACKETS
+    return bracket_counts(_with_fulfillment(delivery), "actual_delivery_days", brackets)
+
+
+def fulfillment_distribution(delivery: DataFrame, cover_all: bool = False) -> DataFrame:
+    """Delivered item rows per purchase-to-carrier bracket as shares of all rows."""
+    brackets = _covering(FULFILLMENT_BRACKETS) if cover_all else FULFILLMENT_BRACKETS
+    return bracket_counts(_with_fulfillment(delivery), "fulfillment_days", brackets)
 
 
 def delay_analysis(delivery: DataFrame) -> DataFrame:

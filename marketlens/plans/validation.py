@@ -219,6 +219,33 @@ def offending_rows(tables: Mapping[str, DataFrame], rule: ColumnRule | Relations
     return df.where(c.isNotNull() & ~c.isin(*rule.values)).groupBy(rule.column).count()
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL."""
+    return df.where(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` that occur more than once, with their counts."""
+    return df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+
+
+def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL key has no parent row."""
+    keys = parent.select(F.col(field).alias(column)).distinct()
+    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+
+
+def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Values of ``column`` outside ``values``, with counts; NULL passes."""
+    c = F.col(column)
+    return df.where(c.isNotNull() & ~c.isin(*values)).groupBy(column).count()
+
+
+def check_not_negative(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is below zero."""
+    return df.where(F.col(column) < 0)
+
+
 def rule_results(tables: Mapping[str, DataFrame], rules: Sequence[ColumnRule],
                  relationships: Sequence[Relationship], business: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule: rule, severity, failures (never capped) and status."""

@@ -245,3 +245,37 @@ def test_options_for_alternative_definitions(spark):
     assert s1["total_items_sold"] == 1 and s1["avg_review_score"] == 3.0
     cats = marts.category_performance(m2.products, m2.items, m2.fact_orders, delivered_only=True).collect()
     assert cats[0]["total_items_sold"] == 1
+
+
+def test_dense_retention_and_covering_brackets(spark):
+    headers, pays, custs = [], [], []
+    for i in range(20):
+        month = "2018-01" if i < 10 else "2018-02"
+        headers.append(order(f"a{i}", customer=f"c{i}", purchase=f"{month}-05 10:00:00"))
+        pays.append(payment(f"a{i}", 1.0))
+        custs.append(customer(f"c{i}"))
+    for i in range(2):
+        headers.append(order(f"b{i}", customer=f"c{i}", purchase="2018-02-10 10:00:00"))
+        pays.append(payment(f"b{i}", 1.0))
+    m = model(spark, order_headers=headers, order_payments=pays, customers=custs)
+    rows = marts.customer_cohorts(m.finalized_orders, dt.date(2018, 1, 1), dt.date(2018, 12, 31), dense=True).collect()
+    summary = {r["period_index"]: r for r in rows if r["is_weighted_average"]}
+    assert summary[1]["customers_in_cohort"] == 20 and summary[1]["retention_rate"] == 0.1
+
+    early = model(spark, order_headers=[order("o1", purchase="2018-01-02 10:00:00", carrier="2018-01-02 11:00:00",
+                                              delivered="2018-01-02 12:00:00", estimate="2018-01-09 00:00:00")],
+                  order_items=[item("o1")], order_payments=[payment("o1", 10.0)])
+    rows = marts.delivery_performance(early.items, early.fact_orders)
+    plain = {r["bracket_order"]: r["count"] for r in reports.fulfillment_distribution(rows).collect()}
+    covered = {r["bracket_order"]: r["count"] for r in reports.fulfillment_distribution(rows, cover_all=True).collect()}
+    assert sum(plain.values()) == 0 and covered[1] == 1
+
+
+def test_single_rule_checks(spark):
+    df = spark.createDataFrame([("a", 1), ("a", -2), (None, 3), ("b", None)], "k string, v long")
+    parent = spark.createDataFrame([("a",)], "k string")
+    assert validation.check_not_null(df, "k").count() == 1
+    assert [r["k"] for r in validation.check_unique(df, "k").collect()] == ["a"]
+    assert [r["k"] for r in validation.check_relationship(df, "k", parent, "k").collect()] == ["b"]
+    assert [r["k"] for r in validation.check_accepted_values(df, "k", ["a"]).collect()] == ["b"]
+    assert validation.check_not_negative(df, "v").count() == 1
