@@ -21,8 +21,8 @@ from marketlens.plans.model import OrderModel
 from marketlens.session import materialize
 from marketlens.sources.raw import read_raw
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.sinks import (document, section, write_bucketed_table, write_documents,
-                                      write_table)
+from marketlens.sources.sinks import (document, path_exists, section, write_bucketed_table,
+                                      write_documents, write_table)
 
 STAR_TABLES = ("fact_orders", "fact_order_items", "dim_customers", "dim_sellers", "dim_products",
                "dim_order_reviews", "dim_date", "customer_rfm", "customer_cohorts",
@@ -34,10 +34,7 @@ def _path(root: str, *parts: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 class Marts:

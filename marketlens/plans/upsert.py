@@ -21,17 +21,12 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import staging, star
 from marketlens.sources.schemas import RAW_SCHEMAS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from marketlens.sources.sinks import path_exists
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/ledger"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema("version bigint, batch string").json(path)
 
