@@ -326,20 +326,24 @@ def business_metrics(fact: DataFrame, items: DataFrame, customers: DataFrame) ->
 
 
 def monthly_metrics(fact: DataFrame, items: DataFrame) -> DataFrame:
-    """Per UTC purchase month over delivered orders that have items."""
+    """Per UTC purchase month over delivered orders that have items.
+
+    Items are joined to delivered orders once; both the per-order item counts
+    and the per-month seller counts read that join, whose output is already
+    partitioned by order_id, so the per-order step needs no further shuffle.
+    """
     delivered = fact.where(F.col("order_status") == "delivered").select(
         "order_id", "customer_id", "payment_value",
         F.trunc(_purchase_date(), "month").alias("month"))
-    per_order = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_items"))
-    orders = delivered.join(per_order, "order_id")
+    item_rows = items.select("order_id", "seller_id").join(delivered, "order_id")
+    orders = item_rows.groupBy("order_id", "month", "customer_id", "payment_value").agg(
+        F.count(F.lit(1)).alias("_items"))
     totals = orders.groupBy("month").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.sum("_items").cast("bigint").alias("total_items_ordered"),
         money_sum("payment_value").alias("total_revenue"))
-    sellers = (items.select("order_id", "seller_id")
-               .join(delivered.select("order_id", "month"), "order_id")
-               .groupBy(F.col("month").alias("_month"))
+    sellers = (item_rows.groupBy(F.col("month").alias("_month"))
                .agg(F.count_distinct("seller_id").alias("total_sellers")))
     # Null-safe: orders with an unreadable purchase time form one NULL month.
     return totals.join(sellers, F.col("month").eqNullSafe(F.col("_month")), "left").select(

@@ -703,3 +703,19 @@ SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS order
            AS value_share_pct,
        round(avg(payment_installments), 2) AS avg_installments
 FROM stg_payments GROUP BY payment_type"""
+
+SELLER_DAILY_REVENUE_ANOMALIES_SQL = STAGED_TABLES + """
+, seller_days AS (
+    SELECT i.seller_id, CAST(o.order_purchase_timestamp AS DATE) AS order_purchase_date,
+           CAST(sum(i.price + i.freight_value) AS DOUBLE) AS value
+    FROM stg_items i JOIN stg_orders o ON i.order_id = o.order_id
+    WHERE o.order_status IN ('delivered', 'shipped')
+    GROUP BY ALL HAVING sum(i.price + i.freight_value) > 0),
+seller_fences AS (
+    SELECT seller_id, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+    FROM seller_days GROUP BY seller_id)
+SELECT d.seller_id, d.order_purchase_date, d.value,
+       CASE WHEN d.value > f.q3 + 1.5 * (f.q3 - f.q1) THEN 'Peak (High)' ELSE 'Valley (Low)' END AS type,
+       f.q1 - 1.5 * (f.q3 - f.q1) AS lower_limit, f.q3 + 1.5 * (f.q3 - f.q1) AS upper_limit
+FROM seller_days d JOIN seller_fences f USING (seller_id)
+WHERE d.value > f.q3 + 1.5 * (f.q3 - f.q1) OR d.value < f.q1 - 1.5 * (f.q3 - f.q1)"""

@@ -47,6 +47,7 @@ CASES = {
     "high_null_columns": ref.HIGH_NULL_COLUMNS_SQL,
     "dataset_quality_summary": ref.DATASET_QUALITY_SUMMARY_SQL,
     "payment_type_summary": ref.PAYMENT_TYPE_SUMMARY_SQL,
+    "seller_daily_revenue_anomalies": ref.SELLER_DAILY_REVENUE_ANOMALIES_SQL,
 }
 
 
