@@ -23,6 +23,29 @@ REQUIRED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executor_memory_gb: int = 16,
+                 target_partition_mb: int = 256) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of raw Parquet.
+
+    Shuffle partitions start at roughly one per ``target_partition_mb`` of input
+    (adaptive execution coalesces the small ones and splits skewed ones), at
+    least two per core; scans split files at the same size, so each task's
+    input fits comfortably in its share of executor memory.
+    """
+    target = target_partition_mb * 1024 * 1024
+    partitions = max(2 * executor_cores, -(-input_bytes // target))
+    per_task_mb = max(64, min(target_partition_mb, executor_memory_gb * 1024 // (4 * max(1, executor_cores))))
+    return {
+        **REQUIRED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": f"{per_task_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{per_task_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * per_task_mb}m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings results depend on to an existing session."""
     for key, value in REQUIRED_CONF.items():

@@ -279,3 +279,11 @@ def test_single_rule_checks(spark):
     assert [r["k"] for r in validation.check_relationship(df, "k", parent, "k").collect()] == ["b"]
     assert [r["k"] for r in validation.check_accepted_values(df, "k", ["a"]).collect()] == ["b"]
     assert validation.check_not_negative(df, "v").count() == 1
+
+
+def test_cluster_settings_scale_with_input():
+    from marketlens.session import cluster_conf
+    small = cluster_conf(10 * 1024 ** 3, executor_cores=4)
+    large = cluster_conf(100 * 1024 ** 4, executor_cores=4)
+    assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"]) >= 8
+    assert large["spark.sql.session.timeZone"] == "UTC"
