@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.marketlens.outputDir"
 
-# Settings every job relies on: day boundaries in UTC, adaptive execution for
-# runtime join selection, skew splitting and partition coalescing.
+# Settings every job relies on: day boundaries in UTC, ANSI casts and arithmetic
+# (strict staging fails on bad input, overflow is an error rather than a wrong
+# number), adaptive execution for runtime join selection, skew splitting and
+# partition coalescing.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
