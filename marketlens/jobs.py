@@ -119,6 +119,16 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.customer_cohorts(model(spark, data_dir).finalized_orders)
 
 
+def customer_cohorts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention matrix (weeks start on Sunday) over the default window."""
+    return marts.customer_cohorts(model(spark, data_dir).finalized_orders, unit="week")
+
+
+def customer_cohorts_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly retention matrix over the default window."""
+    return marts.customer_cohorts(model(spark, data_dir).finalized_orders, unit="quarter")
+
+
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item of a delivered order: delivery, fulfillment and delay days and an on-time flag."""
     m = model(spark, data_dir)

@@ -719,3 +719,21 @@ SELECT d.seller_id, d.order_purchase_date, d.value,
        f.q1 - 1.5 * (f.q3 - f.q1) AS lower_limit, f.q3 + 1.5 * (f.q3 - f.q1) AS upper_limit
 FROM seller_days d JOIN seller_fences f USING (seller_id)
 WHERE d.value > f.q3 + 1.5 * (f.q3 - f.q1) OR d.value < f.q1 - 1.5 * (f.q3 - f.q1)"""
+
+
+def _cohort_sql(period: str, index: str) -> str:
+    """Cohort matrix for another period unit: ``period`` maps a date d to its period start,
+    ``index`` the whole units between period starts c and o."""
+    body = COHORT_MART.replace(
+        "CAST(date_trunc('month', CAST(order_purchase_timestamp AS DATE)) AS DATE) AS order_period",
+        period.format(d="CAST(order_purchase_timestamp AS DATE)") + " AS order_period").replace(
+        "CAST(date_diff('month', c.cohort_period, c.order_period) AS BIGINT)",
+        "CAST(" + index.format(c="c.cohort_period", o="c.order_period") + " AS BIGINT)")
+    return STAGED_TABLES + body + "SELECT * FROM detail UNION ALL SELECT * FROM weighted"
+
+
+# Weeks start on Sunday (DuckDB's dayofweek counts Sunday as 0).
+CUSTOMER_COHORTS_WEEKLY_SQL = _cohort_sql("CAST({d} - CAST(dayofweek({d}) AS INTEGER) AS DATE)",
+                                          "date_diff('day', {c}, {o}) // 7")
+CUSTOMER_COHORTS_QUARTERLY_SQL = _cohort_sql("CAST(date_trunc('quarter', {d}) AS DATE)",
+                                             "date_diff('month', {c}, {o}) // 3")

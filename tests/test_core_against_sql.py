@@ -41,6 +41,8 @@ CASES = [
     (jobs.business_metrics, ref.BUSINESS_METRICS_SQL, None),
     (jobs.monthly_metrics, ref.MONTHLY_METRICS_SQL, None),
     (jobs.customer_cohorts, ref.CUSTOMER_COHORTS_MONTHLY_SQL, None),
+    (jobs.customer_cohorts_weekly, ref.CUSTOMER_COHORTS_WEEKLY_SQL, None),
+    (jobs.customer_cohorts_quarterly, ref.CUSTOMER_COHORTS_QUARTERLY_SQL, None),
 ]
 
 
