@@ -549,3 +549,9 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment type: rows, orders, value, share of value and mean installments."""
     return marts.payment_type_summary(model(spark, data_dir).payments)
+
+
+def seller_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and purchase month: orders, units, revenue, monthly share, on-time rate, delivery days."""
+    m = model(spark, data_dir)
+    return marts.seller_monthly_performance(m.items, m.fact_orders)

@@ -386,3 +386,39 @@ def payment_type_summary(payments: DataFrame) -> DataFrame:
                 F.round(F.try_divide(F.col("total_value").cast("double"), F.col("_all").cast("double")) * 100, 2)
                 .alias("value_share_pct"),
                 "avg_installments"))
+
+
+def seller_monthly_performance(items: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per seller and UTC purchase month over delivered orders: orders, units, revenue,
+    share of that month's revenue, on-time rate and mean delivery days.
+
+    The monthly share divides by a per-month total joined back (one row per
+    month), not by a window over each month's sellers, so a month with many
+    sellers is never gathered into one task.  On-time figures use the items
+    whose order has a delivery time; revenue is price + freight.
+    """
+    delivered = fact.where(F.col("order_status") == "delivered").select(
+        "order_id", F.trunc(_purchase_date(), "month").alias("month"),
+        F.col("order_delivered_customer_date").isNotNull().alias("_has_delivery"),
+        whole_days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("_days"),
+        F.coalesce(F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date"),
+                   F.lit(False)).alias("_on_time"))
+    rows = items.select("order_id", "seller_id", (F.col("price") + F.col("freight_value")).alias("_rev")) \
+        .join(delivered, "order_id")
+    per_seller = rows.groupBy("seller_id", "month").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_items_sold"),
+        money_sum("_rev").alias("total_revenue"),
+        F.count_if(F.col("_has_delivery")).alias("_delivered_items"),
+        F.count_if(F.col("_has_delivery") & F.col("_on_time")).alias("_on_time_items"),
+        F.avg("_days").alias("_avg_days"))
+    per_month = per_seller.groupBy(F.col("month").alias("_month")).agg(
+        F.sum("total_revenue").alias("_month_revenue"))
+    return (per_seller.join(per_month, F.col("month").eqNullSafe(F.col("_month")))
+            .select("seller_id", "month", "total_orders", "total_items_sold", "total_revenue",
+                    F.round(F.try_divide(F.col("total_revenue").cast("double"),
+                                         F.col("_month_revenue").cast("double")) * 100, 2)
+                    .alias("month_revenue_pct"),
+                    F.round(F.try_divide(F.col("_on_time_items") * 100.0, F.col("_delivered_items")), 2)
+                    .alias("on_time_rate"),
+                    F.round("_avg_days", 2).alias("avg_delivery_days")))

@@ -737,3 +737,23 @@ CUSTOMER_COHORTS_WEEKLY_SQL = _cohort_sql("CAST({d} - CAST(dayofweek({d}) AS INT
                                           "date_diff('day', {c}, {o}) // 7")
 CUSTOMER_COHORTS_QUARTERLY_SQL = _cohort_sql("CAST(date_trunc('quarter', {d}) AS DATE)",
                                              "date_diff('month', {c}, {o}) // 3")
+
+SELLER_MONTHLY_PERFORMANCE_SQL = STAGED_TABLES + """
+, dl AS (
+    SELECT order_id, CAST(date_trunc('month', CAST(order_purchase_timestamp AS DATE)) AS DATE) AS month,
+           order_delivered_customer_date IS NOT NULL AS has_delivery,
+           CAST(trunc(epoch_us(order_delivered_customer_date - order_purchase_timestamp) / 86400000000.0) AS BIGINT) AS days,
+           coalesce(order_delivered_customer_date <= order_estimated_delivery_date, false) AS on_time
+    FROM fact WHERE order_status = 'delivered'),
+per_seller AS (
+    SELECT i.seller_id, dl.month, count(DISTINCT i.order_id) AS total_orders, count(*) AS total_items_sold,
+           CAST(sum(i.price + i.freight_value) AS DECIMAL(18,2)) AS total_revenue,
+           count(*) FILTER (WHERE has_delivery) AS delivered_items,
+           count(*) FILTER (WHERE has_delivery AND on_time) AS on_time_items, avg(days) AS avg_days
+    FROM stg_items i JOIN dl ON i.order_id = dl.order_id GROUP BY ALL),
+per_month AS (SELECT month, sum(total_revenue) AS month_revenue FROM per_seller GROUP BY month)
+SELECT s.seller_id, s.month, s.total_orders, s.total_items_sold, s.total_revenue,
+       round(CAST(s.total_revenue AS DOUBLE) * 100 / nullif(CAST(p.month_revenue AS DOUBLE), 0), 2) AS month_revenue_pct,
+       round(s.on_time_items * 100.0 / nullif(s.delivered_items, 0), 2) AS on_time_rate,
+       round(s.avg_days, 2) AS avg_delivery_days
+FROM per_seller s JOIN per_month p ON s.month IS NOT DISTINCT FROM p.month"""

@@ -48,6 +48,7 @@ CASES = {
     "dataset_quality_summary": ref.DATASET_QUALITY_SUMMARY_SQL,
     "payment_type_summary": ref.PAYMENT_TYPE_SUMMARY_SQL,
     "seller_daily_revenue_anomalies": ref.SELLER_DAILY_REVENUE_ANOMALIES_SQL,
+    "seller_monthly_performance": ref.SELLER_MONTHLY_PERFORMANCE_SQL,
 }
 
 
