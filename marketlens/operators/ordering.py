@@ -28,7 +28,7 @@ _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
 def with_positions(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = (),
                    weight: str | None = None, name: str = "position",
-                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE, rows: int | None = None) -> DataFrame:
     """Add ``name``: the running row count (or running sum of ``weight``) in order.
 
     ``order_by`` is ascending; make it unique within each group (append an id)
@@ -37,7 +37,7 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
     ranges of about ``rows_per_range`` rows.
     """
     amount = F.col(weight) if weight else F.lit(1).cast("bigint")
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     if rows <= rows_per_range:
         window = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(*_RUNNING)
         return df.withColumn(name, F.sum(amount).over(window))

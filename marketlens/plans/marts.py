@@ -51,16 +51,17 @@ def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.da
         F.count("order_id").alias("total_orders"),
         money_sum("payment_value").alias("total_spent"),
         F.datediff(F.lit(end), F.max(_purchase_date())).cast("bigint").alias("recency_days")))
-    rows = F.lit(people.count())
+    count = people.count()
+    rows = F.lit(count)
 
     by_recency = with_positions(
         people.withColumn("_stale_first", -F.col("recency_days")),
-        ["_stale_first", "customer_unique_id"], name="_r_pos", rows_per_range=rows_per_range)
+        ["_stale_first", "customer_unique_id"], name="_r_pos", rows_per_range=rows_per_range, rows=count)
     by_spend = with_positions(
         by_recency.withColumn("_spent_known", F.col("total_spent").isNotNull().cast("int"))
         .withColumn("_spent", F.coalesce(F.col("total_spent"), F.lit(0).cast(MONEY))),
         ["_spent_known", "_spent", "customer_unique_id"], name="_m_pos",
-        rows_per_range=rows_per_range)
+        rows_per_range=rows_per_range, rows=count)
 
     orders = F.col("total_orders")
     r_tile = tile_of_position(F.col("_r_pos"), rows, 5)
