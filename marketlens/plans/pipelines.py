@@ -126,12 +126,13 @@ def build_star_schema(spark: SparkSession, data_dir: str, output_root: str,
     """Stage, cleanse and write the twelve star and mart tables; then run the data tests.
 
     Marts are built from the written star tables, so each upstream join runs
-    once.  The order fact and the item fact are bucketed on order_id into the
-    same number of buckets (``buckets``, default the shuffle partition count)
-    and registered in ``database``, so the marts that join them read matching
-    buckets without shuffling either side.  Every output is replaced, and the
-    same input writes the same rows, so a rerun after a stop converges to the
-    same tables.  The review dimension is bucketed the same way.  Returns ``(table_name, row_count)`` per written table.
+    once.  The order fact, the item fact and the review dimension are bucketed
+    on order_id into the same number of buckets (``buckets``, default the
+    shuffle partition count) and registered in ``database``, so the marts that
+    join them read matching buckets without shuffling either side.  Every
+    output is replaced, and the same input writes the same rows, so a rerun
+    after a stop converges to the same tables.
+    Returns ``(table_name, row_count)`` per written table.
     """
     m = OrderModel.from_dir(spark, data_dir)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
