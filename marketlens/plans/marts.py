@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import (COMPLETED_STATUSES, MONEY, calendar_days_between, money_sum,
@@ -32,7 +32,7 @@ RFM_SEGMENTS = ((13, "Champions"), (10, "Loyal Customers"), (7, "Potential Loyal
 RFM_OTHER_SEGMENT = "Lost"
 
 
-def _purchase_date() -> F.Column:
+def _purchase_date() -> Column:
     return F.to_date("order_purchase_timestamp")
 
 

@@ -76,3 +76,17 @@ def test_nightly_stops_at_first_failure(spark, tmp_path):
     with pytest.raises(Exception):
         pipelines.nightly_run(spark, str(tmp_path / "no-such-folder"), str(tmp_path / "out"))
     assert not os.path.exists(tmp_path / "out" / "anomalies")
+
+
+def test_command_line_writes_and_reports_errors(spark, tmp_path):
+    from marketlens.__main__ import main
+    from marketlens.session import OUTPUT_DIR_CONF
+    before = spark.conf.get(OUTPUT_DIR_CONF)
+    try:
+        target = str(tmp_path / "rfm")
+        assert main(["customer_rfm", sample_dir("sf0.001"), "--write", target]) == 0
+        assert spark.read.parquet(target).count() > 0
+        assert main(["run_data_tests", sample_dir("odd"), "--output", str(tmp_path / "out")]) == 1
+        assert spark.read.parquet(str(tmp_path / "out" / "data_tests" / "results")).count() == 57
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, before)
