@@ -89,9 +89,13 @@ class Marts:
         return self._get("seller_performance", lambda: marts.seller_performance(
             self.model.items, self.model.fact_orders, self.model.reviews))
 
+    @cached_property
+    def product_dim(self) -> DataFrame:
+        return self._get("dim_products", lambda: self.model.products)
+
     @cached_property
     def categories(self) -> DataFrame:
-        return materialize(marts.category_performance(self.model.products, self.model.items))
+        return materialize(marts.category_performance(self.product_dim, self.items))
 
     @cached_property
     def regions(self) -> DataFrame:
