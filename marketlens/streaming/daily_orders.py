@@ -8,7 +8,9 @@ are a fixed table joined to each micro-batch.
 
 Each micro-batch's updated days are merged into the result table, written as
 a new version named by the batch id; a batch replayed after a stop rewrites
-its own version, so no day is counted twice.
+its own version, so no day is counted twice.  Completed orders whose purchase
+time is unreadable have no event time; a second, stateless stream keeps them
+and they form the NULL-date row, as in the batch table.
 """
 
 from __future__ import annotations
@@ -19,22 +21,29 @@ from pyspark.sql import functions as F
 from marketlens.functions import COMPLETED_STATUSES
 from marketlens.plans import staging, star
 from marketlens.session import materialize
+from marketlens.sources.sinks import path_exists
 from marketlens.sources.schemas import RAW_SCHEMAS
 
 LATENESS = "30 days"
 
 
-def daily_completed_stream(headers: DataFrame, payments_raw: DataFrame,
-                           lateness: str = LATENESS) -> DataFrame:
-    """Streaming per-day counts and paid value of delivered or shipped orders.
+def completed_orders(headers: DataFrame, payment_totals: DataFrame) -> DataFrame:
+    """Staged delivered or shipped headers that pass cleansing, with their paid value.
 
     Finalized orders need a payment row to pass cleansing, so completed orders
     are kept only when the fixed payment table knows them.
     """
-    # The payment table is fixed: total it once instead of in every micro-batch.
-    payment_totals = materialize(star.order_payment_totals(staging.stage_order_payments(payments_raw)))
+    return (staging.stage_orders(headers)
+            .where(F.col("order_status").isin(*COMPLETED_STATUSES))
+            .join(payment_totals.select("order_id", "payment_value"), "order_id"))
+
+
+def daily_completed_stream(headers: DataFrame, payment_totals: DataFrame,
+                           lateness: str = LATENESS) -> DataFrame:
+    """Streaming per-day counts and paid value of completed orders with a purchase time."""
     completed = (staging.stage_orders(headers)
-                 .where(F.col("order_status").isin(*COMPLETED_STATUSES))
+                 .where(F.col("order_status").isin(*COMPLETED_STATUSES)
+                        & F.col("order_purchase_timestamp").isNotNull())
                  .withWatermark("order_purchase_timestamp", lateness)
                  .dropDuplicatesWithinWatermark(["order_id"])
                  .join(payment_totals.select("order_id", "payment_value"), "order_id"))
@@ -77,12 +86,31 @@ def merge_days(table: str):
     return merge
 
 
-def read_days(spark: SparkSession, table: str) -> DataFrame:
+DAY_SCHEMA = "order_purchase_date date, total_daily_orders bigint, total_daily_revenue decimal(18,2)"
+
+
+def write_untimed(table: str):
+    """A ``foreachBatch`` function keeping completed orders without a purchase time, per batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    return write
+
+
+def read_days(spark: SparkSession, table: str, untimed_table: str | None = None) -> DataFrame:
+    """The daily table, plus one NULL-date row for completed orders without a purchase time."""
     version = _latest_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], "order_purchase_date date, total_daily_orders bigint, "
-                                         "total_daily_revenue decimal(18,2)")
-    return spark.read.parquet(f"{table}/v={version}")
+    days = spark.createDataFrame([], DAY_SCHEMA) if version is None \
+        else spark.read.parquet(f"{table}/v={version}")
+    if untimed_table is None or not path_exists(spark, untimed_table):
+        return days
+    untimed = (spark.read.schema("order_id string, payment_value decimal(18,2), batch bigint")
+               .parquet(untimed_table)
+               .agg(F.count_distinct("order_id").alias("total_daily_orders"),
+                    F.sum("payment_value").cast("decimal(18,2)").alias("total_daily_revenue"))
+               .where(F.col("total_daily_orders") > 0)
+               .select(F.lit(None).cast("date").alias("order_purchase_date"), "total_daily_orders",
+                       "total_daily_revenue"))
+    return days.unionByName(untimed)
 
 
 def run_daily_completed_orders(spark: SparkSession, source_dir: str, payments_raw: DataFrame,
@@ -91,14 +119,28 @@ def run_daily_completed_orders(spark: SparkSession, source_dir: str, payments_ra
 
     Progress lives in ``state_dir/checkpoint``; rerunning resumes from it.
     """
-    headers = (spark.readStream.schema(RAW_SCHEMAS["order_headers"])
-               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    table = f"{state_dir}/daily"
-    query = (daily_completed_stream(headers, payments_raw).writeStream
+    def headers():
+        return (spark.readStream.schema(RAW_SCHEMAS["order_headers"])
+                .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+
+    # The payment table is fixed: total it once instead of in every micro-batch.
+    payment_totals = materialize(star.order_payment_totals(staging.stage_order_payments(payments_raw)))
+    table, untimed_table = f"{state_dir}/daily", f"{state_dir}/untimed"
+    timed = (daily_completed_stream(headers(), payment_totals).writeStream
              .outputMode("update")
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .foreachBatch(merge_days(table))
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination()
-    return read_days(spark, table)
+    # Completed orders whose purchase time is unreadable have no event time for
+    # the watermark; a stateless side stream keeps them for the NULL-date row.
+    untimed = (completed_orders(headers(), payment_totals)
+               .where(F.col("order_purchase_timestamp").isNull())
+               .select("order_id", "payment_value").writeStream
+               .option("checkpointLocation", f"{state_dir}/checkpoint_untimed")
+               .foreachBatch(write_untimed(untimed_table))
+               .trigger(availableNow=True)
+               .start())
+    timed.awaitTermination()
+    untimed.awaitTermination()
+    return read_days(spark, table, untimed_table)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -85,3 +88,17 @@ def test_quarantine_reasons(spark, tmp_path):
                    "junk": "bad_timestamp", "nopurchase": "missing_purchase_time", "blank": "bad_timestamp"}
     staged = spark.read.parquet(str(tmp_path / "state" / "staged_orders"))
     assert [r["order_id"] for r in staged.collect()] == ["good"]
+
+
+def test_stream_keeps_orders_without_purchase_time(spark, tmp_path):
+    # Made-up headers: two completed orders lack a readable purchase time.
+    rows = [order("a", purchase="2018-01-01 10:00:00"), order("b", purchase=None),
+            order("c", purchase="bad"), order("d", purchase="2018-01-02 10:00:00")]
+    source = str(tmp_path / "source")
+    raw(spark, "order_headers", rows).coalesce(1).write.parquet(source)
+    pays = raw(spark, "order_payments", [{"order_id": x, "payment_sequential": 1, "payment_type": "boleto",
+                                          "payment_installments": 1, "payment_value": 10.0} for x in "abcd"])
+    got = daily_orders.run_daily_completed_orders(spark, source, pays, str(tmp_path / "state"))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted([
+        (None, 2, Decimal("20.00")), (dt.date(2018, 1, 1), 1, Decimal("10.00")),
+        (dt.date(2018, 1, 2), 1, Decimal("10.00"))], key=repr)
