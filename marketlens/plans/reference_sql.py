@@ -757,3 +757,36 @@ SELECT s.seller_id, s.month, s.total_orders, s.total_items_sold, s.total_revenue
        round(s.on_time_items * 100.0 / nullif(s.delivered_items, 0), 2) AS on_time_rate,
        round(s.avg_days, 2) AS avg_delivery_days
 FROM per_seller s JOIN per_month p ON s.month IS NOT DISTINCT FROM p.month"""
+
+
+def _table_quality_sql() -> str:
+    from marketlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+    distinct = []
+    for name in RAW_TABLES:
+        for f in RAW_SCHEMAS[name].fields:
+            if f.dataType.simpleString() == "string":
+                distinct.append(
+                    f"SELECT '{name.upper()}' AS df_name, '{f.name}' AS column_name, "
+                    f"count(DISTINCT {f.name}) + CAST(count(*) FILTER (WHERE {f.name} IS NULL) > 0 AS INTEGER) "
+                    f"AS unique_count FROM {name}")
+    return f"""
+WITH t AS ({_TABLES}), n AS ({_NULLS}), u AS ({" UNION ALL ".join(distinct)}),
+null_stats AS (SELECT df_name, count(*) FILTER (WHERE null_count > 0) AS columns_with_nulls,
+                      coalesce(sum(null_count) FILTER (WHERE null_count > 0), 0) AS total_nulls
+               FROM n GROUP BY df_name),
+types AS (SELECT df_name, string_agg(dtype || ': ' || k, ', ' ORDER BY dtype) AS dtype_counts
+          FROM (SELECT df_name, dtype, count(*) AS k FROM n GROUP BY ALL) GROUP BY df_name),
+low AS (SELECT df_name, count(*) AS low_cardinality_count,
+               array_to_string(list(column_name || ' (' || unique_count || ')'
+                                    ORDER BY unique_count, column_name)[1:3], ', ') AS low_cardinality_columns
+        FROM u WHERE unique_count < 10 GROUP BY df_name)
+SELECT t.df_name,
+       coalesce(round(t.total_duplicated_rows * 100.0 / nullif(t.total_rows, 0), 2), 0.0) AS duplicate_pct,
+       CAST(coalesce(s.columns_with_nulls, 0) AS BIGINT) AS columns_with_nulls,
+       CAST(coalesce(s.total_nulls, 0) AS BIGINT) AS total_nulls,
+       CAST(coalesce(l.low_cardinality_count, 0) AS BIGINT) AS low_cardinality_count,
+       coalesce(l.low_cardinality_columns, '') AS low_cardinality_columns, y.dtype_counts
+FROM t LEFT JOIN null_stats s USING (df_name) LEFT JOIN low l USING (df_name) LEFT JOIN types y USING (df_name)"""
+
+
+TABLE_QUALITY_SUMMARY_SQL = _table_quality_sql()

@@ -49,6 +49,7 @@ CASES = {
     "payment_type_summary": ref.PAYMENT_TYPE_SUMMARY_SQL,
     "seller_daily_revenue_anomalies": ref.SELLER_DAILY_REVENUE_ANOMALIES_SQL,
     "seller_monthly_performance": ref.SELLER_MONTHLY_PERFORMANCE_SQL,
+    "table_quality_summary": ref.TABLE_QUALITY_SUMMARY_SQL,
 }
 
 
