@@ -790,3 +790,42 @@ FROM t LEFT JOIN null_stats s USING (df_name) LEFT JOIN low l USING (df_name) LE
 
 
 TABLE_QUALITY_SUMMARY_SQL = _table_quality_sql()
+
+# Geolocation with the place chosen per point: the smallest (city, province) pair, NULLs first.
+PLACES = STAGED_TABLES + """
+, points AS (
+    SELECT zip_code_prefix, latitude, longitude,
+           arg_min(struct_pack(city := city, province := province),
+                   (city IS NOT NULL, coalesce(city, ''), province IS NOT NULL, coalesce(province, ''))) AS place
+    FROM geo_typed GROUP BY ALL),
+kept AS (
+    SELECT * FROM points
+    WHERE latitude > -30 AND latitude < 10 AND longitude > -80 AND longitude < -30),
+zip_places AS (
+    SELECT zip_code_prefix,
+           arg_min(place, (place.city IS NOT NULL, coalesce(place.city, ''),
+                           place.province IS NOT NULL, coalesce(place.province, ''))) AS place,
+           avg(latitude) AS latitude, avg(longitude) AS longitude
+    FROM kept GROUP BY zip_code_prefix)
+"""
+
+STAGE_GEOLOCATION_SQL = PLACES + """
+SELECT zip_code_prefix, latitude, longitude, place.city AS city, place.province AS province FROM points"""
+
+ZIP_CENTROIDS_SQL = PLACES + """
+SELECT zip_code_prefix, place.city AS city, place.province AS province, latitude, longitude FROM zip_places"""
+
+CHECK_COORDINATES_SQL = PLACES + """
+SELECT zip_code_prefix, latitude, longitude, place.city AS city, place.province AS province FROM points
+WHERE latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180"""
+
+DIM_CUSTOMERS_SQL = PLACES + """
+SELECT c.customer_id, c.customer_unique_id, c.zip_code_prefix, c.city, c.province, s.name AS province_name,
+       z.latitude, z.longitude
+FROM stg_customers c LEFT JOIN zip_places z ON c.zip_code_prefix = z.zip_code_prefix
+LEFT JOIN state_names s ON s.abbreviation = z.place.province"""
+
+DIM_SELLERS_SQL = PLACES + """
+SELECT c.seller_id, c.zip_code_prefix, c.city, c.province, s.name AS province_name, z.longitude, z.latitude
+FROM stg_sellers c LEFT JOIN zip_places z ON c.zip_code_prefix = z.zip_code_prefix
+LEFT JOIN state_names s ON s.abbreviation = z.place.province"""
