@@ -829,3 +829,39 @@ DIM_SELLERS_SQL = PLACES + """
 SELECT c.seller_id, c.zip_code_prefix, c.city, c.province, s.name AS province_name, z.longitude, z.latitude
 FROM stg_sellers c LEFT JOIN zip_places z ON c.zip_code_prefix = z.zip_code_prefix
 LEFT JOIN state_names s ON s.abbreviation = z.place.province"""
+
+DELAY_ANALYSIS_SQL = STAGED_TABLES + f"""
+, late AS (SELECT delay_vs_estimate AS d FROM {DELIVERY_ROWS} WHERE NOT on_time_flag),
+c AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE d > 1 AND d <= 3) AS b1, count(*) FILTER (WHERE d > 3 AND d <= 7) AS b2,
+             count(*) FILTER (WHERE d > 7 AND d <= 14) AS b3, count(*) FILTER (WHERE d > 14) AS b4,
+             round(avg(d), 2) AS a, max(d) AS mx, min(d) AS mn FROM late)
+SELECT 0::BIGINT AS bracket_order, 'all late' AS bracket, n AS count,
+       CASE WHEN n > 0 THEN 100.0 ELSE 0.0 END AS percentage,
+       coalesce(a, 0.0) AS avg_delay, coalesce(mx, 0)::BIGINT AS max_delay, coalesce(mn, 0)::BIGINT AS min_delay FROM c
+UNION ALL SELECT 1, '1-3 days late', b1, coalesce(round(b1 * 100.0 / nullif(n, 0), 2), 0.0), NULL, NULL, NULL FROM c
+UNION ALL SELECT 2, '4-7 days late', b2, coalesce(round(b2 * 100.0 / nullif(n, 0), 2), 0.0), NULL, NULL, NULL FROM c
+UNION ALL SELECT 3, '8-14 days late', b3, coalesce(round(b3 * 100.0 / nullif(n, 0), 2), 0.0), NULL, NULL, NULL FROM c
+UNION ALL SELECT 4, '14+ days late', b4, coalesce(round(b4 * 100.0 / nullif(n, 0), 2), 0.0), NULL, NULL, NULL FROM c"""
+
+
+def _spearman_sql() -> str:
+    cols = ["total_items_sold", "avg_review_score", "avg_delivery_days"]
+    pairs = []
+    for x in cols:
+        for y in cols:
+            pairs.append(f"SELECT '{x}' AS x, '{y}' AS y, CAST({x} AS DOUBLE) AS a, CAST({y} AS DOUBLE) AS b "
+                         f"FROM product_perf WHERE {x} IS NOT NULL AND {y} IS NOT NULL")
+    return STAGED_TABLES + PRODUCT_MART + f"""
+, long AS ({" UNION ALL ".join(pairs)}),
+ranked AS (
+    SELECT x, y, rank() OVER (PARTITION BY x, y ORDER BY a) + (count(*) OVER (PARTITION BY x, y, a) - 1) / 2.0 AS ra,
+           rank() OVER (PARTITION BY x, y ORDER BY b) + (count(*) OVER (PARTITION BY x, y, b) - 1) / 2.0 AS rb
+    FROM long),
+grid AS (SELECT a.x, b.y FROM (VALUES {", ".join(f"('{c}')" for c in cols)}) a(x),
+                              (VALUES {", ".join(f"('{c}')" for c in cols)}) b(y))
+SELECT g.x, g.y, round(covar_samp(ra, rb) / nullif(stddev_samp(ra) * stddev_samp(rb), 0), 3) AS rho
+FROM grid g LEFT JOIN ranked r ON g.x = r.x AND g.y = r.y GROUP BY g.x, g.y"""
+
+
+PRODUCT_CORRELATIONS_SQL = _spearman_sql()

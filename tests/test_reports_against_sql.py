@@ -55,6 +55,8 @@ CASES = {
     "check_coordinates": ref.CHECK_COORDINATES_SQL,
     "dim_customers": ref.DIM_CUSTOMERS_SQL,
     "dim_sellers": ref.DIM_SELLERS_SQL,
+    "delay_analysis": ref.DELAY_ANALYSIS_SQL,
+    "product_correlations": ref.PRODUCT_CORRELATIONS_SQL,
 }
 
 
