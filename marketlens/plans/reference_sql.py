@@ -865,3 +865,17 @@ FROM grid g LEFT JOIN ranked r ON g.x = r.x AND g.y = r.y GROUP BY g.x, g.y"""
 
 
 PRODUCT_CORRELATIONS_SQL = _spearman_sql()
+
+BUILD_STAR_SCHEMA_SQL = STAGED_TABLES + PRODUCT_MART + SELLER_MART + COHORT_MART + RFM_PEOPLE + """
+SELECT 'fact_orders' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'fact_order_items', count(*) FROM stg_items
+UNION ALL SELECT 'dim_customers', count(*) FROM stg_customers
+UNION ALL SELECT 'dim_sellers', count(*) FROM stg_sellers
+UNION ALL SELECT 'dim_products', count(*) FROM stg_products
+UNION ALL SELECT 'dim_order_reviews', count(*) FROM stg_reviews
+UNION ALL SELECT 'dim_date', date_diff('day', DATE '2020-01-01', DATE '2030-12-31')
+UNION ALL SELECT 'customer_rfm', count(*) FROM rfm_people
+UNION ALL SELECT 'customer_cohorts', (SELECT count(*) FROM detail) + (SELECT count(*) FROM weighted)
+UNION ALL SELECT 'delivery_performance', count(*) FROM delivered_rows
+UNION ALL SELECT 'product_performance', count(*) FROM product_perf
+UNION ALL SELECT 'seller_performance', count(*) FROM seller_perf"""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.plans import pipelines, validation
 from marketlens.sources.sinks import read_documents
-from tests.conftest import sample_dir
+from marketlens.plans import reference_sql
+from tests.conftest import duck, sample_dir
 
 
 def _rows(df):
@@ -28,6 +29,8 @@ def built(spark, tmp_path_factory):
 def test_build_writes_the_twelve_tables(spark, built):
     out, counts = built
     assert set(counts) == set(pipelines.STAR_TABLES)
+    expected = dict(duck(sample_dir("odd")).execute(reference_sql.BUILD_STAR_SCHEMA_SQL).fetchall())
+    assert counts == expected
     for name, query in [("fact_orders", jobs.fact_orders), ("dim_customers", jobs.dim_customers),
                         ("seller_performance", jobs.seller_performance),
                         ("product_performance", jobs.product_performance),
