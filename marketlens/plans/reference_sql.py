@@ -879,3 +879,45 @@ UNION ALL SELECT 'customer_cohorts', (SELECT count(*) FROM detail) + (SELECT cou
 UNION ALL SELECT 'delivery_performance', count(*) FROM delivered_rows
 UNION ALL SELECT 'product_performance', count(*) FROM product_perf
 UNION ALL SELECT 'seller_performance', count(*) FROM seller_perf"""
+
+
+def _data_tests_sql() -> str:
+    from marketlens.plans import validation
+    sources = {"stage_customers": "stg_customers", "stage_geolocation": "points", "stage_order_items": "stg_items",
+               "stage_order_payments": "stg_payments", "stage_order_reviews": "stg_reviews",
+               "stage_orders": "stg_orders", "stage_products": "stg_products", "stage_sellers": "stg_sellers",
+               "dim_customers": "dim_c", "fact_order_items": "stg_items", "dim_order_reviews": "stg_reviews",
+               "fact_orders": "fact", "dim_products": "stg_products", "dim_sellers": "dim_s"}
+    parts = []
+    for r in [*validation.STAGED_RULES, *validation.MART_RULES]:
+        src, c = sources[r.table], r.column
+        if r.kind == "not_null":
+            failures = f"(SELECT count(*) FROM {src} WHERE {c} IS NULL)"
+        elif r.kind == "not_negative":
+            failures = f"(SELECT count(*) FROM {src} WHERE {c} < 0)"
+        elif r.kind == "unique":
+            failures = f"(SELECT count(*) FROM (SELECT {c} FROM {src} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+        else:
+            values = ", ".join(f"'{v}'" for v in r.values)
+            failures = f"(SELECT count(DISTINCT {c}) FROM {src} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+        parts.append(f"SELECT '{r.name}' AS rule, 'error' AS severity, {failures} AS failures")
+    for r in validation.RELATIONSHIPS:
+        child, parent = sources[r.table], sources[r.parent]
+        parts.append(f"SELECT '{r.name}', 'error', (SELECT count(*) FROM {child} WHERE {r.column} IS NOT NULL AND "
+                     f"{r.column} NOT IN (SELECT {r.field} FROM {parent} WHERE {r.field} IS NOT NULL))")
+    bodies = {"check_coordinates": CHECK_COORDINATES_SQL[len(PLACES):],
+              "check_delivery_dates": CHECK_DELIVERY_DATES_SQL[len(STAGED_TABLES):],
+              "check_payment_totals": CHECK_PAYMENT_TOTALS_SQL[len(STAGED_TABLES):],
+              "check_missing_payments": CHECK_MISSING_PAYMENTS_SQL[len(STAGED_TABLES):],
+              "check_missing_items": CHECK_MISSING_ITEMS_SQL[len(STAGED_TABLES):],
+              "check_refund_liability": CHECK_REFUND_LIABILITY_SQL[len(STAGED_TABLES):]}
+    for name, severity in validation.BUSINESS_RULES:
+        parts.append(f"SELECT '{name}', '{severity}', (SELECT count(*) FROM ({bodies[name]}))")
+    dims = (", dim_c AS (" + DIM_CUSTOMERS_SQL[len(PLACES):] + "), dim_s AS ("
+            + DIM_SELLERS_SQL[len(PLACES):] + ")")
+    return (PLACES + dims + ", results AS (" + " UNION ALL ".join(parts) + ") "
+            "SELECT rule, severity, failures, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status "
+            "FROM results")
+
+
+RUN_DATA_TESTS_SQL = _data_tests_sql()

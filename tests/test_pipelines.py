@@ -52,6 +52,8 @@ def test_data_tests_cover_57_rules_and_store_failures(spark, built):
     out, _ = built
     results = spark.read.parquet(f"{out}/data_tests/results")
     assert results.count() == 57
+    expected = sorted(duck(sample_dir("odd")).execute(reference_sql.RUN_DATA_TESTS_SQL).fetchall())
+    assert sorted(tuple(r) for r in results.collect()) == expected
     failing = [r["rule"] for r in results.where(F.col("failures") > 0).collect()]
     assert failing
     stored = os.listdir(f"{out}/data_tests/failures")
