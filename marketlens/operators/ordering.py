@@ -20,8 +20,10 @@ from marketlens.session import materialize
 
 # Rows numbered by one task before the order is split into ranges.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Upper bound on the number of ranges (and on the per-range totals table).
-MAX_RANGES = 4096
+# Upper bound on the number of ranges (and on the per-range totals table, which
+# is small enough to broadcast even at this size): 2^16 ranges of 2 M rows cover
+# over 10^11 rows before ranges grow beyond their target size.
+MAX_RANGES = 65536
 
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
