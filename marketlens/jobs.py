@@ -453,17 +453,6 @@ def dataset_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # data tests
-def _business_checks(m: OrderModel) -> dict[str, DataFrame]:
-    return {
-        "check_coordinates": validation.check_coordinates(m.geolocation),
-        "check_delivery_dates": validation.check_delivery_dates(m.orders),
-        "check_payment_totals": validation.check_payment_totals(m.orders, m.payment_totals, m.item_totals),
-        "check_missing_payments": validation.check_missing_payments(m.orders, m.payment_totals),
-        "check_missing_items": validation.check_missing_items(m.orders, m.item_totals),
-        "check_refund_liability": validation.check_refund_liability(m.orders, m.payment_totals),
-    }
-
-
 def staged_tables(m: OrderModel) -> dict[str, DataFrame]:
     return {"stage_customers": m.customers, "stage_geolocation": m.geolocation,
             "stage_order_items": m.items, "stage_order_payments": m.payments,

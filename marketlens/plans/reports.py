@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import exact_quantiles, top_k
-from marketlens.operators.shaping import Bracket, bracket_counts, concentration, percent
+from marketlens.operators.shaping import Bracket, bracket_counts, concentration, percent, with_totals
 from marketlens.operators.stats import spearman_matrix
 
 
@@ -159,8 +159,7 @@ def category_summary(categories: DataFrame) -> DataFrame:
 
 def category_rankings(categories: DataFrame, k: int = 10) -> DataFrame:
     """Top by units, top by revenue, bottom by revenue, with shares of all categories."""
-    totals = categories.agg(F.sum("total_items_sold").alias("_items"), F.sum("total_revenue").alias("_rev"))
-    shared = categories.crossJoin(F.broadcast(totals)).select(
+    shared = with_totals(categories, _items=F.sum("total_items_sold"), _rev=F.sum("total_revenue")).select(
         "product_category_name", "total_items_sold",
         percent(F.col("total_items_sold"), F.col("_items")).alias("items_percentage"),
         F.col("total_revenue").cast("double").alias("total_revenue"),
@@ -194,8 +193,7 @@ def seller_summary(sellers: DataFrame) -> DataFrame:
 
 def seller_revenue_ranking(sellers: DataFrame, k: int = 10) -> DataFrame:
     """Top sellers by revenue with their share of all seller revenue."""
-    total = sellers.agg(F.sum("total_revenue").alias("_all"))
-    shared = sellers.crossJoin(F.broadcast(total)).withColumn(
+    shared = with_totals(sellers, _all=F.sum("total_revenue")).withColumn(
         "revenue_pct", percent(F.col("total_revenue"), F.col("_all")))
     return top_k(shared, [F.desc_nulls_last("total_revenue"), F.asc("seller_id")], k).select(
         "rank", "seller_id", F.col("total_revenue").cast("double").alias("total_revenue"), "revenue_pct",
@@ -354,8 +352,7 @@ def region_summary(regions: DataFrame) -> DataFrame:
 
 def region_rankings(regions: DataFrame, k: int = 10, min_customers: int = 100) -> DataFrame:
     """Top by spending (with share), by people, by spend per person among large provinces; bottom by spending."""
-    total = regions.agg(F.sum("total_spending").alias("_all"))
-    shaped = regions.crossJoin(F.broadcast(total)).select(
+    shaped = with_totals(regions, _all=F.sum("total_spending")).select(
         "province", "latitude", "longitude", "total_customers", "total_orders", "total_spending",
         F.try_divide(F.col("total_spending").cast("double"), F.col("total_customers").cast("double"))
         .alias("_per_customer"),
