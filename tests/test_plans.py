@@ -37,3 +37,32 @@ def test_same_result_under_other_partition_counts(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def _scan_lines(df, table: str) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+
+
+@pytest.mark.parametrize("name,status", [("daily_canceled_orders", "canceled"),
+                                         ("daily_completed_orders", "delivered"),
+                                         ("check_refund_liability", "unavailable")])
+def test_status_filter_reaches_the_scan(spark, name, status):
+    df = getattr(jobs, name)(spark, sample_dir("sf0.001"))
+    scans = _scan_lines(df, "order_headers")
+    assert scans and all("PushedFilters" in line and status in line.split("PushedFilters")[1] for line in scans)
+
+
+@pytest.mark.parametrize("name,table,absent", [
+    ("daily_canceled_orders", "order_headers", "order_approved_at"),
+    ("category_performance", "order_items", "shipping_limit_date"),
+    ("seller_performance", "order_reviews", "review_creation_date"),
+    ("region_performance", "geolocation", "geolocation_city"),
+])
+def test_unused_columns_are_not_read(spark, name, table, absent):
+    df = getattr(jobs, name)(spark, sample_dir("sf0.001"))
+    scans = _scan_lines(df, table)
+    assert scans
+    for line in scans:
+        read_schema = line.split("ReadSchema:")[1]
+        assert absent not in read_schema, read_schema
