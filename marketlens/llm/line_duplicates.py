@@ -1,12 +1,11 @@
 """Keep one of each group of alike lines in a corpus.
 
-A line's shingles are the eight characters from the start of each word on, so
-they cover the line while a long one still has few.  Two minimum hashes make a
-band; lines that share one of six bands are candidates, which finds nearly
-every pair above the threshold.  Candidates are compared on all their
-five-character shingles.  Linked lines form components by a distributed
-union-find, and the first line of each component stays.  Only DataFrame
-functions are used; texts travel through two shuffles, everything else is ids.
+A line's shingles are runs of eight characters, one from the start of each word
+on; a longer word is taken whole, so no character is left out.  Three
+minimum hashes make a band; lines that share one of seven bands are candidates,
+which finds nearly every pair above the threshold.  Candidates are compared on
+all their shingles.  Linked lines form components by a distributed union-find,
+and the first line of each component stays.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -18,9 +17,8 @@ from marketlens.llm.grouping import connected_components, links_within_buckets
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
-SHINGLE_CHARACTERS = 5
-ANCHORED_CHARACTERS = 8
-BANDS, ROWS = 6, 2
+SHINGLE_CHARACTERS = 8
+BANDS, ROWS = 7, 3
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -32,35 +30,38 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line", F.lit(" \t\r\x0b\x0c")) != "").withColumn("line_id", F.xxhash64("line"))
 
 
+def shingle_from(word: Column, following: Column) -> Column:
+    """The characters from the start of a word on, into the next one if it is short."""
+    return F.when(F.length(word) >= SHINGLE_CHARACTERS, word).otherwise(
+        F.substring(F.concat_ws(" ", word, following), 1, SHINGLE_CHARACTERS))
+
+
 def line_buckets(lines: DataFrame) -> DataFrame:
     """``bucket, member``: the buckets in which distinct lines may meet alike ones."""
-    words = lines.select("line_id", F.split("line", " ").alias("words")).select(
-        "line_id", "words", F.posexplode("words").alias("n", "word"))
-    beginning = F.substring(F.concat_ws(" ", "word", F.get("words", F.col("n") + 1)), 1, ANCHORED_CHARACTERS)
-    hashed = words.select("line_id", F.xxhash64(beginning).alias("shingle"))
+    words = lines.select("line_id", F.split("line", " ").alias("words"))
+    each = words.select("line_id", "words", F.posexplode("words").alias("at", "word"))
+    shingle = shingle_from(F.col("word"), F.get("words", F.col("at") + 1))
+    hashed = each.select("line_id", F.xxhash64(shingle).alias("shingle"))
     minima = hashed.groupBy("line_id").agg(
         *[F.min(F.hash("shingle", F.lit(i))).alias(f"least_{i}") for i in range(BANDS * ROWS)])
     bands = F.array(*[F.xxhash64(F.lit(band), *[f"least_{band * ROWS + row}" for row in range(ROWS)]) for band in range(BANDS)])
     return minima.select(F.explode(bands).alias("bucket"), F.col("line_id").alias("member"))
 
 
-def character_shingles(line: Column) -> Column:
-    """All distinct runs of five characters; a shorter line is its own shingle."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARACTERS}}}))"), F.lit(1))
-    return F.when(F.length(line) < SHINGLE_CHARACTERS, F.array(line)).otherwise(F.array_distinct(runs))
-
-
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
-    """Links ``a, b`` between distinct lines whose character shingles have a Jaccard similarity of ``least_similar``."""
-    pairs = materialize(links_within_buckets(materialize(line_buckets(lines)), leaders=2))
+    """Links ``a, b`` between distinct lines whose shingles have a Jaccard similarity of ``least_similar``."""
+    pairs = materialize(links_within_buckets(line_buckets(lines), leaders=2))
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = materialize(lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
-                        .groupBy("line_id").agg(F.first("line").alias("line")))
-    side = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"))
-    compared = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", character_shingles(F.col("line_a")).alias("of_a"), character_shingles(F.col("line_b")).alias("of_b"))
+    texts = (lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
+             .groupBy("line_id").agg(F.first("line").alias("line")))
+    hashed = F.transform("words", lambda word, at: F.hash(shingle_from(word, F.get("words", at + 1))))
+    shingles = materialize(texts.select("line_id", F.split("line", " ").alias("words"))
+                           .select("line_id", F.array_distinct(hashed).alias("of")))
+    side = lambda name: shingles.select(F.col("line_id").alias(name), F.col("of").alias(f"of_{name}"))
+    # The similarity is common / (a + b - common); solved for what is common, that is computed once.
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return compared.where(common >= least_similar * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(common * (1 + least_similar) >= least_similar * (F.size("of_a") + F.size("of_b"))).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:

@@ -203,7 +203,8 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     common = F.size(F.array_intersect("units_a", "units_b"))
     links = (likely.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
              .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
-             .where(common >= least_similar * (F.size("units_a") + F.size("units_b") - common)).select("a", "b"))
+             # The similarity is common / (a + b - common); solved for what is common, that is computed once.
+            .where(common * (1 + least_similar) >= least_similar * (F.size("units_a") + F.size("units_b"))).select("a", "b"))
     classes = connected_components(links)
     named = texts.join(classes, F.col("text_id") == F.col("member"), "left").select(
         "digest", "text_id", F.coalesce("component", "text_id").alias("class_id"))
