@@ -121,7 +121,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def describe(batches):
-        for batch in batches:
+        # A document has several features for each of its words, so few documents are described at once.
+        for batch in (whole.slice(at, 100) for whole in batches for at in range(0, whole.num_rows, 100)):
             words = [text.as_py().split() for text in batch.column("text")]
             found = [sorted(set().union(*map(features_of, set(w)))) for w in words]
             yield pa.RecordBatch.from_arrays(
