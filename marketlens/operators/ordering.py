@@ -10,7 +10,6 @@ hot value still spreads over many ranges.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,36 +17,30 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-# Rows numbered by one task before the order is split into ranges.
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Upper bound on the number of ranges (and on the per-range totals table, which
-# is small enough to broadcast even at this size): 2^16 ranges of 2 M rows cover
-# over 10^11 rows before ranges grow beyond their target size.
-MAX_RANGES = 65536
-
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
 
+def join_groups(left: DataFrame, right: DataFrame, group_by: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+    """Inner join on ``on`` and on ``group_by``, where NULL is a group like any other."""
+    keys = [*group_by, *on]
+    renamed = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in group_by] + [F.col(k) == F.col(f"_key_{k}") for k in on]
+    return left.join(renamed, same).drop(*[f"_key_{k}" for k in keys])
+
+
 def with_positions(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = (),
-                   weight: str | None = None, name: str = "position",
-                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE, rows: int | None = None) -> DataFrame:
+                   weight: str | None = None, name: str = "position", ranges: int | None = None) -> DataFrame:
     """Add ``name``: the running row count (or running sum of ``weight``) in order.
 
     ``order_by`` is ascending; make it unique within each group (append an id)
     for repeatable results.  With ``group_by`` the running total restarts per
-    group.  Small inputs use one window per group; large ones are split into
-    ranges of about ``rows_per_range`` rows.
+    group; rows with a NULL group form one.  The order is split into as many
+    ``ranges`` as the session has shuffle partitions, unless told otherwise.
     """
     amount = F.col(weight) if weight else F.lit(1).cast("bigint")
-    rows = df.count() if rows is None else rows
-    if rows <= rows_per_range:
-        window = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(*_RUNNING)
-        return df.withColumn(name, F.sum(amount).over(window))
-
-    ranges = min(MAX_RANGES, math.ceil(rows / rows_per_range))
-    keys = [*group_by, *order_by]
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Freeze the sampled range bounds by writing the assignment once.
-    staged = materialize(df.repartitionByRange(ranges, *keys)
+    staged = materialize(df.repartitionByRange(ranges, *group_by, *order_by)
                          .withColumn("_range", F.spark_partition_id()))
     totals = staged.groupBy("_range", *group_by).agg(F.sum(amount).alias("_range_total"))
     before = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(
@@ -55,8 +48,7 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column], group_by: Se
     offsets = totals.select("_range", *group_by,
                             F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy("_range", *group_by).orderBy(*order_by).rowsBetween(*_RUNNING)
-    return (staged.withColumn("_local", F.sum(amount).over(inner))
-            .join(offsets, ["_range", *group_by])
+    return (join_groups(staged.withColumn("_local", F.sum(amount).over(inner)), offsets, group_by, ["_range"])
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_range", "_local", "_offset"))
 
@@ -75,17 +67,17 @@ def tile_of_position(position: Column, rows: Column, tiles: int) -> Column:
 
 
 def with_tile(df: DataFrame, order_by: Sequence[str | Column], tiles: int, name: str,
-              rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Global ``ntile(tiles)`` over ``order_by`` (ascending, unique), computed distributed."""
     rows = df.count()
-    positioned = with_positions(df, order_by, name="_position", rows_per_range=rows_per_range)
+    positioned = with_positions(df, order_by, name="_position", ranges=ranges)
     return (positioned.withColumn(name, tile_of_position(F.col("_position"), F.lit(rows), tiles))
             .drop("_position"))
 
 
 def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
                     group_by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group, NULLs skipped.
 
     Works on the value-frequency table, so memory never holds a whole group:
@@ -99,10 +91,9 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
             .groupBy(*group_by, F.col(value).cast("double").alias("_v"))
             .agg(F.count(F.lit(1)).alias("_n")))
     freq = materialize(freq)
-    ends = with_positions(freq, ["_v"], group_by, weight="_n", name="_end",
-                          rows_per_range=rows_per_range)
+    ends = with_positions(freq, ["_v"], group_by, weight="_n", name="_end", ranges=ranges)
     sizes = freq.groupBy(*group_by).agg(F.sum("_n").alias("_count"))
-    picks = ends.join(sizes, list(group_by)) if group_by else ends.crossJoin(F.broadcast(sizes))
+    picks = join_groups(ends, sizes, group_by) if group_by else ends.crossJoin(F.broadcast(sizes))
     picks = picks.withColumn("_start", F.col("_end") - F.col("_n") + 1)
     aggs = []
     for q, out in zip(quantiles, names):

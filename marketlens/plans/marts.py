@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import (COMPLETED_STATUSES, MONEY, calendar_days_between, money_sum,
                                   period_start, periods_between, whole_days_between)
-from marketlens.operators.ordering import DEFAULT_ROWS_PER_RANGE, tile_of_position, with_positions
+from marketlens.operators.ordering import tile_of_position, with_positions
 from marketlens.session import materialize
 
 # Default one-year window for RFM scoring and cohorts (both ends inclusive).
@@ -37,7 +37,7 @@ def _purchase_date() -> Column:
 
 
 def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
-                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE, recent_is_best: bool = False) -> DataFrame:
+                 ranges: int | None = None, recent_is_best: bool = False) -> DataFrame:
     """Recency, frequency and monetary scores and a segment per person.
 
     Quintiles are global: rows are numbered in a distributed global order
@@ -56,12 +56,12 @@ def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.da
 
     by_recency = with_positions(
         people.withColumn("_stale_first", -F.col("recency_days")),
-        ["_stale_first", "customer_unique_id"], name="_r_pos", rows_per_range=rows_per_range, rows=count)
+        ["_stale_first", "customer_unique_id"], name="_r_pos", ranges=ranges)
     by_spend = with_positions(
         by_recency.withColumn("_spent_known", F.col("total_spent").isNotNull().cast("int"))
         .withColumn("_spent", F.coalesce(F.col("total_spent"), F.lit(0).cast(MONEY))),
         ["_spent_known", "_spent", "customer_unique_id"], name="_m_pos",
-        rows_per_range=rows_per_range, rows=count)
+        ranges=ranges)
 
     orders = F.col("total_orders")
     r_tile = tile_of_position(F.col("_r_pos"), rows, 5)

@@ -4,13 +4,16 @@ anomaly and KPI documents, and the nightly sequence of the three.
 Each run reads raw tables from one folder and writes under one output root:
 
 * ``star/<table>``: the star schema, calendar and analytical marts (Parquet);
-* ``data_tests/results`` and ``data_tests/failures/<rule>``;
+* ``data_tests/run=<time>-<id>/results`` and ``.../failures/<rule>``, one folder for each run;
 * ``qc_reports``, ``anomalies``, ``kpi_reports``: one JSON document per folder.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from marketlens.plans.model import OrderModel
 from marketlens.session import materialize
 from marketlens.sources.raw import read_raw
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.sinks import (document, path_exists, section, write_bucketed_table,
+from marketlens.sources.sinks import (document, section, write_bucketed_table,
                                       write_documents, write_table)
 
 STAR_TABLES = ("fact_orders", "fact_order_items", "dim_customers", "dim_sellers", "dim_products",
@@ -33,25 +36,19 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/_SUCCESS")
-
-
 class Marts:
-    """The marts a report run reads: the written star tables when a build has
-    completed under ``output_root``, otherwise computed from the raw tables and
-    checkpointed once."""
+    """The marts a report run reads: computed from the raw tables and checkpointed
+    once, or read from ``star_dir`` if the caller names the ``star`` folder of a
+    build over the same data."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_root: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, star_dir: str | None = None):
         self.spark = spark
         self.model = OrderModel.from_dir(spark, data_dir)
-        self.root = output_root
-        self.written = bool(output_root) and all(
-            _exists(spark, _path(output_root, "star", t)) for t in STAR_TABLES)
+        self.star_dir = star_dir
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self.written:
-            return self.spark.read.parquet(_path(self.root, "star", name))
+        if self.star_dir:
+            return self.spark.read.parquet(_path(self.star_dir, name))
         return materialize(build())
 
     @cached_property
@@ -126,20 +123,22 @@ class Marts:
 # build
 def build_star_schema(spark: SparkSession, data_dir: str, output_root: str,
                       run_tests: bool = True, buckets: int | None = None,
-                      database: str = "marketlens") -> DataFrame:
+                      database: str | None = None) -> DataFrame:
     """Stage, cleanse and write the twelve star and mart tables; then run the data tests.
 
     Marts are built from the written star tables, so each upstream join runs
     once.  The order fact, the item fact and the review dimension are bucketed
     on order_id into the same number of buckets (``buckets``, default the
-    shuffle partition count) and registered in ``database``, so the marts that
-    join them read matching buckets without shuffling either side.  Every
+    shuffle partition count) and registered in ``database`` (by default one of
+    its own for each output root), so the marts that join them read matching
+    buckets without shuffling either side.  Every
     output is replaced, and the same input writes the same rows, so a rerun
     after a stop converges to the same tables.
     Returns ``(table_name, row_count)`` per written table.
     """
     m = OrderModel.from_dir(spark, data_dir)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    database = database or f"marketlens_{zlib.crc32(output_root.rstrip('/').encode()):08x}"
     written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
@@ -177,7 +176,10 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_root: str,
 
     The star-table rules run on ``written`` tables when given (a build), else
     on the same tables computed from the raw data.  Failures are counted in
-    full; stored rows are complete too.  Use
+    full; stored rows are complete too.  Each run writes to a folder of its own,
+    its results last, so runs at the same time don't meet, a rule that passes
+    has no stored rows, and a folder without results is of a run that stopped.
+    Use
     :func:`marketlens.plans.validation.raise_for_errors` on the result to stop
     a pipeline when an error-severity rule failed.
     """
@@ -199,18 +201,18 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_root: str,
         "check_refund_liability": validation.check_refund_liability(m.orders, m.payment_totals),
     }
     rules = [*validation.STAGED_RULES, *validation.MART_RULES]
-    results = write_table(
-        validation.rule_results(tables, rules, validation.RELATIONSHIPS, business),
-        _path(output_root, "data_tests", "results"))
+    folder = _path(output_root, "data_tests",
+                   f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+    results = materialize(validation.rule_results(tables, rules, validation.RELATIONSHIPS, business))
     failing = {r["rule"] for r in results.where(F.col("failures") > 0).select("rule").collect()}
     for rule in [*rules, *validation.RELATIONSHIPS]:
         if rule.name in failing:
             write_table(validation.offending_rows(tables, rule),
-                        _path(output_root, "data_tests", "failures", rule.name.replace(":", "__")))
+                        _path(folder, "failures", rule.name.replace(":", "__")))
     for name, rows in business.items():
         if name in failing:
-            write_table(rows, _path(output_root, "data_tests", "failures", name))
-    return results
+            write_table(rows, _path(folder, "failures", name))
+    return write_table(results, _path(folder, "results"))
 
 
 # profiles
@@ -283,9 +285,12 @@ def anomaly_documents(source: Marts) -> tuple[DataFrame, DataFrame]:
     return reduce(DataFrame.unionByName, docs), reduce(DataFrame.unionByName, summaries)
 
 
-def detect_all_anomalies(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
-    """Run the four anomaly analyses on the marts, write one document each, return the checks."""
-    docs, summary = anomaly_documents(Marts(spark, data_dir, output_root))
+def detect_all_anomalies(spark: SparkSession, data_dir: str, output_root: str, source: Marts | None = None) -> DataFrame:
+    """Run the four anomaly analyses on the marts, write one document each, return the checks.
+
+    The marts are computed from ``data_dir`` unless a ``source`` is given.
+    """
+    docs, summary = anomaly_documents(source or Marts(spark, data_dir))
     write_documents(docs, _path(output_root, "anomalies"))
     return summary
 
@@ -367,24 +372,30 @@ def kpi_documents(source: Marts) -> DataFrame:
     return reduce(DataFrame.unionByName, docs)
 
 
-def kpi_reports(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
-    """Write the nine KPI documents; return ``(document, body)`` rows as written."""
-    docs = materialize(kpi_documents(Marts(spark, data_dir, output_root)))
+def kpi_reports(spark: SparkSession, data_dir: str, output_root: str, source: Marts | None = None) -> DataFrame:
+    """Write the nine KPI documents; return ``(document, body)`` rows as written.
+
+    The marts are computed from ``data_dir`` unless a ``source`` is given.
+    """
+    docs = materialize(kpi_documents(source or Marts(spark, data_dir)))
     write_documents(docs, _path(output_root, "kpi_reports"))
     return docs
 
 
 # nightly
-def nightly_run(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+def nightly_run(spark: SparkSession, data_dir: str, output_root: str, star_dir: str | None = None) -> DataFrame:
     """Profile raw tables, detect anomalies, then write KPI reports, stopping at the first failure.
 
-    Returns one row per completed step with the number of documents it wrote.
+    Anomalies and reports share their marts: those in ``star_dir`` if given, else
+    computed from ``data_dir``.  Returns one row per completed step with the
+    number of documents it wrote.
     """
+    source = Marts(spark, data_dir, star_dir)
     steps = []
     for order, (name, run, folder) in enumerate([
             ("profile_raw_tables", lambda: profile_raw_tables(spark, data_dir, output_root), "qc_reports"),
-            ("detect_all_anomalies", lambda: detect_all_anomalies(spark, data_dir, output_root), "anomalies"),
-            ("kpi_reports", lambda: kpi_reports(spark, data_dir, output_root), "kpi_reports")], start=1):
+            ("detect_all_anomalies", lambda: detect_all_anomalies(spark, data_dir, output_root, source), "anomalies"),
+            ("kpi_reports", lambda: kpi_reports(spark, data_dir, output_root, source), "kpi_reports")], start=1):
         run()
         written = spark.read.text(_path(output_root, folder)).select("document").distinct().count()
         steps.append((order, name, written))

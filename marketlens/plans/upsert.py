@@ -74,7 +74,12 @@ def upsert_fact_orders(spark: SparkSession, root: str, batch_id: str, headers_ra
     payments = spark.read.schema(RAW_SCHEMAS["order_payments"]).parquet(
         *[f"{payments_path}/batch={b}" for b in committed])
 
-    new_headers = staging.stage_orders(headers_raw.select(*RAW_SCHEMAS["order_headers"].fieldNames()))
+    staged = staging.stage_orders(headers_raw.select(*RAW_SCHEMAS["order_headers"].fieldNames()))
+    # Of an order's headers in one batch, the one with the latest times counts.
+    times = [f.name for f in staged.schema if f.dataType.typeName().startswith("timestamp")]
+    rest = [c for c in staged.columns if c != "order_id" and c not in times]
+    new_headers = (staged.groupBy("order_id").agg(F.max(F.struct(*times, *rest)).alias("latest"))
+                   .select("order_id", "latest.*").select(*staged.columns))
     if previous:
         old_headers = spark.read.parquet(f"{root}/snapshots/v={previous}/headers")
         headers = old_headers.join(new_headers.select("order_id"), "order_id", "left_anti") \

@@ -96,7 +96,7 @@ def test_rfm_scores_stalest_highest_and_caps_frequency(spark):
 def test_rfm_same_result_when_split_into_ranges(spark):
     finalized = _rfm_model(spark).finalized_orders
     one = sorted(marts.customer_rfm(finalized).collect())
-    many = sorted(marts.customer_rfm(finalized, rows_per_range=2).collect())
+    many = sorted(marts.customer_rfm(finalized, ranges=5).collect())
     assert one == many
 
 

@@ -51,6 +51,13 @@ def test_upsert_replaces_changed_header(spark, tmp_path):
     assert [r["order_status"] for r in final.collect()] == ["canceled"]
 
 
+def test_upsert_keeps_one_row_of_an_order_repeated_in_a_batch(spark, tmp_path):
+    both = raw(spark, "order_headers", [order("o1", status="canceled", purchase="2018-01-02 10:00:00"),
+                                        order("o1", status="processing", purchase="2018-01-01 10:00:00")])
+    final = upsert.upsert_fact_orders(spark, str(tmp_path / "fact"), "1", both, raw(spark, "order_payments", []))
+    assert [r["order_status"] for r in final.collect()] == ["canceled"]
+
+
 def _arrival_files(spark, data, target, files=4):
     headers = read_raw(spark, data, "order_headers").withColumn("_pos", F.monotonically_increasing_id())
     n = headers.count()

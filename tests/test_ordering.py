@@ -19,16 +19,16 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, v long, g string")
 
 
-@pytest.mark.parametrize("rows_per_range", [10_000_000, 250])
-def test_positions_match_running_window(skewed, rows_per_range):
-    got = with_positions(skewed, ["v", "id"], ["g"], name="pos", rows_per_range=rows_per_range)
+@pytest.mark.parametrize("ranges", [1, 9])
+def test_positions_match_running_window(skewed, ranges):
+    got = with_positions(skewed, ["v", "id"], ["g"], name="pos", ranges=ranges)
     expected = skewed.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
     assert sorted(got.select("id", "pos").collect()) == sorted(expected.select("id", "pos").collect())
 
 
-@pytest.mark.parametrize("rows_per_range", [10_000_000, 300])
-def test_weighted_positions(skewed, rows_per_range):
-    got = with_positions(skewed, ["v", "id"], weight="v", name="run", rows_per_range=rows_per_range)
+@pytest.mark.parametrize("ranges", [1, 9])
+def test_weighted_positions(skewed, ranges):
+    got = with_positions(skewed, ["v", "id"], weight="v", name="run", ranges=ranges)
     expected = skewed.withColumn("run", F.sum("v").over(
         Window.orderBy("v", "id").rowsBetween(Window.unboundedPreceding, 0)))
     assert sorted(got.select("id", "run").collect()) == sorted(expected.select("id", "run").collect())
@@ -37,7 +37,7 @@ def test_weighted_positions(skewed, rows_per_range):
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 7, 11, 59, 103])
 def test_tiles_equal_ntile(spark, n):
     df = spark.range(n).withColumnRenamed("id", "x")
-    got = with_tile(df, ["x"], 5, "t", rows_per_range=17)
+    got = with_tile(df, ["x"], 5, "t", ranges=6)
     expected = df.withColumn("t", F.ntile(5).over(Window.orderBy("x")))
     assert sorted(got.collect()) == sorted(expected.collect())
 
@@ -48,10 +48,10 @@ def test_tile_formula_on_edges(spark):
     assert got == [1, 1, 2, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize("rows_per_range", [10_000_000, 40])
-def test_exact_quantiles_match_numpy(skewed, rows_per_range):
+@pytest.mark.parametrize("ranges", [1, 9])
+def test_exact_quantiles_match_numpy(skewed, ranges):
     got = {r["g"]: (r["q25"], r["q50"], r["q75"]) for r in exact_quantiles(
-        skewed, "v", [0.25, 0.5, 0.75], ["g"], ["q25", "q50", "q75"], rows_per_range).collect()}
+        skewed, "v", [0.25, 0.5, 0.75], ["g"], ["q25", "q50", "q75"], ranges).collect()}
     pdf = skewed.toPandas()
     for g, part in pdf.groupby("g"):
         expected = np.quantile(part["v"].to_numpy(dtype=float), [0.25, 0.5, 0.75])
@@ -77,3 +77,12 @@ def test_pareto_excludes_the_crossing_row(spark, values, count):
     row = concentration(df, "v", "k", 80.0, 1).collect()[0]
     assert row["items_within_threshold"] == count
     assert row["top_share_pct"] == round(max(values) / sum(values) * 100, 2)
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_rows_without_a_group_are_kept(spark, ranges):
+    rows = spark.createDataFrame([(None if i % 2 else "a", i) for i in range(20)], "g string, v int")
+    got = with_positions(rows, ["v"], ["g"], name="pos", ranges=ranges)
+    assert sorted((r["v"], r["pos"]) for r in got.collect()) == [(i, i // 2 + 1) for i in range(20)]
+    medians = {r["g"]: r["m"] for r in exact_quantiles(rows, "v", [0.5], ["g"], ["m"], ranges).collect()}
+    assert medians == {"a": 9.0, None: 10.0}

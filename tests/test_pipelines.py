@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,13 +51,14 @@ def test_rebuild_writes_identical_tables(spark, built, tmp_path):
 
 def test_data_tests_cover_57_rules_and_store_failures(spark, built):
     out, _ = built
-    results = spark.read.parquet(f"{out}/data_tests/results")
+    (run,) = os.listdir(f"{out}/data_tests")
+    results = spark.read.parquet(f"{out}/data_tests/{run}/results")
     assert results.count() == 57
     expected = sorted(duck(sample_dir("odd")).execute(reference_sql.RUN_DATA_TESTS_SQL).fetchall())
     assert sorted(tuple(r) for r in results.collect()) == expected
     failing = [r["rule"] for r in results.where(F.col("failures") > 0).collect()]
     assert failing
-    stored = os.listdir(f"{out}/data_tests/failures")
+    stored = os.listdir(f"{out}/data_tests/{run}/failures")
     assert len(stored) == len(failing)
     with pytest.raises(validation.DataTestError):
         validation.raise_for_errors(results)
@@ -92,6 +94,19 @@ def test_command_line_writes_and_reports_errors(spark, tmp_path):
         assert main(["customer_rfm", sample_dir("sf0.001"), "--write", target]) == 0
         assert spark.read.parquet(target).count() > 0
         assert main(["run_data_tests", sample_dir("odd"), "--output", str(tmp_path / "out")]) == 1
-        assert spark.read.parquet(str(tmp_path / "out" / "data_tests" / "results")).count() == 57
+        assert spark.read.parquet(str(tmp_path / "out" / "data_tests" / "run=*" / "results")).count() == 57
     finally:
         spark.conf.set(OUTPUT_DIR_CONF, before)
+
+
+def test_data_tests_run_side_by_side(spark, tmp_path):
+    run = lambda _: pipelines.run_data_tests(spark, sample_dir("sf0.001"), str(tmp_path)).count()
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(run, range(3))) == [57, 57, 57]
+
+
+def test_anomalies_describe_the_given_folder_after_a_build_of_another(spark, built, tmp_path):
+    out, _ = built
+    found = pipelines.detect_all_anomalies(spark, sample_dir("sf0.001"), out)
+    expected = jobs.anomaly_summary(spark, sample_dir("sf0.001"))
+    assert _rows(found.select(*sorted(found.columns))) == _rows(expected.select(*sorted(found.columns)))

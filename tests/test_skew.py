@@ -66,8 +66,8 @@ def test_category_totals_match_brute_force(hot):
 
 def test_hot_person_rfm_same_when_split(hot):
     m, _, _ = hot
-    one = sorted(marts.customer_rfm(m.finalized_orders, rows_per_range=10_000_000).collect())
-    split = sorted(marts.customer_rfm(m.finalized_orders, rows_per_range=25).collect())
+    one = sorted(marts.customer_rfm(m.finalized_orders, ranges=1).collect())
+    split = sorted(marts.customer_rfm(m.finalized_orders, ranges=12).collect())
     assert one == split
     hot_person = [r for r in one if r["customer_unique_id"] == "p-hot"][0]
     assert hot_person["total_orders"] == 100 and hot_person["f_score"] == 5
