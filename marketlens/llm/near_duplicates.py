@@ -184,7 +184,7 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     ``text_id`` is the least id among documents of the same text, ``class_id``
     the least one among all that are linked by near copies.  Two texts are
     linked if the weighted Jaccard similarity of their shingles is at least
-    ``least_similar``.  Empty and NULL texts are copies of each other.  Ids
+    ``least_similar``.  Texts without words, NULL ones too, are alike.  Ids
     must be unique and not NULL.
     """
     sketches = materialize(sketch_texts(docs))
