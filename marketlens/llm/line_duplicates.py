@@ -52,8 +52,7 @@ def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
     """Links ``a, b`` between distinct lines whose shingles have a Jaccard similarity of ``least_similar``."""
     pairs = materialize(links_within_buckets(line_buckets(lines), leaders=2))
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = (lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
-             .groupBy("line_id").agg(F.first("line").alias("line")))
+    texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
     hashed = F.transform("words", lambda word, at: F.hash(shingle_from(word, F.get("words", at + 1))))
     shingles = materialize(texts.select("line_id", F.split("line", " ").alias("words"))
                            .select("line_id", F.array_distinct(hashed).alias("of")))
@@ -65,24 +64,34 @@ def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
-    """``doc_id, repeated``: the lines of a document, counted from 0, that a document or line before has too.
+    """``doc_id, repeated``: the lines of a document that a document or line before has too.
 
-    The first of alike lines, by document id and place, is not repeated.
-    White-space lines never are.  Documents without repeated lines have no row.
+    Each is ``at``, its place counted from 0, and ``line_id``, the hash of its
+    text.  The first of alike lines, by document id and place, is not repeated;
+    documents without an id come first.  White-space lines never are.
+    Documents without repeated lines have no row.
     """
     lines = lines_of(docs)
     components = connected_components(alike_lines(lines, least_similar))
     places = (lines.select("doc_id", "at", "line_id").join(components.withColumnRenamed("member", "line_id"), "line_id", "left")
-              .select("doc_id", "at", F.coalesce("component", "line_id").alias("group")))
+              # The hash is only carried along where it differs from the group.
+              .select("doc_id", "at", F.coalesce("component", "line_id").alias("group"),
+                      F.when(F.col("component").isNotNull(), F.col("line_id")).alias("line_id")))
     first = places.groupBy("group").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    line = F.struct("at", F.coalesce("line_id", "group").alias("line_id"))
     return (places.join(first, "group").where(F.struct("doc_id", "at") != F.col("first"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("repeated")))
+            .groupBy("doc_id").agg(F.array_sort(F.collect_list(line)).alias("repeated")))
 
 
 def drop_repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
-    """``docs`` without repeated lines in ``text``; every document stays, if need be with an empty text."""
+    """``docs`` without repeated lines in ``text``; every document stays, if need be with an empty text.
+
+    Rows that share an id, or have none, each lose only lines of their own;
+    lines at the same place of such rows count as one.
+    """
     repeated = repeated_lines(docs, least_similar).select(F.col("doc_id").alias("found_in"), "repeated")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("repeated", at)), "\n")
-    return (docs.join(repeated, F.col("doc_id") == F.col("found_in"), "left")
+    is_repeated = lambda line, at: F.array_contains("repeated", F.struct(at.alias("at"), F.xxhash64(line).alias("line_id")))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~is_repeated(line, at)), "\n")
+    return (docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
             .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept))
             .select(*docs.columns))

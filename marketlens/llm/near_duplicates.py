@@ -184,14 +184,15 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     ``text_id`` is the least id among documents of the same text, ``class_id``
     the least one among all that are linked by near copies.  Two texts are
     linked if the weighted Jaccard similarity of their shingles is at least
-    ``least_similar``.  Texts without words, NULL ones too, are alike.  Ids
-    must be unique and not NULL.
+    ``least_similar``.  Texts without words, NULL ones too, are alike.  Rows may
+    be repeated, but different texts need different ids.  Rows without an id
+    are in the class of their text, which is NULL if no row with an id has it.
     """
     sketches = materialize(sketch_texts(docs))
     texts = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.first("signature").alias("signature")))
     bands = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // ROWS - 1)),
                         lambda band: F.xxhash64(band, F.slice("signature", band * ROWS + 1, ROWS)))
-    buckets = texts.select(F.explode(bands).alias("bucket"), F.col("text_id").alias("member")).distinct()
+    buckets = texts.where(F.col("text_id").isNotNull()).select(F.explode(bands).alias("bucket"), F.col("text_id").alias("member")).distinct()
     pairs = links_within_buckets(buckets)
     side = lambda name: texts.select(F.col("text_id").alias(name), F.col("signature").alias(f"signature_{name}"))
     agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
@@ -199,7 +200,7 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     least_agreeing = COORDINATES * least_similar - 5 * math.sqrt(COORDINATES * least_similar * (1 - least_similar))
     likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= least_agreeing).select("a", "b"))
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    units = materialize(texts_as_units(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")))
+    units = materialize(texts_as_units(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
     common = F.size(F.array_intersect("units_a", "units_b"))
     links = (likely.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
              .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
@@ -212,6 +213,9 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
-    """``docs`` with the document of the least id of every class."""
-    kept = group_near_duplicates(docs, least_similar).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with the document of the least id of every class, once.
+
+    Rows without an id stay, one for each text.
+    """
+    copies = group_near_duplicates(docs, least_similar).where("doc_id <> class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)

@@ -93,4 +93,4 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     repeated = line_duplicates.repeated_lines(docs)
     return docs.select("doc_id").join(repeated, "doc_id", "left").select(
-        "doc_id", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), "repeated")
+        "doc_id", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), F.col("repeated.at").alias("repeated"))

@@ -203,3 +203,14 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)]
     found = {r["member"]: r["component"] for r in grouping.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    """Texts stay once each, whether their rows are repeated, lack an id or share one."""
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, a + " end"), (None, b), (None, b), (None, c), (5, f"{d}\n{a}"), (5, f"{c[:50]}\n{d[:50]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(near_duplicates.drop_near_duplicates(docs.where("doc_id is null or doc_id < 5")).collect(), key=str)
+    assert kept == sorted([(1, a), (None, b), (None, c)], key=str)
+    lines = [tuple(r) for r in line_duplicates.drop_repeated_lines(docs).collect()]
+    assert sorted(lines, key=str) == sorted([(1, a), (1, a), (2, ""), (None, b), (None, b), (None, c), (5, d), rows[7]], key=str)
