@@ -11,6 +11,28 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
+# Bits of one bitmap, and how many bitmaps of 4 kB go to every executor at most: 256 MB.
+MAP_BITS, MOST_MAPS = 32768, 65536
+
+
+def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, the table of that one column.
+
+    Every key marks one of about eight times as many bits.  The bitmaps are
+    sent to all executors, so most other rows, which may hold long texts, are
+    dropped before the join that decides.  Should the keys outgrow the bitmaps,
+    these let more rows through to that join, and the result stays the same.
+    """
+    wanted, key = materialize(wanted), wanted.columns[0]
+    maps = min(MOST_MAPS, wanted.count() * 8 // MAP_BITS + 1)
+    map_of = F.pmod(F.xxhash64(key), F.lit(maps)).alias("map_of")
+    bit = F.pmod(F.xxhash64(F.lit(1), key), F.lit(MAP_BITS)).cast("int")
+    marked = wanted.groupBy(map_of).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = (rows.select(F.struct(*rows.columns).alias("row"), key, map_of).join(F.broadcast(marked), "map_of")
+              .where(F.getbit(byte, bit % 8) == 1))
+    return likely.select("row.*").join(wanted, key, "left_semi")
+
 
 def links_within_buckets(buckets: DataFrame, leaders: int = 3) -> DataFrame:
     """Pairs ``a, b`` (``a < b``) worth comparing, from ``bucket, member`` with distinct rows.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.grouping import connected_components, links_within_buckets
+from marketlens.llm.grouping import connected_components, links_within_buckets, rows_among
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
@@ -52,7 +52,7 @@ def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
     """Links ``a, b`` between distinct lines whose shingles have a Jaccard similarity of ``least_similar``."""
     pairs = materialize(links_within_buckets(line_buckets(lines), leaders=2))
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
+    texts = rows_among(lines.select("line_id", "line"), wanted).groupBy("line_id").agg(F.first("line").alias("line"))
     hashed = F.transform("words", lambda word, at: F.hash(shingle_from(word, F.get("words", at + 1))))
     shingles = materialize(texts.select("line_id", F.split("line", " ").alias("words"))
                            .select("line_id", F.array_distinct(hashed).alias("of")))

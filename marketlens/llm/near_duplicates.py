@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.grouping import connected_components, links_within_buckets
+from marketlens.llm.grouping import connected_components, links_within_buckets, rows_among
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
@@ -200,7 +200,7 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     least_agreeing = COORDINATES * least_similar - 5 * math.sqrt(COORDINATES * least_similar * (1 - least_similar))
     likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= least_agreeing).select("a", "b"))
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    units = materialize(texts_as_units(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+    units = materialize(texts_as_units(rows_among(docs.select("doc_id", "text"), wanted).dropDuplicates(["doc_id"])))
     common = F.size(F.array_intersect("units_a", "units_b"))
     links = (likely.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
              .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")

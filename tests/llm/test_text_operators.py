@@ -214,3 +214,12 @@ def test_repeated_rows_and_missing_ids(spark):
     assert kept == sorted([(1, a), (None, b), (None, c)], key=str)
     lines = [tuple(r) for r in line_duplicates.drop_repeated_lines(docs).collect()]
     assert sorted(lines, key=str) == sorted([(1, a), (1, a), (2, ""), (None, b), (None, b), (None, c), (5, d), rows[7]], key=str)
+
+
+def test_rows_among_keeps_exactly_the_wanted(spark):
+    rows = spark.range(100_000).select("id", F.lit("text").alias("bits"))
+    wanted = spark.range(0, 200_000, 7)
+    found = grouping.rows_among(rows, wanted)
+    assert found.columns == rows.columns
+    assert sorted(r["id"] for r in found.collect()) == list(range(0, 100_000, 7))
+    assert grouping.rows_among(rows, wanted.where("id < 0")).count() == 0
