@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import anomaly, marts, pipelines, profiling, reports, star, validation
+from marketlens.plans import anomaly, breakdowns, marts, pipelines, profiling, reports, star, validation
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure, output_root
 from marketlens.sources.raw import read_raw
@@ -544,3 +544,52 @@ def seller_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller and purchase month: orders, units, revenue, monthly share, on-time rate, delivery days."""
     m = model(spark, data_dir)
     return marts.seller_monthly_performance(m.items, m.fact_orders)
+
+
+def anomaly_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that each anomaly check flags at looser and stricter settings."""
+    return anomaly.anomaly_sensitivity(*_anomaly_inputs(spark, data_dir))
+
+
+def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month and order status as written: orders, share and paid value."""
+    m = model(spark, data_dir)
+    return breakdowns.order_status_summary(m.orders, m.payment_totals)
+
+
+def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review score: reviews, orders, repeated reviews and late deliveries."""
+    m = model(spark, data_dir)
+    return breakdowns.review_score_distribution(m.reviews, m.fact_orders)
+
+
+def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and city, however spelt: customers, delivered orders and spending."""
+    m = model(spark, data_dir)
+    return breakdowns.city_performance(m.customers, m.fact_orders)
+
+
+def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of seller and customer province: delivery time, punctuality and freight."""
+    m = model(spark, data_dir)
+    return breakdowns.delivery_routes(marts.delivered_item_rows(m.items, m.fact_orders), m.sellers, m.customers)
+
+
+def category_delay_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product category: review scores of late against punctual orders."""
+    m = model(spark, data_dir)
+    return breakdowns.category_delay_reviews(m.products, m.items, m.fact_orders, m.reviews)
+
+
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product categories bought by the same people, with lift."""
+    m = model(spark, data_dir)
+    return breakdowns.categories_bought_together(m.products, m.items, m.fact_orders, m.customers)
+
+
+def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine totals that several marts share, compared."""
+    return breakdowns.reconcile_marts(
+        rfm_summary(spark, data_dir), cohort_summary(spark, data_dir), product_performance(spark, data_dir),
+        category_performance(spark, data_dir), seller_performance(spark, data_dir), region_performance(spark, data_dir),
+        monthly_metrics(spark, data_dir), business_metrics(spark, data_dir))

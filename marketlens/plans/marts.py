@@ -133,12 +133,12 @@ def customer_cohorts(finalized: DataFrame, start: dt.date = WINDOW_START,
 
 
 def delivered_item_rows(items: DataFrame, fact: DataFrame) -> DataFrame:
-    """Items of delivered orders that have a delivery time, with day counts and purchase time."""
+    """Items of delivered orders that have a delivery time, with day counts, money and purchase time."""
     delivered = fact.where((F.col("order_status") == "delivered")
                            & F.col("order_delivered_customer_date").isNotNull()).select(
         "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date",
         "order_delivered_customer_date", "order_estimated_delivery_date")
-    return items.select("order_id", "order_item_id", "seller_id").join(delivered, "order_id").select(
+    return items.select("order_id", "order_item_id", "seller_id", "price", "freight_value").join(delivered, "order_id").select(
         "order_id", "order_item_id", "seller_id", "customer_id",
         whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
         .alias("actual_delivery_days"),
@@ -148,7 +148,7 @@ def delivered_item_rows(items: DataFrame, fact: DataFrame) -> DataFrame:
         .alias("delay_vs_estimate"),
         F.coalesce(F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date"),
                    F.lit(False)).alias("on_time_flag"),
-        "order_purchase_timestamp")
+        "price", "freight_value", "order_purchase_timestamp")
 
 
 DELIVERY_COLUMNS = ("order_id", "order_item_id", "seller_id", "customer_id", "actual_delivery_days",

@@ -921,3 +921,71 @@ def _data_tests_sql() -> str:
 
 
 RUN_DATA_TESTS_SQL = _data_tests_sql()
+
+# Delivered orders with a delivery time, and whether each was late.
+DELIVERED_ORDERS = STAGED_TABLES + """
+, delivered AS (
+    SELECT order_id, bool_or(NOT coalesce(order_delivered_customer_date <= order_estimated_delivery_date, false)) AS late
+    FROM fact WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL GROUP BY order_id)
+"""
+
+ORDER_STATUS_SUMMARY_SQL = STAGED_TABLES + """
+SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, o.order_status, count(*) AS orders,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY date_trunc('month', o.order_purchase_timestamp)) AS order_percent,
+       sum(p.payment_value) AS paid_value
+FROM stg_orders o LEFT JOIN payment_totals p ON o.order_id = p.order_id
+GROUP BY date_trunc('month', o.order_purchase_timestamp), o.order_status"""
+
+REVIEW_SCORE_DISTRIBUTION_SQL = DELIVERED_ORDERS + """
+, r AS (SELECT DISTINCT * FROM stg_reviews),
+again AS (SELECT order_id, count(*) AS n FROM r GROUP BY order_id),
+scored AS (SELECT DISTINCT order_id, review_score FROM r WHERE order_id IS NOT NULL),
+orders AS (
+    SELECT s.review_score, count(*) AS orders, avg(CASE WHEN a.n > 1 THEN 100.0 ELSE 0 END) AS repeat_percent,
+           avg(CASE WHEN d.late THEN 100.0 WHEN NOT d.late THEN 0 END) AS late_percent
+    FROM scored s JOIN again a ON s.order_id = a.order_id LEFT JOIN delivered d ON s.order_id = d.order_id
+    GROUP BY s.review_score)
+SELECT r.review_score, count(*) AS reviews, 100.0 * count(*) / (SELECT count(*) FROM r) AS review_percent,
+       any_value(o.orders) AS orders, any_value(o.repeat_percent) AS repeat_percent, any_value(o.late_percent) AS late_percent
+FROM r JOIN orders o ON r.review_score IS NOT DISTINCT FROM o.review_score GROUP BY r.review_score"""
+
+CITY_PERFORMANCE_SQL = STAGED_TABLES + r"""
+SELECT upper(trim(c.province)) AS province,
+       trim(regexp_replace(strip_accents(lower(c.city)), '\s+', ' ', 'g')) AS city,
+       count(DISTINCT c.customer_unique_id) AS total_customers, count(*) AS total_orders, sum(f.payment_value) AS total_spending
+FROM fact f JOIN stg_customers c ON f.customer_id = c.customer_id
+WHERE f.order_status = 'delivered' GROUP BY 1, 2"""
+
+DELIVERY_ROUTES_SQL = STAGED_TABLES + """
+SELECT s.province AS seller_province, c.province AS customer_province, count(*) AS items,
+       100.0 * count(*) FILTER (f.order_delivered_customer_date <= f.order_estimated_delivery_date) / count(*) AS on_time_percent,
+       avg(trunc(epoch(f.order_delivered_customer_date - f.order_purchase_timestamp) / 86400)) AS avg_delivery_days,
+       avg(trunc(epoch(f.order_delivered_carrier_date - f.order_purchase_timestamp) / 86400)) AS avg_fulfillment_days,
+       sum(i.freight_value) AS total_freight,
+       CASE WHEN sum(i.price) <> 0 THEN 100.0 * sum(i.freight_value)::DOUBLE / sum(i.price)::DOUBLE END AS freight_percent
+FROM stg_items i JOIN fact f ON i.order_id = f.order_id
+LEFT JOIN stg_sellers s ON i.seller_id = s.seller_id LEFT JOIN stg_customers c ON f.customer_id = c.customer_id
+WHERE f.order_status = 'delivered' AND f.order_delivered_customer_date IS NOT NULL GROUP BY 1, 2"""
+
+CATEGORY_DELAY_REVIEWS_SQL = DELIVERED_ORDERS + """
+, held AS (SELECT DISTINCT i.order_id, p.product_category_name
+           FROM stg_items i JOIN stg_products p ON i.product_id = p.product_id),
+scores AS (SELECT order_id, avg(review_score) AS score FROM stg_reviews GROUP BY order_id)
+SELECT h.product_category_name, count(*) AS orders, count(*) FILTER (d.late) AS late_orders,
+       100.0 * count(*) FILTER (d.late) / count(*) AS late_percent,
+       avg(s.score) FILTER (NOT d.late) AS on_time_score, avg(s.score) FILTER (d.late) AS late_score
+FROM held h JOIN delivered d ON h.order_id = d.order_id LEFT JOIN scores s ON h.order_id = s.order_id
+GROUP BY h.product_category_name"""
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = STAGED_TABLES + """
+, bought AS (
+    SELECT DISTINCT c.customer_unique_id AS person, p.product_category_name AS category
+    FROM stg_items i JOIN fact f ON i.order_id = f.order_id JOIN stg_products p ON i.product_id = p.product_id
+    JOIN stg_customers c ON f.customer_id = c.customer_id
+    WHERE f.order_status = 'delivered' AND person IS NOT NULL AND category IS NOT NULL),
+people AS (SELECT category, count(*) AS n FROM bought GROUP BY category)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS people_both,
+       any_value(pa.n) AS people_a, any_value(pb.n) AS people_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT person) FROM bought) / (any_value(pa.n)::DOUBLE * any_value(pb.n)) AS lift
+FROM bought a JOIN bought b ON a.person = b.person AND a.category < b.category
+JOIN people pa ON pa.category = a.category JOIN people pb ON pb.category = b.category GROUP BY 1, 2"""
