@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.llm.grouping import rows_among
 from marketlens.llm.licenses import words_of
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
@@ -82,24 +83,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     passage begins.  An item's seeds are its trigrams that the corpus has no
     more often than the item's median one, so an item that many documents
     contain keeps its seeds.  Texts of fewer than three words, NULL and empty
-    ones are never found.
+    ones are never found, nor are rows without an id.
     """
     items = materialize(benchmark.select("item_id", words_of(F.coalesce("text", F.lit(""))).alias("words")).distinct())
     places = materialize(trigrams(items).select("gram", "item_id", F.col("at_word").alias("at_item"), F.size("words").alias("item_words")))
-    texts = documents_of(docs).select("doc_id", words_of(F.col("text")).alias("words"))
-    counts = in_blocks(texts, places.select("gram").distinct()).groupBy("gram").count()
-    counted = materialize(places.join(counts, "gram", "left").fillna(0, "count"))
+    texts = documents_of(docs)
+    in_words = lambda rows: rows.select("doc_id", words_of(F.col("text")).alias("words"))
+    hits = materialize(in_blocks(in_words(texts), places.select("gram").distinct()).select("doc_id", "gram", "at_word"))
+    counted = materialize(places.join(hits.groupBy("gram").count(), "gram", "left").fillna(0, "count"))
     usual = counted.groupBy("item_id").agg(F.percentile("count", F.lit(0.5)).alias("usual"))
-    seeds = materialize(counted.join(usual, "item_id").where(F.col("count") <= F.col("usual"))
-                        .select("gram", "item_id", "at_item", "item_words"))
+    seeds = counted.join(usual, "item_id").where(F.col("count") <= F.col("usual")).select("gram", "item_id", "at_item")
     begins = F.greatest(F.col("at_word") - F.col("at_item") - MARGIN, F.lit(0))
-    passages = (in_blocks(texts, seeds)
-                .select("doc_id", "item_id", begins.alias("begins"),
-                        F.slice("words", begins + 1, F.col("item_words") + 2 * MARGIN).alias("passage"))
-                # Seeds of one copy agree on where it begins, but for words added or left out.
-                .groupBy("doc_id", "item_id", F.floor(F.col("begins") / MARGIN).alias("near"))
-                .agg(F.min_by("passage", "begins").alias("passage"), F.min("begins").alias("begins")))
-    candidates = passages.join(items.select("item_id", F.col("words").alias("item")), "item_id")
+    # Seeds of one copy agree on where it begins, but for words added or left out.
+    begun = materialize(hits.join(seeds, "gram").select("doc_id", "item_id", begins.alias("begins"))
+                        .groupBy("doc_id", "item_id", F.floor(F.col("begins") / MARGIN).alias("near"))
+                        .agg(F.min("begins").alias("begins")))
+    found_in = in_words(rows_among(texts, begun.select("doc_id").distinct()))
+    candidates = (begun.join(items.select("item_id", F.col("words").alias("item")), "item_id").join(found_in, "doc_id")
+                  .withColumn("passage", F.slice("words", F.col("begins") + 1, F.size("item") + 2 * MARGIN)))
     schema = T.StructType([candidates.schema["doc_id"], candidates.schema["item_id"],
                            T.StructField("score", T.DoubleType()), T.StructField("first_word", T.LongType())])
 
@@ -112,4 +113,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
 
     aligned = candidates.select("doc_id", "item_id", "passage", "item", F.col("begins").cast("long")).mapInPandas(score, schema)
     return (aligned.where(F.col("score") >= least_score).groupBy("doc_id", "item_id")
-            .agg(F.max("score").alias("score"), F.max_by("first_word", "score").alias("first_word")))
+            .agg(F.max("score").alias("score"), F.min_by("first_word", F.struct(-F.col("score"), "first_word")).alias("first_word")))
