@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.grouping import connected_components, links_within_buckets, rows_among
+from marketlens.llm.grouping import connected_components, links_between_classes, links_within_buckets, rows_among
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
@@ -178,6 +178,26 @@ def texts_as_units(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(convert, T.StructType([source.schema["doc_id"], T.StructField("units", T.ArrayType(T.IntegerType()))]))
 
 
+def alike_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame, least_similar: float) -> DataFrame:
+    """The ``pairs`` of text ids ``a, b`` whose texts are at least ``least_similar``, by all their shingles.
+
+    ``texts`` has ``text_id, signature``; pairs whose signatures differ too
+    much are dropped before any text is read.
+    """
+    side = lambda name: texts.select(F.col("text_id").alias(name), F.col("signature").alias(f"signature_{name}"))
+    agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
+    # Five standard deviations below the least similarity, a signature cannot belong to a link.
+    least_agreeing = COORDINATES * least_similar - 5 * math.sqrt(COORDINATES * least_similar * (1 - least_similar))
+    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= least_agreeing).select("a", "b"))
+    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    units = materialize(texts_as_units(rows_among(docs.select("doc_id", "text"), wanted).dropDuplicates(["doc_id"])))
+    common = F.size(F.array_intersect("units_a", "units_b"))
+    return (likely.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
+            .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
+            # The similarity is common / (a + b - common); solved for what is common, that is computed once.
+            .where(common * (1 + least_similar) >= least_similar * (F.size("units_a") + F.size("units_b"))).select("a", "b"))
+
+
 def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
     """``doc_id, class_id, text_id`` for every document.
 
@@ -193,20 +213,10 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     bands = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // ROWS - 1)),
                         lambda band: F.xxhash64(band, F.slice("signature", band * ROWS + 1, ROWS)))
     buckets = texts.where(F.col("text_id").isNotNull()).select(F.explode(bands).alias("bucket"), F.col("text_id").alias("member")).distinct()
-    pairs = links_within_buckets(buckets)
-    side = lambda name: texts.select(F.col("text_id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    # Five standard deviations below the least similarity, a signature cannot belong to a link.
-    least_agreeing = COORDINATES * least_similar - 5 * math.sqrt(COORDINATES * least_similar * (1 - least_similar))
-    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= least_agreeing).select("a", "b"))
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    units = materialize(texts_as_units(rows_among(docs.select("doc_id", "text"), wanted).dropDuplicates(["doc_id"])))
-    common = F.size(F.array_intersect("units_a", "units_b"))
-    links = (likely.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
-             .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
-             # The similarity is common / (a + b - common); solved for what is common, that is computed once.
-            .where(common * (1 + least_similar) >= least_similar * (F.size("units_a") + F.size("units_b"))).select("a", "b"))
-    classes = connected_components(links)
+    links = materialize(alike_texts(docs, texts, links_within_buckets(buckets), least_similar))
+    # Most links lead to a central text.  Texts left apart that share buckets are compared with each other too.
+    further = alike_texts(docs, texts, links_between_classes(buckets, connected_components(links)), least_similar)
+    classes = connected_components(links.union(further))
     named = texts.join(classes, F.col("text_id") == F.col("member"), "left").select(
         "digest", "text_id", F.coalesce("component", "text_id").alias("class_id"))
     return sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "text_id")
