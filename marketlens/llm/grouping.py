@@ -52,26 +52,6 @@ def links_within_buckets(buckets: DataFrame, leaders: int = 3) -> DataFrame:
             .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
 
 
-def links_between_classes(buckets: DataFrame, classes: DataFrame, part_size: int = 64) -> DataFrame:
-    """Further pairs ``a, b`` worth comparing: of members that share a bucket and are not in one class yet.
-
-    ``classes`` has ``member, component``; members without a row are alone.
-    Buckets of less than ``part_size`` members are compared completely.  Larger
-    ones are dealt into parts of about that size, by another hash in each
-    bucket, so two members that share several buckets meet in one of them and
-    the pairs still grow with the size of a bucket and not its square.
-    """
-    named = buckets.join(classes, "member", "left").select(
-        "bucket", "member", F.coalesce("component", "member").alias("class"))
-    mixed = (named.groupBy("bucket").agg(F.count("*").alias("size"), F.min("class").alias("least"), F.max("class").alias("most"))
-             .where("least <> most").select("bucket", "size"))
-    part = F.pmod(F.xxhash64("member", "bucket"), F.floor(F.col("size") / part_size) + 1)
-    dealt = materialize(named.join(mixed, "bucket").select("bucket", part.alias("part"), "member", "class"))
-    others = dealt.select("bucket", "part", F.col("member").alias("other"), F.col("class").alias("other_class"))
-    return (dealt.join(others, ["bucket", "part"]).where("class < other_class")
-            .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``member, component`` for every member of a link ``a, b``; a component is named by its least member.
 

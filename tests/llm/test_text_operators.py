@@ -223,13 +223,3 @@ def test_rows_among_keeps_exactly_the_wanted(spark):
     assert found.columns == rows.columns
     assert sorted(r["id"] for r in found.collect()) == list(range(0, 100_000, 7))
     assert grouping.rows_among(rows, wanted.where("id < 0")).count() == 0
-
-
-def test_members_left_apart_are_compared_across_classes(spark):
-    buckets = spark.createDataFrame([("x", i) for i in range(6)] + [("y", 0), ("y", 1), ("z", 7)], "bucket string, member long")
-    classes = spark.createDataFrame([(i, 0) for i in range(4)], "member long, component long")
-    pairs = {tuple(r) for r in grouping.links_between_classes(buckets, classes).collect()}
-    assert pairs == {(a, b) for a in range(6) for b in range(a + 1, 6) if b > 3}
-    # A large bucket of members that are all apart has pairs in proportion to its size.
-    crowd = spark.range(4000).select(F.lit("x").alias("bucket"), F.col("id").alias("member"))
-    assert grouping.links_between_classes(crowd, classes.where("member < 0")).count() < 4000 * 64
