@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import anomaly, breakdowns, marts, pipelines, profiling, reports, star, validation
 from marketlens.plans.model import OrderModel
-from marketlens.session import configure, output_root
+from marketlens.session import configure, materialize, output_root
 from marketlens.sources.raw import read_raw
 from marketlens.sources.schemas import RAW_TABLES
 
@@ -366,6 +366,11 @@ def _anomaly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return completed, canceled, duration
 
 
+def _stored_anomaly_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The three daily series, a row per day each, stored because several checks read them."""
+    return [materialize(series) for series in _anomaly_inputs(spark, data_dir)]
+
+
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and weekly revenue points outside the IQR fences."""
     return anomaly.time_series_anomalies(_anomaly_inputs(spark, data_dir)[0], "total_daily_revenue")
@@ -388,12 +393,12 @@ def delivery_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per anomaly check: limits, points, anomalies and rate."""
-    return anomaly.marketplace_anomaly_summary(*_anomaly_inputs(spark, data_dir))
+    return anomaly.marketplace_anomaly_summary(*_stored_anomaly_inputs(spark, data_dir))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest-valued anomalies of each check."""
-    return anomaly.top_anomalies(anomaly.tagged_anomalies(*_anomaly_inputs(spark, data_dir)))
+    return anomaly.top_anomalies(anomaly.tagged_anomalies(*_stored_anomaly_inputs(spark, data_dir)))
 
 
 def seller_daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,9 +441,7 @@ def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: repeats, NULL columns, low-cardinality columns and types."""
-    tables = raw_tables(spark, data_dir)
-    return profiling.table_quality_summary(profiling.profile_table(tables), profiling.profile_nulls(tables),
-                                           profiling.profile_categorical(tables))
+    return profiling.table_quality_summary(raw_tables(spark, data_dir))
 
 
 def high_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:

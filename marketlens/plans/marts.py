@@ -329,28 +329,24 @@ def business_metrics(fact: DataFrame, items: DataFrame, customers: DataFrame) ->
 def monthly_metrics(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Per UTC purchase month over delivered orders that have items.
 
-    Items are joined to delivered orders once; both the per-order item counts
-    and the per-month seller counts read that join, whose output is already
-    partitioned by order_id, so the per-order step needs no further shuffle.
+    Items are joined to delivered orders once.  One row of each order is marked
+    to stand for the order, in the partitions the join leaves, so orders, money,
+    people and sellers all come from one aggregate by month.  Orders with an
+    unreadable purchase time form one NULL month.
     """
     delivered = fact.where(F.col("order_status") == "delivered").select(
         "order_id", "customer_id", "payment_value",
         F.trunc(_purchase_date(), "month").alias("month"))
-    item_rows = items.select("order_id", "seller_id").join(delivered, "order_id")
-    orders = item_rows.groupBy("order_id", "month", "customer_id", "payment_value").agg(
-        F.count(F.lit(1)).alias("_items"))
-    totals = orders.groupBy("month").agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    of_order = Window.partitionBy("order_id", "month", "customer_id", "payment_value").orderBy("order_id")
+    rows = (items.select("order_id", "seller_id").join(delivered, "order_id")
+            .withColumn("_stands_for_order", F.row_number().over(of_order) == 1))
+    return rows.groupBy("month").agg(
+        F.count_if("_stands_for_order").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.sum("_items").cast("bigint").alias("total_items_ordered"),
-        money_sum("payment_value").alias("total_revenue"))
-    sellers = (item_rows.groupBy(F.col("month").alias("_month"))
-               .agg(F.count_distinct("seller_id").alias("total_sellers")))
-    # Null-safe: orders with an unreadable purchase time form one NULL month.
-    return totals.join(sellers, F.col("month").eqNullSafe(F.col("_month")), "left").select(
-        "month", "total_orders", "total_customers",
-        F.coalesce("total_sellers", F.lit(0)).cast("bigint").alias("total_sellers"),
-        "total_items_ordered", "total_revenue",
+        F.count_distinct("seller_id").alias("total_sellers"),
+        F.count(F.lit(1)).alias("total_items_ordered"),
+        money_sum(F.when(F.col("_stands_for_order"), F.col("payment_value"))).alias("total_revenue")).select(
+        "*",
         F.round(F.col("total_revenue") / F.col("total_orders"), 2).cast("double")
         .alias("avg_order_value"),
         F.round(F.col("total_items_ordered") / F.col("total_orders"), 2).alias("avg_basket_size"))

@@ -216,9 +216,8 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_root: str,
 
 
 # profiles
-def profile_documents(tables: dict[str, DataFrame]) -> DataFrame:
-    """One JSON profile per raw table: counts, and per column NULLs, range or top values."""
-    summary = materialize(profiling.profile_table(tables))
+def profile_documents(tables: dict[str, DataFrame], summary: DataFrame) -> DataFrame:
+    """One JSON profile per raw table: the counts of ``summary``, and per column NULLs, range or top values."""
     nulls = profiling.profile_nulls(tables)
     numeric = profiling.profile_numeric(tables)
     categorical = profiling.profile_categorical(tables)
@@ -245,9 +244,9 @@ def profile_raw_tables(spark: SparkSession, data_dir: str, output_root: str) ->
     A table that cannot be read fails the run.
     """
     tables = {name: read_raw(spark, data_dir, name) for name in RAW_TABLES}
-    docs = profile_documents(tables)
-    write_documents(docs, _path(output_root, "qc_reports"))
-    return profiling.profile_table(tables)
+    summary = materialize(profiling.profile_table(tables))
+    write_documents(profile_documents(tables, summary), _path(output_root, "qc_reports"))
+    return summary
 
 
 # anomalies

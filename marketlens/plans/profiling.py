@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
 
 from marketlens.operators.ordering import exact_quantiles, top_k_per_group
+from marketlens.session import materialize
 
 NUMERIC = (IntegralType, DecimalType, DoubleType, FloatType)
 
@@ -127,10 +128,18 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return values.groupBy("df_name", "column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def distinct_values(counts: DataFrame) -> DataFrame:
+    """Per text column: how many values it has; NULL counts as one."""
+    return counts.groupBy("df_name", "column_name").agg(F.count(F.lit(1)).alias("unique_count"))
+
+
 def profile_categorical(tables: Mapping[str, DataFrame], top: int = 3) -> DataFrame:
-    """Per text column: distinct values (NULL counts as one) and the ``top`` most frequent values."""
-    counts = _value_counts(tables)
-    distinct = counts.groupBy("df_name", "column_name").agg(F.count(F.lit(1)).alias("unique_count"))
+    """Per text column: distinct values (NULL counts as one) and the ``top`` most frequent values.
+
+    The values are counted once and stored for both.
+    """
+    counts = materialize(_value_counts(tables))
+    distinct = distinct_values(counts)
     ranked = top_k_per_group(counts, ["df_name", "column_name"],
                              [F.desc("count"), F.asc_nulls_first("value")], top, spread_by="value")
     return ranked.join(distinct, ["df_name", "column_name"]).select(
@@ -138,9 +147,9 @@ def profile_categorical(tables: Mapping[str, DataFrame], top: int = 3) -> DataFr
         F.col("count").cast("bigint").alias("count"))
 
 
-def table_quality_summary(tables_profile: DataFrame, nulls: DataFrame, categorical: DataFrame,
-                          low_cardinality: int = 10) -> DataFrame:
+def table_quality_summary(tables: Mapping[str, DataFrame], low_cardinality: int = 10) -> DataFrame:
     """Per table: duplicate percent, NULL columns and totals, low-cardinality text columns, types."""
+    tables_profile, nulls = profile_table(tables), materialize(profile_nulls(tables))
     null_stats = nulls.groupBy("df_name").agg(
         F.count_if(F.col("null_count") > 0).alias("columns_with_nulls"),
         F.coalesce(F.sum(F.when(F.col("null_count") > 0, F.col("null_count"))), F.lit(0))
@@ -150,7 +159,7 @@ def table_quality_summary(tables_profile: DataFrame, nulls: DataFrame, categoric
                        F.array_sort(F.collect_list(F.struct("dtype", "_n"))),
                        lambda s: F.concat(s["dtype"], F.lit(": "), s["_n"].cast("string"))), ", ")
                        .alias("dtype_counts")))
-    low = (categorical.select("df_name", "column_name", "unique_count").distinct()
+    low = (distinct_values(_value_counts(tables))
            .where(F.col("unique_count") < low_cardinality)
            .groupBy("df_name").agg(
                F.count(F.lit(1)).alias("low_cardinality_count"),
