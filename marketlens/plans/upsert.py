@@ -1,78 +1,102 @@
 """Keep the order fact current by merging batches of raw headers and payments.
 
-State under ``root``:
+Orders are dealt into buckets by a hash of their id; a batch rewrites only the
+buckets of orders that it names.  State under ``root``:
 
-* ``payments/batch=<id>``: every payment row received, one folder per batch;
-* ``snapshots/v=<n>/headers`` and ``snapshots/v=<n>/fact``: the latest header
-  per order and the fact table after the n-th applied batch;
-* ``ledger/batch=<id>``: one commit record per applied batch, naming its version.
+* ``payments/batch=<id>/bucket=<k>``: every payment row received;
+* ``headers/version=<n>/bucket=<k>`` and ``fact/version=<n>/bucket=<k>``: the
+  latest header per order and the fact rows of the buckets that the n-th
+  applied batch touched.  A bucket's rows are those of its latest version;
+* ``ledger/batch=<id>``: one commit record per applied batch, with its version,
+  the buckets it touched and how many buckets there are.
 
 A batch is applied once: its id is looked up in the ledger first, so
 re-applying it changes nothing.  A run stopped before its ledger record is
-simply repeated; it rewrites the same uncommitted version, and payment folders
-of uncommitted batches are never read.  Only orders named by the batch are
-recomputed; every other fact row is carried over unchanged.
+simply repeated; it rewrites the same uncommitted version, and what uncommitted
+batches wrote is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.plans import staging, star
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.sources.sinks import path_exists
 
+LEDGER = "version bigint, batch string, buckets int, touched array<int>"
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
+
+def _ledger(spark: SparkSession, root: str) -> list[Row]:
+    """The record of every applied batch, oldest first."""
     path = f"{root}/ledger"
     if not path_exists(spark, path):
-        return None
-    return spark.read.schema("version bigint, batch string").json(path)
+        return []
+    return sorted(spark.read.schema(LEDGER).json(path).collect(), key=lambda record: record["version"])
 
 
-def applied_batches(spark: SparkSession, root: str) -> dict[str, int]:
-    """Applied batch ids and the version each produced."""
-    ledger = _ledger(spark, root)
-    if ledger is None:
-        return {}
-    return {r["batch"]: r["version"] for r in ledger.collect()}
+def current_version(spark: SparkSession, root: str) -> int:
+    """How many batches have been applied."""
+    return max((record["version"] for record in _ledger(spark, root)), default=0)
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    applied = applied_batches(spark, root)
-    return max(applied.values()) if applied else 0
+def _empty_staged(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    return (staging.stage_orders(spark.createDataFrame([], RAW_SCHEMAS["order_headers"])),
+            staging.stage_order_payments(spark.createDataFrame([], RAW_SCHEMAS["order_payments"])))
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType, ledger: list[Row], among: list[int] | None = None) -> DataFrame:
+    """The latest rows of all buckets, or of those ``among`` some; other folders are not read."""
+    latest = {bucket: record["version"] for record in ledger for bucket in record["touched"]
+              if among is None or bucket in among}
+    if not latest:
+        return spark.createDataFrame([], schema)
+    version_of = F.create_map(*[F.lit(value) for item in latest.items() for value in item])
+    folders = StructType([*schema.fields]).add("version", "long").add("bucket", "integer")
+    return (spark.read.schema(folders).parquet(path)
+            .where(F.col("version") == F.try_element_at(version_of, F.col("bucket")))
+            .select(*schema.fieldNames()))
+
+
+def _store(df: DataFrame, bucket: Column, path: str) -> None:
+    (df.withColumn("bucket", bucket).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
 def current_fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """The fact table as of the last applied batch (empty before the first)."""
-    version = current_version(spark, root)
-    if version == 0:
-        empty_headers = staging.stage_orders(spark.createDataFrame([], RAW_SCHEMAS["order_headers"]))
-        empty_payments = staging.stage_order_payments(spark.createDataFrame([], RAW_SCHEMAS["order_payments"]))
-        return star.fact_orders(empty_headers, star.order_payment_totals(empty_payments))
-    return spark.read.parquet(f"{root}/snapshots/v={version}/fact")
+    headers, payments = _empty_staged(spark)
+    schema = star.fact_orders(headers, star.order_payment_totals(payments)).schema
+    return _stored(spark, f"{root}/fact", schema, _ledger(spark, root))
 
 
 def upsert_fact_orders(spark: SparkSession, root: str, batch_id: str, headers_raw: DataFrame,
-                       payments_raw: DataFrame) -> DataFrame:
+                       payments_raw: DataFrame, buckets: int | None = None) -> DataFrame:
     """Merge one batch of raw order headers and payments; return the current fact table.
 
     A header for a known order replaces the stored one; payments accumulate.
-    The merged fact equals the full fact build over every row received.
+    The merged fact equals the full fact build over every row received.  The
+    first batch decides the number of ``buckets``: as many as the session has
+    shuffle partitions, unless told otherwise.
     """
-    applied = applied_batches(spark, root)
-    if batch_id in applied:
+    ledger = _ledger(spark, root)
+    if any(record["batch"] == batch_id for record in ledger):
         return current_fact_orders(spark, root)
-    previous = max(applied.values()) if applied else 0
-    version = previous + 1
-
-    payments_path = f"{root}/payments"
-    payments_raw.select(*RAW_SCHEMAS["order_payments"].fieldNames()) \
-        .write.mode("overwrite").parquet(f"{payments_path}/batch={batch_id}")
-    committed = [*applied.keys(), batch_id]
-    payments = spark.read.schema(RAW_SCHEMAS["order_payments"]).parquet(
-        *[f"{payments_path}/batch={b}" for b in committed])
+    version = ledger[-1]["version"] + 1 if ledger else 1
+    buckets = ledger[0]["buckets"] if ledger else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows without an order id are in bucket 0.
+    bucket = F.coalesce(F.pmod(F.xxhash64("order_id"), F.lit(buckets)), F.lit(0)).cast("int")
+
+    payment_schema = RAW_SCHEMAS["order_payments"]
+    _store(payments_raw.select(*payment_schema.fieldNames()), bucket, f"{root}/payments/batch={batch_id}")
+    named = headers_raw.select("order_id").unionByName(payments_raw.select("order_id")).distinct()
+    touched = sorted(r["bucket"] for r in named.select(bucket.alias("bucket")).distinct().collect())
+    payments = (spark.read.schema(StructType([*payment_schema.fields]).add("batch", "string").add("bucket", "integer"))
+                .parquet(f"{root}/payments")
+                .where(F.col("batch").isin(batch_id, *[record["batch"] for record in ledger]) & F.col("bucket").isin(touched))
+                .select(*payment_schema.fieldNames()))
 
     staged = staging.stage_orders(headers_raw.select(*RAW_SCHEMAS["order_headers"].fieldNames()))
     # Of an order's headers in one batch, the one with the latest times counts.
@@ -80,25 +104,14 @@ def upsert_fact_orders(spark: SparkSession, root: str, batch_id: str, headers_ra
     rest = [c for c in staged.columns if c != "order_id" and c not in times]
     new_headers = (staged.groupBy("order_id").agg(F.max(F.struct(*times, *rest)).alias("latest"))
                    .select("order_id", "latest.*").select(*staged.columns))
-    if previous:
-        old_headers = spark.read.parquet(f"{root}/snapshots/v={previous}/headers")
-        headers = old_headers.join(new_headers.select("order_id"), "order_id", "left_anti") \
-            .unionByName(new_headers)
-        old_fact = spark.read.parquet(f"{root}/snapshots/v={previous}/fact")
-    else:
-        headers, old_fact = new_headers, None
-    snapshot = f"{root}/snapshots/v={version}"
-    headers.write.mode("overwrite").parquet(f"{snapshot}/headers")
-    headers = spark.read.parquet(f"{snapshot}/headers")
-
-    touched = (new_headers.select("order_id")
-               .unionByName(payments_raw.select("order_id")).distinct())
-    staged_payments = staging.stage_order_payments(payments.join(touched, "order_id", "left_semi"))
-    touched_headers = headers.join(touched, "order_id", "left_semi")
-    refreshed = star.fact_orders(touched_headers, star.order_payment_totals(staged_payments))
-    fact = refreshed if old_fact is None else \
-        old_fact.join(touched, "order_id", "left_anti").unionByName(refreshed)
-    fact.write.mode("overwrite").parquet(f"{snapshot}/fact")
-    spark.createDataFrame([(version, batch_id)], "version bigint, batch string") \
-        .write.mode("overwrite").json(f"{root}/ledger/batch={batch_id}")
-    return spark.read.parquet(f"{snapshot}/fact")
+    old_headers = _stored(spark, f"{root}/headers", staged.schema, ledger, touched)
+    _store(old_headers.join(new_headers.select("order_id"), "order_id", "left_anti").unionByName(new_headers),
+           bucket, f"{root}/headers/version={version}")
+
+    record = Row(version=version, batch=batch_id, buckets=buckets, touched=touched)
+    headers = _stored(spark, f"{root}/headers", staged.schema, [record])
+    # The touched buckets are rebuilt whole, from their own headers and payments.
+    fact = star.fact_orders(headers, star.order_payment_totals(staging.stage_order_payments(payments)))
+    _store(fact, bucket, f"{root}/fact/version={version}")
+    spark.createDataFrame([record], LEDGER).write.mode("overwrite").json(f"{root}/ledger/batch={batch_id}")
+    return current_fact_orders(spark, root)

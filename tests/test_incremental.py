@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -68,6 +69,40 @@ def _arrival_files(spark, data, target, files=4):
     return target
 
 
+def test_upsert_rewrites_only_buckets_of_named_orders(spark, tmp_path):
+    root = tmp_path / "fact"
+    none = raw(spark, "order_payments", [])
+    many = raw(spark, "order_headers", [order(f"o{i}", status="created") for i in range(200)])
+    upsert.upsert_fact_orders(spark, str(root), "1", many, none, buckets=8)
+    final = upsert.upsert_fact_orders(spark, str(root), "2", raw(spark, "order_headers", [order("o7", status="canceled")]), none)
+    assert len(list((root / "fact" / "version=1").glob("bucket=*"))) == 8
+    assert len(list((root / "fact" / "version=2").glob("bucket=*"))) == 1
+    assert {r["order_id"]: r["order_status"] for r in final.collect()} == {
+        f"o{i}": "canceled" if i == 7 else "created" for i in range(200)}
+
+
+def test_upsert_stopped_before_its_record_is_repeated(spark, tmp_path, monkeypatch):
+    root, none = str(tmp_path / "fact"), raw(spark, "order_payments", [])
+    upsert.upsert_fact_orders(spark, root, "1", raw(spark, "order_headers", [order("o1", status="created"), order("o2", status="created")]), none)
+    store = upsert._store
+
+    def stop_at_fact(df, bucket, path):
+        store(df, bucket, path)
+        if "/fact/version=2" in path:
+            raise RuntimeError("stopped")
+
+    later = raw(spark, "order_headers", [order("o1", status="canceled")])
+    monkeypatch.setattr(upsert, "_store", stop_at_fact)
+    with pytest.raises(RuntimeError):
+        upsert.upsert_fact_orders(spark, root, "2", later, none)
+    monkeypatch.undo()
+    before = {r["order_id"]: r["order_status"] for r in upsert.current_fact_orders(spark, root).collect()}
+    assert before["o1"] != "canceled" and len(before) == 2
+    after = upsert.upsert_fact_orders(spark, root, "2", later, none)
+    assert sorted(r["order_status"] for r in after.collect()) == sorted(["canceled", before["o2"]])
+    assert upsert.current_version(spark, root) == 2
+
+
 def test_streamed_daily_orders_equal_batch(spark, tmp_path):
     # The clean samples are stored in arrival order (no row more than 30 days late).
     data = sample_dir("sf0.01")

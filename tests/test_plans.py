@@ -66,3 +66,11 @@ def test_unused_columns_are_not_read(spark, name, table, absent):
     for line in scans:
         read_schema = line.split("ReadSchema:")[1]
         assert absent not in read_schema, read_schema
+
+
+def test_monthly_metrics_read_each_table_once(spark):
+    df = jobs.monthly_metrics(spark, sample_dir("sf0.001"))
+    # With adaptive execution on, the printed plan may list its first version too.
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    for table in ("order_headers", "order_items", "order_payments"):
+        assert plan.count(f"/{table}.parquet") == 1, plan
