@@ -1,9 +1,9 @@
 """Find documents that contain benchmark items, word for word or edited.
 
-Three adjacent words of an item that are rare in the corpus are seeds.  Joined
-with the documents, each says where the item would begin there.  The passage
-around that place is aligned with the item by Smith-Waterman, which allows for
-words changed, added and left out.
+Three adjacent words that a document shares with an item are a seed, which says
+where the item would begin there.  The passage around every such place is
+aligned with the item by Smith-Waterman, which allows for words changed, added
+and left out.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from marketlens.llm.licenses import words_of
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
-# Words that an item's copy may be longer than the item, on either side.
-MARGIN = 8
+# Places so few words apart are aligned together.
+NEARBY = 8
 MATCH, OTHERWISE = 2, -1
 # Seeds that go to every executor at once; more are joined block after block.
 BLOCK_SEEDS = 500_000
@@ -37,7 +37,7 @@ def trigrams(words: DataFrame) -> DataFrame:
 
 
 def in_blocks(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The trigrams of ``texts`` that are among ``seeds``, with the columns of both.
+    """The trigrams that ``texts`` share with ``seeds``, with the columns of both.
 
     Each block of seeds is small enough to be sent to all executors, so texts
     are never shuffled; they are read once per block.
@@ -79,28 +79,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     """``doc_id, item_id, score, first_word`` of every benchmark item found in a document.
 
     ``benchmark`` has ``item_id, text``.  ``score`` is the alignment's share of
-    a perfect one, at least ``least_score``; ``first_word`` is where the best
-    passage begins.  An item's seeds are its trigrams that the corpus has no
-    more often than the item's median one, so an item that many documents
-    contain keeps its seeds.  Texts of fewer than three words, NULL and empty
-    ones are never found, nor are rows without an id.
+    a perfect one, at least ``least_score``; ``first_word`` is where the item
+    would begin by the words that the best passage shares with it.  A copy needs
+    three adjacent words of the item left as they were, however common these
+    are.  Texts of fewer than three words, NULL and empty ones are never found,
+    nor are rows without an id.
     """
     items = materialize(benchmark.select("item_id", words_of(F.coalesce("text", F.lit(""))).alias("words")).distinct())
-    places = materialize(trigrams(items).select("gram", "item_id", F.col("at_word").alias("at_item"), F.size("words").alias("item_words")))
-    texts = documents_of(docs)
+    seeds = materialize(trigrams(items).select("gram", "item_id", F.col("at_word").alias("at_item")))
+    texts = documents_of(docs).where(F.col("doc_id").isNotNull())
     in_words = lambda rows: rows.select("doc_id", words_of(F.col("text")).alias("words"))
-    hits = materialize(in_blocks(in_words(texts), places.select("gram").distinct()).select("doc_id", "gram", "at_word"))
-    counted = materialize(places.join(hits.groupBy("gram").count(), "gram", "left").fillna(0, "count"))
-    usual = counted.groupBy("item_id").agg(F.percentile("count", F.lit(0.5)).alias("usual"))
-    seeds = counted.join(usual, "item_id").where(F.col("count") <= F.col("usual")).select("gram", "item_id", "at_item")
-    begins = F.greatest(F.col("at_word") - F.col("at_item") - MARGIN, F.lit(0))
+    begins = F.greatest(F.col("at_word") - F.col("at_item"), F.lit(0))
     # Seeds of one copy agree on where it begins, but for words added or left out.
-    begun = materialize(hits.join(seeds, "gram").select("doc_id", "item_id", begins.alias("begins"))
-                        .groupBy("doc_id", "item_id", F.floor(F.col("begins") / MARGIN).alias("near"))
+    begun = materialize(in_blocks(in_words(texts), seeds).select("doc_id", "item_id", begins.alias("begins"))
+                        .groupBy("doc_id", "item_id", F.floor(F.col("begins") / NEARBY).alias("near"))
                         .agg(F.min("begins").alias("begins")))
     found_in = in_words(rows_among(texts, begun.select("doc_id").distinct()))
+    # With more words added than this, even a copy of the whole item scores too low.
+    added = F.ceil(F.size("item") * (MATCH * (1 - least_score) / -OTHERWISE)).cast("int")
+    from_word = F.greatest(F.col("begins") - added, F.lit(0))
     candidates = (begun.join(items.select("item_id", F.col("words").alias("item")), "item_id").join(found_in, "doc_id")
-                  .withColumn("passage", F.slice("words", F.col("begins") + 1, F.size("item") + 2 * MARGIN)))
+                  .withColumn("passage", F.slice("words", from_word + 1, F.col("begins") - from_word + F.size("item") + added + NEARBY)))
     schema = T.StructType([candidates.schema["doc_id"], candidates.schema["item_id"],
                            T.StructField("score", T.DoubleType()), T.StructField("first_word", T.LongType())])
 

@@ -139,6 +139,20 @@ def test_contamination_edited_and_absent(spark):
     assert decontamination.find_contamination(table(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_contamination_with_many_words_changed(spark):
+    """Each item has one copy, with 8 or 10 of its 40 words replaced, or 20 words added."""
+    items = [prose(i, 40) for i in range(60)]
+    texts = []
+    for i, item in enumerate(items):
+        words, rng = item.split(), random.Random(i)
+        for at in sorted(rng.sample(range(40), (8, 10, 20)[i % 3]), reverse=True):
+            words[at:at + (i % 3 < 2)] = [f"edit{at}"]
+        texts.append(f"{prose(100 + i, 30)} {' '.join(words)} {prose(200 + i, 30)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(table(spark, texts), benchmark).collect()}
+    assert found == {(i, i) for i in range(60)}
+
+
 def test_personal_data_and_labelled_identifiers(spark):
     texts = [*ODD, "mail a.b@c.example.org, 10.0.0.300 10.0.0.30 +1 (017) 555-7713 4845168114407329 x@y",
              *[f"é token = \"{i:040x}\" pass={i:018x} the end" for i in range(1000, 1020)], "@" * 5000 + "1" * 5000]
