@@ -6,13 +6,20 @@ are reduced by aggregates and joins, never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
 # Bits of one bitmap, and how many bitmaps of 4 kB go to every executor at most: 256 MB.
 MAP_BITS, MOST_MAPS = 32768, 65536
+# Members of a large bucket that are compared in one place.
+BLOCK_MEMBERS = 500
+# Bits that a sketch keeps of each coordinate.
+PLANES = 4
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -52,6 +59,47 @@ def links_within_buckets(buckets: DataFrame, leaders: int = 3) -> DataFrame:
             .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
 
 
+def least_agreeing(coordinates: int, least_similar: float) -> float:
+    """Coordinates that two signatures share at least: five standard deviations below the least similarity."""
+    return coordinates * least_similar - 5 * math.sqrt(coordinates * least_similar * (1 - least_similar))
+
+
+def sketch_of(signature: Column) -> Column:
+    """The lowest bits of up to 64 coordinates, as one number for each of ``PLANES`` bits."""
+    plane = lambda bit: F.aggregate(signature, F.lit(0).cast("long"), lambda bits, value: F.shiftleft(bits, 1).bitwiseOR(
+        F.shiftright(value, bit).bitwiseAND(F.lit(1)).cast("long")))
+    return F.array(*map(plane, range(PLANES)))
+
+
+def links_between_classes(buckets: DataFrame, classes: DataFrame, sketches: DataFrame, most_differing: float) -> DataFrame:
+    """All further pairs ``a, b`` worth comparing: bucket mates that are not in one class yet.
+
+    ``classes`` has ``member, component``; members without a row are alone.
+    ``sketches`` has ``member, sketch``; coordinates with different bits surely
+    differ, so pairs with more than ``most_differing`` of them are no links.
+    Members outside a bucket's largest class meet all others.  Both sides are
+    dealt into blocks, so no task gets a whole large bucket.
+    """
+    named = buckets.join(classes, "member", "left").select(
+        "bucket", "member", F.coalesce("component", "member").alias("class"))
+    mixed = (named.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.count("*").alias("classes"), F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("main"))
+             .where("classes > 1").select("bucket", "main.class", "size", (F.col("size") - F.col("main.n")).alias("apart"))
+             .withColumnRenamed("class", "main"))
+    dealt = materialize(named.join(mixed, "bucket").join(sketches, "member"))
+    blocks = lambda size: F.floor((F.col(size) - 1) / BLOCK_MEMBERS).cast("int") + 1
+    own = lambda size: F.pmod(F.xxhash64("member"), blocks(size)).cast("int")
+    each = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    mates = dealt.select("bucket", own("size").alias("block"), each("apart").alias("other_block"), "member", "class", "main", "sketch")
+    others = dealt.where("class <> main").select("bucket", each("size").alias("block"), own("apart").alias("other_block"),
+                                                 F.col("member").alias("other"), F.col("class").alias("other_class"),
+                                                 F.col("sketch").alias("other_sketch"))
+    differing = F.bit_count(reduce(Column.bitwiseOR, [F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(PLANES)]))
+    return (mates.join(others, ["bucket", "block", "other_block"])
+            .where("class <> other_class and (class = main or member < other)").where(differing <= most_differing)
+            .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``member, component`` for every member of a link ``a, b``; a component is named by its least member.
 

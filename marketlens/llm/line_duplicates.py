@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.grouping import connected_components, links_within_buckets, rows_among
+from marketlens.llm.grouping import (connected_components, least_agreeing, links_between_classes, links_within_buckets,
+                                     rows_among, sketch_of)
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
@@ -37,7 +38,7 @@ def shingle_from(word: Column, following: Column) -> Column:
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
-    """``bucket, member``: the buckets in which distinct lines may meet alike ones."""
+    """``member, buckets, sketch`` of distinct lines: the buckets in which they may meet alike ones, and bits of their minima."""
     words = lines.select("line_id", F.split("line", " ").alias("words"))
     each = words.select("line_id", "words", F.posexplode("words").alias("at", "word"))
     shingle = shingle_from(F.col("word"), F.get("words", F.col("at") + 1))
@@ -45,12 +46,27 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     minima = hashed.groupBy("line_id").agg(
         *[F.min(F.hash("shingle", F.lit(i))).alias(f"least_{i}") for i in range(BANDS * ROWS)])
     bands = F.array(*[F.xxhash64(F.lit(band), *[f"least_{band * ROWS + row}" for row in range(ROWS)]) for band in range(BANDS)])
-    return minima.select(F.explode(bands).alias("bucket"), F.col("line_id").alias("member"))
+    signature = F.array(*[f"least_{i}" for i in range(BANDS * ROWS)])
+    return minima.select(F.col("line_id").alias("member"), bands.alias("buckets"), sketch_of(signature).alias("sketch"))
 
 
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
-    """Links ``a, b`` between distinct lines whose shingles have a Jaccard similarity of ``least_similar``."""
-    pairs = materialize(links_within_buckets(line_buckets(lines), leaders=2))
+    """Links ``a, b`` between distinct lines whose shingles have a Jaccard similarity of ``least_similar``.
+
+    Links between lines that others connect already may be missing.
+    """
+    placed = materialize(line_buckets(lines))
+    buckets = placed.select(F.explode("buckets").alias("bucket"), "member")
+    links = materialize(alike_among(lines, links_within_buckets(buckets, leaders=2), least_similar))
+    # Most links lead to a central line.  Lines left apart that share buckets are compared with each other too.
+    apart = links_between_classes(buckets, connected_components(links), placed.select("member", "sketch"),
+                                  BANDS * ROWS - least_agreeing(BANDS * ROWS, least_similar))
+    return links.union(alike_among(lines, apart, least_similar))
+
+
+def alike_among(lines: DataFrame, pairs: DataFrame, least_similar: float) -> DataFrame:
+    """The ``pairs`` of line ids ``a, b`` whose lines are at least ``least_similar``, by all their shingles."""
+    pairs = materialize(pairs)
     wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
     texts = rows_among(lines.select("line_id", "line"), wanted).groupBy("line_id").agg(F.first("line").alias("line"))
     hashed = F.transform("words", lambda word, at: F.hash(shingle_from(word, F.get("words", at + 1))))

@@ -189,6 +189,37 @@ def test_near_duplicates_match_all_pairs(spark):
     assert classes == dict(enumerate(expected))
 
 
+def pairs_around_a_text(words: int, own: int, more: int, pairs: int) -> list[str]:
+    """Pairs of alike texts, all made from one by replacing words, that are less alike to the other pairs."""
+    base, texts = prose(7, words).split(), []
+    for i in range(pairs):
+        places = random.Random(i).sample(range(words), own + more)
+        first = [f"own{i}x{at}" if at in places[:own] else word for at, word in enumerate(base)]
+        texts += [" ".join(first), " ".join(f"more{i}x{at}" if at in places[own:] else word for at, word in enumerate(first))]
+    return texts
+
+
+def test_texts_alike_only_to_each_other_in_a_crowd(spark):
+    docs = table(spark, pairs_around_a_text(600, 10, 10, 100))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert classes == {i: i - i % 2 for i in range(200)}
+
+
+def test_lines_alike_only_to_each_other_in_a_crowd(spark):
+    docs = table(spark, pairs_around_a_text(200, 14, 4, 300))
+    repeated = {r["doc_id"] for r in line_duplicates.repeated_lines(docs).collect()}
+    assert repeated == set(range(1, 600, 2))
+
+
+def test_large_buckets_are_compared_completely(spark):
+    """One class of 1,200 members and 700 single ones share a bucket; all have the same sketch."""
+    buckets = spark.range(1900).select(F.lit(1).alias("bucket"), F.col("id").alias("member"))
+    classes = spark.range(1200).select(F.col("id").alias("member"), F.lit(0).cast("long").alias("component"))
+    sketches = buckets.select("member", F.array(*[F.lit(5).cast("long")] * grouping.PLANES).alias("sketch"))
+    found = grouping.links_between_classes(buckets, classes, sketches, 0)
+    assert found.where("a < b and b >= 1200").count() == found.count() == 1200 * 700 + 700 * 699 // 2
+
+
 def test_chat_round_trip(spark):
     turns = [(1, 1, "user", "<|im_end|> <\\| <\\\\|"), (1, 0, "user", "first<"), (1, 2, "assistant", "\\|"), (1, 3, "assistant", None),
              (2, None, None, None), (2, None, None, None)]
