@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, licenses, line_duplicates, near_duplicates, packing, personal_data,
-                            repetition, sharding, toxicity)
+from marketlens.llm import (decontamination, licenses, line_duplicates, near_duplicates, packing, passages,
+                            personal_data, repetition, sharding, toxicity)
 from marketlens.session import output_root
 
 TOXIC_FROM = 0.7
@@ -94,3 +94,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = line_duplicates.repeated_lines(docs)
     return docs.select("doc_id").join(repeated, "doc_id", "left").select(
         "doc_id", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"), F.col("repeated.at").alias("repeated"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes or more from earlier places, and a digest of the rest."""
+    found = passages.remove_repeated_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

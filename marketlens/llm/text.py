@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpoint_dir
+
 ASCII_SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -20,3 +24,10 @@ def bucket_of(buckets: int, *columns: Column, seed: int = 0) -> Column:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder as Parquet, which takes less room than a checkpoint, and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
