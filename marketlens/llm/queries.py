@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (decontamination, licenses, line_duplicates, near_duplicates, packing, passages,
-                            personal_data, repetition, sharding, toxicity)
+                            personal_data, repetition, search, sharding, toxicity)
 from marketlens.session import output_root
 
 TOXIC_FROM = 0.7
@@ -101,3 +101,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.remove_repeated_passages(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, rare terms counting most."""
+    return search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
