@@ -11,7 +11,8 @@ decides.  Which words were sampled has no influence on the result.
 
 from __future__ import annotations
 
-import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,24 +23,39 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.text import documents_of, store
 
-# Words of ASCII letters and those from À to ÿ.
-WORD = "[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LETTERS = np.array([*map(ord, LOWER), *range(0xC0, 0x100)])
+# Words are runs of ASCII letters and those from À to ÿ.
+LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)])
 
 # Words that a cell should hold, those from which the splits are learned, and those in a leaf of a cell's tree.
 CELL_WORDS, SAMPLED_WORDS, LEAF_WORDS = 10_000, 60_000, 16
+# Different words that a task counts before it passes them on.
+COUNTED_WORDS = 300_000
 # Letters compared at once.
 COMPARED = 4_000_000
 
 
+def lowered(text: bytes) -> str:
+    """A UTF-8 text with A to Z as a to z; other letters keep their case."""
+    return text.lower().decode()
+
+
 def count_words(docs: DataFrame, least_letters: int, least_places: int) -> DataFrame:
     """``word, n`` of all words with so many letters and places in all texts; A to Z count as a to z."""
-    word = F.col("word")
-    lowered = F.when(F.lower(word) == word, word).otherwise(F.translate(word, UPPER, LOWER))
-    words = documents_of(docs).select(F.explode(F.regexp_extract_all("text", F.lit(f"({WORD})"), 1)).alias("word"))
-    return (words.where(F.length("word") >= least_letters).groupBy(lowered.alias("word"))
-            .agg(F.count("*").alias("n")).where(F.col("n") >= least_places))
+    find = re.compile(f"[a-zÀ-ÿ]{{{least_letters},}}").findall
+
+    def count(batches):
+        held: Counter = Counter()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], names=["word", "n"])
+        for batch in batches:
+            for text in batch["text"]:
+                held.update(find(lowered(text.as_py())))
+                if len(held) > COUNTED_WORDS:
+                    yield rows()
+                    held.clear()
+        yield rows()
+
+    texts = documents_of(docs).select(F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_places)
 
 
 def letters_of(words: np.ndarray, length: int) -> np.ndarray:
