@@ -10,12 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import marts, upsert
+from marketlens.plans import marts, refresh
 from marketlens.plans.model import OrderModel
 from marketlens.sources.raw import read_raw
 from marketlens.streaming import daily_orders, quarantine
 from tests.conftest import sample_dir
-from tests.fixtures import order, raw
+from tests.fixtures import order, payment, raw
 
 
 def _rows(df):
@@ -33,13 +33,12 @@ def test_upsert_equals_rebuild_and_ignores_repeats(spark, tmp_path):
     payments = _split(read_raw(spark, data, "order_payments"), 3, "p")
     root = str(tmp_path / "fact")
     no_payments = payments[0].where(F.lit(False))
-    upsert.upsert_fact_orders(spark, root, "b1", headers[0], no_payments)
-    upsert.upsert_fact_orders(spark, root, "b2", headers[1], payments[0])
-    upsert.upsert_fact_orders(spark, root, "b2", headers[1], payments[0])
-    upsert.upsert_fact_orders(spark, root, "b3", headers[2], payments[1])
-    final = upsert.upsert_fact_orders(spark, root, "b4", headers[0].where(F.lit(False)), payments[2])
+    refresh.upsert_fact_orders(spark, root, "b1", headers[0], no_payments)
+    refresh.upsert_fact_orders(spark, root, "b2", headers[1], payments[0])
+    refresh.upsert_fact_orders(spark, root, "b2", headers[1], payments[0])
+    refresh.upsert_fact_orders(spark, root, "b3", headers[2], payments[1])
+    final = refresh.upsert_fact_orders(spark, root, "b4", headers[0].where(F.lit(False)), payments[2])
     assert _rows(final) == _rows(jobs.fact_orders(spark, data))
-    assert upsert.current_version(spark, root) == 4
 
 
 def test_upsert_replaces_changed_header(spark, tmp_path):
@@ -47,15 +46,15 @@ def test_upsert_replaces_changed_header(spark, tmp_path):
     first = raw(spark, "order_headers", [order("o1", status="processing")])
     later = raw(spark, "order_headers", [order("o1", status="canceled")])
     empty = raw(spark, "order_payments", [])
-    upsert.upsert_fact_orders(spark, root, "1", first, empty)
-    final = upsert.upsert_fact_orders(spark, root, "2", later, empty)
+    refresh.upsert_fact_orders(spark, root, "1", first, empty)
+    final = refresh.upsert_fact_orders(spark, root, "2", later, empty)
     assert [r["order_status"] for r in final.collect()] == ["canceled"]
 
 
 def test_upsert_keeps_one_row_of_an_order_repeated_in_a_batch(spark, tmp_path):
     both = raw(spark, "order_headers", [order("o1", status="canceled", purchase="2018-01-02 10:00:00"),
                                         order("o1", status="processing", purchase="2018-01-01 10:00:00")])
-    final = upsert.upsert_fact_orders(spark, str(tmp_path / "fact"), "1", both, raw(spark, "order_payments", []))
+    final = refresh.upsert_fact_orders(spark, str(tmp_path / "fact"), "1", both, raw(spark, "order_payments", []))
     assert [r["order_status"] for r in final.collect()] == ["canceled"]
 
 
@@ -69,38 +68,42 @@ def _arrival_files(spark, data, target, files=4):
     return target
 
 
-def test_upsert_rewrites_only_buckets_of_named_orders(spark, tmp_path):
-    root = tmp_path / "fact"
-    none = raw(spark, "order_payments", [])
+def test_upsert_writes_only_parts_of_named_orders(spark, tmp_path):
+    root, none = tmp_path / "fact", raw(spark, "order_payments", [])
     many = raw(spark, "order_headers", [order(f"o{i}", status="created") for i in range(200)])
-    upsert.upsert_fact_orders(spark, str(root), "1", many, none, buckets=8)
-    final = upsert.upsert_fact_orders(spark, str(root), "2", raw(spark, "order_headers", [order("o7", status="canceled")]), none)
-    assert len(list((root / "fact" / "version=1").glob("bucket=*"))) == 8
-    assert len(list((root / "fact" / "version=2").glob("bucket=*"))) == 1
+    refresh.upsert_fact_orders(spark, str(root), "1", many, none, parts=8)
+    written = lambda: {path: path.stat().st_mtime_ns for path in (root / "star" / "fact_orders").glob("part=*/part-*")}
+    before = written()
+    final = refresh.upsert_fact_orders(spark, str(root), "2", raw(spark, "order_headers", [order("o7", status="canceled")]), none)
+    assert len({path.parent for path in before}) == 8
+    assert len({path.parent for path, _ in before.items() ^ written().items()}) == 1
     assert {r["order_id"]: r["order_status"] for r in final.collect()} == {
         f"o{i}": "canceled" if i == 7 else "created" for i in range(200)}
 
 
-def test_upsert_stopped_before_its_record_is_repeated(spark, tmp_path, monkeypatch):
+def test_upsert_stopped_halfway_is_repeated_first(spark, tmp_path, monkeypatch):
     root, none = str(tmp_path / "fact"), raw(spark, "order_payments", [])
-    upsert.upsert_fact_orders(spark, root, "1", raw(spark, "order_headers", [order("o1", status="created"), order("o2", status="created")]), none)
-    store = upsert._store
+    refresh.upsert_fact_orders(spark, root, "1", raw(spark, "order_headers", [order("o1", status="created"), order("o2", status="created")]), none)
+    later = raw(spark, "order_headers", [order("o1", status="delivered")]), raw(spark, "order_payments", [payment("o1", 5.0)])
 
-    def stop_at_fact(df, bucket, path):
-        store(df, bucket, path)
-        if "/fact/version=2" in path:
-            raise RuntimeError("stopped")
+    def stop(*_):
+        raise RuntimeError("stopped")
 
-    later = raw(spark, "order_headers", [order("o1", status="canceled")])
-    monkeypatch.setattr(upsert, "_store", stop_at_fact)
+    monkeypatch.setattr(refresh.StoredStar, "renew_fact_orders", stop)
     with pytest.raises(RuntimeError):
-        upsert.upsert_fact_orders(spark, root, "2", later, none)
+        refresh.upsert_fact_orders(spark, root, "2", *later)
     monkeypatch.undo()
-    before = {r["order_id"]: r["order_status"] for r in upsert.current_fact_orders(spark, root).collect()}
-    assert before["o1"] != "canceled" and len(before) == 2
-    after = upsert.upsert_fact_orders(spark, root, "2", later, none)
-    assert sorted(r["order_status"] for r in after.collect()) == sorted(["canceled", before["o2"]])
-    assert upsert.current_version(spark, root) == 2
+    with pytest.raises(ValueError, match="batch 2 was stopped"):
+        refresh.upsert_fact_orders(spark, root, "3", *later)
+    after = refresh.upsert_fact_orders(spark, root, "2", *later)
+    assert sorted((r["order_id"], r["order_status"], r["payment_value"]) for r in after.collect()) == [
+        ("o1", "delivered", Decimal("5.00")), ("o2", "created", None)]
+
+
+def test_upsert_drops_an_order_that_needs_a_payment(spark, tmp_path):
+    root, none = str(tmp_path / "fact"), raw(spark, "order_payments", [])
+    refresh.upsert_fact_orders(spark, root, "1", raw(spark, "order_headers", [order("o1", status="created")]), none)
+    assert refresh.upsert_fact_orders(spark, root, "2", raw(spark, "order_headers", [order("o1", status="delivered")]), none).count() == 0
 
 
 def test_streamed_daily_orders_equal_batch(spark, tmp_path):
