@@ -1,16 +1,14 @@
 """Daily completed orders maintained from a stream of order headers.
 
-Headers arrive in purchase order except for rows up to thirty days late.  The
-stream keeps per-day counts and revenue in Spark's state store with a
-watermark, so days older than the watermark are finalised and their state is
-dropped; rows no more than thirty days late are always counted.  Payments
-are a fixed table joined to each micro-batch.
-
-Each micro-batch's updated days are merged into the result table, written as
-a new version named by the batch id; a batch replayed after a stop rewrites
-its own version, so no day is counted twice.  Completed orders whose purchase
-time is unreadable have no event time; a second, stateless stream keeps them
-and they form the NULL-date row, as in the batch table.
+Headers mostly arrive in purchase order.  A day stays open until a purchase more
+than thirty days later was seen; what a micro-batch brings for open days is counted
+at once.  Rows further behind are set aside as they are, and correct their closed
+days when the table is read.  No row is lost, however late, and the order of
+arrival doesn't change the table.
+
+Each micro-batch writes only what it adds, under its own number: a batch that is
+repeated after a stop writes the same again, so nothing counts twice.  No day has
+to be kept in memory.  Payments are a fixed table joined to each micro-batch.
 """
 
 from __future__ import annotations
@@ -18,129 +16,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import COMPLETED_STATUSES
+from marketlens.functions import COMPLETED_STATUSES, money_sum
 from marketlens.plans import staging, star
 from marketlens.session import materialize
-from marketlens.sources.sinks import path_exists
 from marketlens.sources.schemas import RAW_SCHEMAS
+from marketlens.sources.sinks import path_exists
 
-LATENESS = "30 days"
+OPEN_DAYS = 30
+
+COUNTED = "order_purchase_date date, total_daily_orders bigint, total_daily_revenue decimal(18,2), latest date, batch bigint"
+SET_ASIDE = "order_id string, order_purchase_date date, payment_value decimal(18,2), batch bigint"
 
 
 def completed_orders(headers: DataFrame, payment_totals: DataFrame) -> DataFrame:
-    """Staged delivered or shipped headers that pass cleansing, with their paid value.
+    """``order_id, order_purchase_date, payment_value`` of delivered or shipped headers that pass cleansing.
 
     Finalized orders need a payment row to pass cleansing, so completed orders
     are kept only when the fixed payment table knows them.
     """
     return (staging.stage_orders(headers)
             .where(F.col("order_status").isin(*COMPLETED_STATUSES))
-            .join(payment_totals.select("order_id", "payment_value"), "order_id"))
-
-
-def daily_completed_stream(headers: DataFrame, payment_totals: DataFrame,
-                           lateness: str = LATENESS) -> DataFrame:
-    """Streaming per-day counts and paid value of completed orders with a purchase time."""
-    completed = (staging.stage_orders(headers)
-                 .where(F.col("order_status").isin(*COMPLETED_STATUSES)
-                        & F.col("order_purchase_timestamp").isNotNull())
-                 .withWatermark("order_purchase_timestamp", lateness)
-                 .dropDuplicatesWithinWatermark(["order_id"])
-                 .join(payment_totals.select("order_id", "payment_value"), "order_id"))
-    return (completed.groupBy(F.window("order_purchase_timestamp", "1 day").alias("day"))
-            .agg(F.count(F.lit(1)).alias("total_daily_orders"),
-                 F.sum("payment_value").alias("total_daily_revenue"))
-            .select(F.to_date(F.col("day.start")).alias("order_purchase_date"),
-                    F.col("total_daily_orders").cast("bigint").alias("total_daily_orders"),
-                    F.col("total_daily_revenue").cast("decimal(18,2)").alias("total_daily_revenue")))
-
-
-def _latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath().toString() + "/_SUCCESS")):
-            number = int(name[2:])
-            if below is None or number < below:
-                versions.append(number)
-    return max(versions) if versions else None
-
-
-def merge_days(table: str):
-    """A ``foreachBatch`` function merging a batch's updated days into ``table``."""
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        previous = _latest_version(spark, table, below=batch_id)
-        merged = updates
-        if previous is not None:
-            old = spark.read.parquet(f"{table}/v={previous}")
-            merged = old.join(updates.select("order_purchase_date"), "order_purchase_date",
-                              "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    return merge
-
-
-DAY_SCHEMA = "order_purchase_date date, total_daily_orders bigint, total_daily_revenue decimal(18,2)"
-
-
-def write_untimed(table: str):
-    """A ``foreachBatch`` function keeping completed orders without a purchase time, per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-    return write
-
-
-def read_days(spark: SparkSession, table: str, untimed_table: str | None = None) -> DataFrame:
-    """The daily table, plus one NULL-date row for completed orders without a purchase time."""
-    version = _latest_version(spark, table)
-    days = spark.createDataFrame([], DAY_SCHEMA) if version is None \
-        else spark.read.parquet(f"{table}/v={version}")
-    if untimed_table is None or not path_exists(spark, untimed_table):
-        return days
-    untimed = (spark.read.schema("order_id string, payment_value decimal(18,2), batch bigint")
-               .parquet(untimed_table)
-               .agg(F.count_distinct("order_id").alias("total_daily_orders"),
-                    F.sum("payment_value").cast("decimal(18,2)").alias("total_daily_revenue"))
-               .where(F.col("total_daily_orders") > 0)
-               .select(F.lit(None).cast("date").alias("order_purchase_date"), "total_daily_orders",
-                       "total_daily_revenue"))
-    return days.unionByName(untimed)
+            .join(payment_totals.select("order_id", "payment_value"), "order_id")
+            .select("order_id", F.to_date("order_purchase_timestamp").alias("order_purchase_date"), "payment_value"))
+
+
+def per_day(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_purchase_date").agg(F.count_distinct("order_id").alias("total_daily_orders"),
+                                                     money_sum("payment_value").alias("total_daily_revenue"))
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def count_batches(payment_totals: DataFrame, state_dir: str, open_days: int = OPEN_DAYS):
+    """A ``foreachBatch`` function that counts orders of open days and sets others aside."""
+    def count(headers: DataFrame, batch: int) -> None:
+        spark = headers.sparkSession
+        # Only earlier batches decide, so a repeated batch decides alike.
+        latest = _stored(spark, f"{state_dir}/counted", COUNTED).where(F.col("batch") < batch).agg(F.max("latest")).first()[0]
+        orders = materialize(completed_orders(headers, payment_totals))
+        is_closed = F.coalesce(F.datediff(F.lit(latest), "order_purchase_date") > open_days, F.lit(False))
+        orders.where(is_closed).write.mode("overwrite").parquet(f"{state_dir}/set_aside/batch={batch}")
+        counted = per_day(orders.where(~is_closed)).withColumn("latest", F.greatest("order_purchase_date", F.lit(latest).cast("date")))
+        counted.write.mode("overwrite").parquet(f"{state_dir}/counted/batch={batch}")
+    return count
+
+
+def read_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The daily table so far: counted days, corrected by the rows set aside.
+
+    Completed orders without a readable purchase time form one row with a NULL date.
+    """
+    late = per_day(_stored(spark, f"{state_dir}/set_aside", SET_ASIDE))
+    counted = _stored(spark, f"{state_dir}/counted", COUNTED).select(*late.columns)
+    return counted.unionByName(late).groupBy("order_purchase_date").agg(
+        F.sum("total_daily_orders").alias("total_daily_orders"), money_sum("total_daily_revenue").alias("total_daily_revenue"))
 
 
 def run_daily_completed_orders(spark: SparkSession, source_dir: str, payments_raw: DataFrame,
                                state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Consume every header file in ``source_dir`` (oldest first) and return the daily table.
 
-    Progress lives in ``state_dir/checkpoint``; rerunning resumes from it.
+    Each order has one header.  Progress lives in ``state_dir/checkpoint``;
+    rerunning resumes from it.
     """
-    def headers():
-        return (spark.readStream.schema(RAW_SCHEMAS["order_headers"])
-                .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-
+    headers = (spark.readStream.schema(RAW_SCHEMAS["order_headers"])
+               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     # The payment table is fixed: total it once instead of in every micro-batch.
     payment_totals = materialize(star.order_payment_totals(staging.stage_order_payments(payments_raw)))
-    table, untimed_table = f"{state_dir}/daily", f"{state_dir}/untimed"
-    timed = (daily_completed_stream(headers(), payment_totals).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(merge_days(table))
-             .trigger(availableNow=True)
-             .start())
-    # Completed orders whose purchase time is unreadable have no event time for
-    # the watermark; a stateless side stream keeps them for the NULL-date row.
-    untimed = (completed_orders(headers(), payment_totals)
-               .where(F.col("order_purchase_timestamp").isNull())
-               .select("order_id", "payment_value").writeStream
-               .option("checkpointLocation", f"{state_dir}/checkpoint_untimed")
-               .foreachBatch(write_untimed(untimed_table))
-               .trigger(availableNow=True)
-               .start())
-    timed.awaitTermination()
-    untimed.awaitTermination()
-    return read_days(spark, table, untimed_table)
+    query = (headers.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+             .foreachBatch(count_batches(payment_totals, state_dir)).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_days(spark, state_dir)

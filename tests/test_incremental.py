@@ -106,18 +106,39 @@ def test_upsert_drops_an_order_that_needs_a_payment(spark, tmp_path):
     assert refresh.upsert_fact_orders(spark, root, "2", raw(spark, "order_headers", [order("o1", status="delivered")]), none).count() == 0
 
 
-def test_streamed_daily_orders_equal_batch(spark, tmp_path):
-    # The clean samples are stored in arrival order (no row more than 30 days late).
-    data = sample_dir("sf0.01")
-    source = _arrival_files(spark, data, str(tmp_path / "source"))
-    state = str(tmp_path / "state")
-    payments = read_raw(spark, data, "order_payments")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_streamed_daily_orders_equal_batch(spark, tmp_path, sample):
+    """The odd sample holds most rows far behind later purchases."""
+    data, state = sample_dir(sample), str(tmp_path / "state")
+    source, payments = _arrival_files(spark, data, str(tmp_path / "source")), read_raw(spark, data, "order_payments")
     got = daily_orders.run_daily_completed_orders(spark, source, payments, state)
-    m = OrderModel.from_dir(spark, data)
-    expected = marts.daily_completed_orders(m.fact_orders).where(F.col("order_purchase_date").isNotNull())
-    assert _rows(got) == _rows(expected)
-    again = daily_orders.run_daily_completed_orders(spark, source, payments, state)
-    assert _rows(again) == _rows(expected)
+    expected = _rows(marts.daily_completed_orders(OrderModel.from_dir(spark, data).fact_orders))
+    assert _rows(got) == expected
+    assert (spark.read.parquet(f"{state}/set_aside").count() > 0) == (sample == "odd")
+    assert _rows(daily_orders.run_daily_completed_orders(spark, source, payments, state)) == expected
+
+
+def test_stream_stopped_between_steps_of_a_batch_resumes(spark, tmp_path, monkeypatch):
+    # Made-up headers: the second file holds one row of an open day, and one of a day closed long ago.
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    files = [[order("a", purchase="2018-06-01 10:00:00"), order("b", purchase="2018-05-20 10:00:00")],
+             [order("c", purchase="2018-05-20 12:00:00"), order("d", purchase="2018-01-01 10:00:00")]]
+    payments = raw(spark, "order_payments", [payment(x, 10.0) for x in "abcd"])
+    raw(spark, "order_headers", files[0]).coalesce(1).write.mode("append").parquet(source)
+    daily_orders.run_daily_completed_orders(spark, source, payments, state)
+    raw(spark, "order_headers", files[1]).coalesce(1).write.mode("append").parquet(source)
+    count_day = daily_orders.per_day
+
+    def stop(orders):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(daily_orders, "per_day", stop)
+    with pytest.raises(Exception, match="stopped"):
+        daily_orders.run_daily_completed_orders(spark, source, payments, state)
+    monkeypatch.setattr(daily_orders, "per_day", count_day)
+    got = daily_orders.run_daily_completed_orders(spark, source, payments, state)
+    assert _rows(got) == [(dt.date(2018, 1, 1), 1, Decimal("10.00")), (dt.date(2018, 5, 20), 2, Decimal("20.00")), (dt.date(2018, 6, 1), 1, Decimal("10.00"))]
+    assert [r["order_id"] for r in spark.read.parquet(f"{state}/set_aside").collect()] == ["d"]
 
 
 def test_quarantine_reasons(spark, tmp_path):

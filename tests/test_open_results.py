@@ -82,8 +82,8 @@ def test_rfm_laws(spark, sample):
     assert list(sizes) == [e for e in expected if e > 0]
     assert (rfm["rfm_score"] == rfm["r_score"] + rfm["total_orders"].clip(upper=5) + rfm["m_score"]).all()
     # People with less spend never get a higher monetary tile.
-    ordered = rfm.assign(spent=rfm["total_spent"].astype(float).fillna(-1)).sort_values("spent")
-    assert ordered["m_score"].is_monotonic_increasing
+    tiles = rfm.assign(spent=rfm["total_spent"].astype(float).fillna(-1)).groupby("m_score")["spent"]
+    assert (tiles.max().to_numpy()[:-1] <= tiles.min().to_numpy()[1:]).all()
     dist = _frame(jobs.rfm_segment_distribution(spark, data))
     assert dist["customers"].sum() == n
     assert math.isclose(dist["total_revenue"].sum(), float(rfm["total_spent"].astype(float).sum()), abs_tol=0.05)
