@@ -5,12 +5,14 @@ Everything here returns a ``Column`` so it fuses into whole-stage codegen.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 __all__ = [
-    "MONEY", "FINALIZED_STATUSES", "COMPLETED_STATUSES", "FAILED_STATUSES",
+    "MONEY", "LEAST_MONEY", "FINALIZED_STATUSES", "COMPLETED_STATUSES", "FAILED_STATUSES",
     "ORDER_STATUSES", "PAYMENT_TYPES", "TIMESTAMP_PATTERN",
     "parse_zip_prefix", "parse_timestamp", "to_money", "whole_days_between",
     "calendar_days_between", "week_ending_sunday", "week_label", "period_start",
@@ -19,6 +21,7 @@ __all__ = [
 
 # Money is carried as a two-place decimal end to end; sums are cast back.
 MONEY = DecimalType(18, 2)
+LEAST_MONEY = Decimal("-9999999999999999.99")
 
 # Order status sets: finalized orders must be paid; completed orders feed the
 # sales series; failed orders must not keep a payment.

@@ -11,6 +11,7 @@ hot value still spreads over many ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,38 @@ def with_tile(df: DataFrame, order_by: Sequence[str | Column], tiles: int, name:
             .drop("_position"))
 
 
+def tile_borders(df: DataFrame, value: str, unique: str, tiles: int, ranges: int | None = None) -> list[tuple]:
+    """The last ``(value, unique)`` of each tile but the last, in the order of both; tiles as ``ntile`` makes them.
+
+    An approximate quantile says between which values a border lies.  Rows up to
+    there are only counted, and the few between are numbered.  ``value`` has no
+    NULLs, and ``df``, which should be stored, is read a few times.
+    """
+    rows = df.count()
+    size, extra = divmod(rows, tiles)
+    ends = [end for tile in range(1, tiles) if 0 < (end := tile * size + min(tile, extra)) < rows]
+    if not ends:
+        return []
+    accuracy = 1000
+    around = [min(max(end / rows + sign * 2 / accuracy, 0.0), 1.0) for end in ends for sign in (-1, 1)]
+    values = df.agg(F.percentile_approx(value, around, accuracy)).first()[0]
+    between = [F.col(value).between(low, high) for low, high in zip(values[::2], values[1::2])]
+    below = df.agg(*[F.count_if(F.col(value) < low) for low in values[::2]]).first()
+    near = df.select(value, unique, F.explode(F.array_compact(F.array(*[
+        F.when(is_near, F.lit(border)) for border, is_near in enumerate(between)]))).alias("_border"))
+    numbered = with_positions(near, [value, unique], ["_border"], name="_position", ranges=ranges)
+    is_end = reduce(Column.__or__, [(F.col("_border") == border) & (F.col("_position") == end - below[border])
+                                    for border, end in enumerate(ends)])
+    found = numbered.where(is_end).orderBy("_border").select(value, unique).collect()
+    return [tuple(row) for row in found]
+
+
+def tile_by_borders(value: str, unique: str, borders: Sequence[tuple]) -> Column:
+    """The tile, from 1 on, that ``borders`` of :func:`tile_borders` put a row into."""
+    after = [(F.col(value) > v) | ((F.col(value) == v) & (F.col(unique) > u)) for v, u in borders]
+    return reduce(Column.__add__, [is_after.cast("bigint") for is_after in after], F.lit(1).cast("bigint"))
+
+
 def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
                     group_by: Sequence[str] = (), names: Sequence[str] | None = None,
                     ranges: int | None = None) -> DataFrame:

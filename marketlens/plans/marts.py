@@ -17,9 +17,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import (COMPLETED_STATUSES, MONEY, calendar_days_between, money_sum,
+from marketlens.functions import (COMPLETED_STATUSES, LEAST_MONEY, MONEY, calendar_days_between, money_sum,
                                   period_start, periods_between, whole_days_between)
-from marketlens.operators.ordering import tile_of_position, with_positions
+from marketlens.operators.ordering import tile_borders, tile_by_borders
 from marketlens.session import materialize
 
 # Default one-year window for RFM scoring and cohorts (both ends inclusive).
@@ -40,8 +40,8 @@ def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.da
                  ranges: int | None = None, recent_is_best: bool = False) -> DataFrame:
     """Recency, frequency and monetary scores and a segment per person.
 
-    Quintiles are global: rows are numbered in a distributed global order
-    (ties broken by person id) and split into five tiles, larger tiles first.
+    Quintiles are global, ties broken by person id, larger tiles first.  Only
+    the people at the borders are searched for, so all are stored once.
     By default recency is scored as the marketplace's reports do: the stalest
     people get r_score 5; ``recent_is_best`` gives the most recent 5 instead.
     rfm_score adds the order count capped at 5, not f_score.
@@ -50,28 +50,20 @@ def customer_rfm(finalized: DataFrame, start: dt.date = WINDOW_START, end: dt.da
     people = materialize(in_window.groupBy("customer_unique_id").agg(
         F.count("order_id").alias("total_orders"),
         money_sum("payment_value").alias("total_spent"),
-        F.datediff(F.lit(end), F.max(_purchase_date())).cast("bigint").alias("recency_days")))
-    count = people.count()
-    rows = F.lit(count)
-
-    by_recency = with_positions(
-        people.withColumn("_stale_first", -F.col("recency_days")),
-        ["_stale_first", "customer_unique_id"], name="_r_pos", ranges=ranges)
-    by_spend = with_positions(
-        by_recency.withColumn("_spent_known", F.col("total_spent").isNotNull().cast("int"))
-        .withColumn("_spent", F.coalesce(F.col("total_spent"), F.lit(0).cast(MONEY))),
-        ["_spent_known", "_spent", "customer_unique_id"], name="_m_pos",
-        ranges=ranges)
-
-    orders = F.col("total_orders")
-    r_tile = tile_of_position(F.col("_r_pos"), rows, 5)
-    r_score = (r_tile if recent_is_best else 6 - r_tile).cast("bigint")
-    m_score = tile_of_position(F.col("_m_pos"), rows, 5)
+        F.datediff(F.lit(end), F.max(_purchase_date())).cast("bigint").alias("recency_days"))
+        .withColumn("_stale_first", -F.col("recency_days"))
+        # People whose spending is unknown come before all others.
+        .withColumn("_spent", F.coalesce(F.col("total_spent"), F.lit(LEAST_MONEY))))
+
+    def tile(value: str) -> Column:
+        return tile_by_borders(value, "customer_unique_id", tile_borders(people, value, "customer_unique_id", 5, ranges))
+
+    orders, r_tile = F.col("total_orders"), tile("_stale_first")
     f_score = (F.when(orders == 1, 1).when(orders == 2, 3).when(orders <= 5, 4)
                .otherwise(5).cast("bigint"))
-    scored = by_spend.select("customer_unique_id", "total_orders", "total_spent", "recency_days",
-                             r_score.alias("r_score"), f_score.alias("f_score"),
-                             m_score.alias("m_score"))
+    scored = people.select("customer_unique_id", "total_orders", "total_spent", "recency_days",
+                           (r_tile if recent_is_best else 6 - r_tile).cast("bigint").alias("r_score"), f_score.alias("f_score"),
+                           tile("_spent").alias("m_score"))
     rfm_score = (F.col("r_score") + F.least(orders, F.lit(5)) + F.col("m_score")).cast("bigint")
     segment = F.lit(RFM_OTHER_SEGMENT)
     for lowest, name in reversed(RFM_SEGMENTS):

@@ -4,7 +4,7 @@ anomaly and KPI documents, and the nightly sequence of the three.
 Each run reads raw tables from one folder and writes under one output root:
 
 * ``star/<table>``: the star schema, calendar and analytical marts (Parquet);
-* ``data_tests/run=<time>-<id>/results`` and ``.../failures/<rule>``, one folder for each run;
+* ``data_tests/run=<time>-<id>/results``, and ``.../failures/<table>`` with a partition for each broken rule;
 * ``qc_reports``, ``anomalies``, ``kpi_reports``: one JSON document per folder.
 """
 
@@ -205,10 +205,10 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_root: str,
                    f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
     results = materialize(validation.rule_results(tables, rules, validation.RELATIONSHIPS, business))
     failing = {r["rule"] for r in results.where(F.col("failures") > 0).select("rule").collect()}
-    for rule in [*rules, *validation.RELATIONSHIPS]:
-        if rule.name in failing:
-            write_table(validation.offending_rows(tables, rule),
-                        _path(folder, "failures", rule.name.replace(":", "__")))
+    broken = [rule for rule in [*rules, *validation.RELATIONSHIPS] if rule.name in failing]
+    for table in dict.fromkeys(rule.table for rule in broken):
+        rows = validation.offending_rows(tables, table, [rule for rule in broken if rule.table == table])
+        write_table(rows, _path(folder, "failures", table), ("rule",))
     for name, rows in business.items():
         if name in failing:
             write_table(rows, _path(folder, "failures", name))

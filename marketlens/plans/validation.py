@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import FAILED_STATUSES, FINALIZED_STATUSES, ORDER_STATUSES, PAYMENT_TYPES
@@ -206,17 +206,31 @@ def orphan_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relatio
     return reduce(DataFrame.unionByName, parts)
 
 
-def offending_rows(tables: Mapping[str, DataFrame], rule: ColumnRule | Relationship) -> DataFrame:
-    """The rows (or, for unique and accepted values, the values) that break one rule."""
-    if isinstance(rule, Relationship):
-        parent = tables[rule.parent].select(F.col(rule.field).alias(rule.column)).distinct()
-        return tables[rule.table].where(F.col(rule.column).isNotNull()).join(parent, rule.column, "left_anti")
-    df, c = tables[rule.table], F.col(rule.column)
-    if rule.kind in ("not_null", "not_negative"):
-        return df.where(_row_rule_condition(rule))
-    if rule.kind == "unique":
-        return df.where(c.isNotNull()).groupBy(rule.column).count().where(F.col("count") > 1)
-    return df.where(c.isNotNull() & ~c.isin(*rule.values)).groupBy(rule.column).count()
+def offending_rows(tables: Mapping[str, DataFrame], table: str, rules: Sequence[ColumnRule | Relationship]) -> DataFrame:
+    """Each row of ``table`` once for every one of its ``rules`` that it breaks, named in ``rule``.
+
+    The table is read once: every row is tagged with all rules it breaks.  All
+    rows that share a value which should be unique break that rule.
+    """
+    rows, columns, broken = tables[table], tables[table].columns, []
+    for number, rule in enumerate(rules):
+        c = F.col(rule.column)
+        if isinstance(rule, Relationship):
+            known = f"_known_{number}"
+            parents = tables[rule.parent].select(F.col(rule.field).alias(rule.column), F.lit(True).alias(known)).distinct()
+            rows = rows.join(parents, rule.column, "left")
+            breaks = c.isNotNull() & F.col(known).isNull()
+        elif rule.kind == "unique":
+            # Rows without a value pass; their other columns deal them out.
+            spread = F.when(c.isNull(), F.xxhash64(*columns))
+            rows = rows.withColumn(f"_copies_{number}", F.count(c).over(Window.partitionBy(c, spread)))
+            breaks = F.col(f"_copies_{number}") > 1
+        elif rule.kind == "accepted_values":
+            breaks = c.isNotNull() & ~c.isin(*rule.values)
+        else:
+            breaks = _row_rule_condition(rule)
+        broken.append(F.when(breaks, F.lit(rule.name)))
+    return rows.select(*columns, F.explode(F.array_compact(F.array(*broken))).alias("rule"))
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:

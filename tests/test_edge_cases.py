@@ -287,3 +287,13 @@ def test_cluster_settings_scale_with_input():
     large = cluster_conf(100 * 1024 ** 4, executor_cores=4)
     assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"]) >= 8
     assert large["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_anomaly_summary_of_many_series(spark):
+    days = [(seller, dt.date(2018, 1, 1) + dt.timedelta(days=i), 1000.0 if (seller, i) == ("a", 9) else 10.0 + i % 3)
+            for seller in ("a", None) for i in range(20)]
+    df = spark.createDataFrame(days, "seller string, day date, value double")
+    rows = {r["seller"]: r for r in anomaly.anomaly_summary(df, "value", "day", "Sales", frequencies=("D",), by=("seller",)).collect()}
+    assert {seller: (r["total_points"], r["anomaly_count"]) for seller, r in rows.items()} == {"a": (20, 1), None: (20, 0)}
+    one = anomaly.anomaly_summary(df.where("seller = 'a'"), "value", "day", "Sales", frequencies=("D",)).first()
+    assert tuple(rows["a"])[1:] == tuple(one)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ordering import (exact_quantiles, tile_of_position, top_k_per_group,
-                                           with_positions, with_tile)
+from marketlens.operators.ordering import (exact_quantiles, tile_borders, tile_by_borders, tile_of_position,
+                                           top_k_per_group, with_positions, with_tile)
 from marketlens.operators.shaping import concentration
+from marketlens.operators.stats import iqr_fences
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +87,21 @@ def test_rows_without_a_group_are_kept(spark, ranges):
     assert sorted((r["v"], r["pos"]) for r in got.collect()) == [(i, i // 2 + 1) for i in range(20)]
     medians = {r["g"]: r["m"] for r in exact_quantiles(rows, "v", [0.5], ["g"], ["m"], ranges).collect()}
     assert medians == {"a": 9.0, None: 10.0}
+
+
+@pytest.mark.parametrize("rows, hot", [(0, 0), (3, 0), (7, 7), (20_001, 9_000), (20_000, 20_000)])
+def test_tiles_by_borders_equal_ntile(spark, rows, hot):
+    """``hot`` rows share a value that spans several tiles."""
+    df = spark.range(rows).select(F.when(F.col("id") < hot, 50).otherwise(F.xxhash64("id") % 100).alias("v"),
+                                  F.hex(F.xxhash64(F.lit(1), "id")).alias("key"))
+    tile = tile_by_borders("v", "key", tile_borders(df, "v", "key", 5))
+    expected = df.select("key", F.ntile(5).over(Window.orderBy("v", "key")).alias("t"))
+    assert df.select("key", tile.alias("t")).exceptAll(expected).count() == 0
+
+
+def test_fences_of_large_series_equal_those_in_memory(spark):
+    df = spark.range(5000).select((F.col("id") % 3).alias("g"), (F.xxhash64("id") % 1000 / 7.0).alias("v"))
+    df = df.unionByName(spark.createDataFrame([(None, 1.0), (None, 4.0), (9, None)], "g long, v double"))
+    fences = lambda large: {r["g"]: tuple(r)[1:] for r in iqr_fences(df, "v", ["g"], large=large).collect() if r["total_points"]}
+    assert fences(True).keys() == fences(False).keys()
+    assert all(fences(True)[g] == pytest.approx(fences(False)[g]) for g in fences(False))

@@ -58,8 +58,13 @@ def test_data_tests_cover_57_rules_and_store_failures(spark, built):
     assert sorted(tuple(r) for r in results.collect()) == expected
     failing = [r["rule"] for r in results.where(F.col("failures") > 0).collect()]
     assert failing
-    stored = os.listdir(f"{out}/data_tests/{run}/failures")
-    assert len(stored) == len(failing)
+    # Rows that break column rules and relationships are stored by table, in a partition for each rule.
+    folder, counts = f"{out}/data_tests/{run}/failures", {r["rule"]: r["failures"] for r in results.collect()}
+    stored = {name: 0 for name in os.listdir(folder) if name in counts}
+    for name in set(os.listdir(folder)) - set(stored):
+        stored |= {r["rule"]: r["count"] for r in spark.read.parquet(f"{folder}/{name}").groupBy("rule").count().collect()}
+    assert set(stored) == set(failing)
+    assert all(stored[rule] == counts[rule] for rule in failing if rule.split(":")[0] in ("not_null", "not_negative", "relationships"))
     with pytest.raises(validation.DataTestError):
         validation.raise_for_errors(results)
 
