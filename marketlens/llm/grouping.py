@@ -1,25 +1,32 @@
 """Group alike members without comparing all pairs: links inside buckets, and connected components.
 
-Both work on tables of ids only, at any size of a bucket or component: groups
-are reduced by aggregates and joins, never collected.
+A member is a set of units, numbers that stand for its shingles.  All steps work
+at any size of a bucket or component: groups are reduced by aggregates and joins,
+never collected.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from functools import reduce
+from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.text import store
 from marketlens.session import materialize
 
 # Bits of one bitmap, and how many bitmaps of 4 kB go to every executor at most: 256 MB.
 MAP_BITS, MOST_MAPS = 32768, 65536
 # Members of a large bucket that are compared in one place.
 BLOCK_MEMBERS = 500
-# Bits that a sketch keeps of each coordinate.
-PLANES = 4
+# Bits that tell how far two sets of units differ at least.
+PARITY_BITS = 1024
+# Sets that are exactly as alike as asked for must not be lost to rounding.
+ROUNDING = 1e-6
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -41,52 +48,61 @@ def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.select("row.*").join(wanted, key, "left_semi")
 
 
-def links_within_buckets(buckets: DataFrame, leaders: int = 3) -> DataFrame:
-    """Pairs ``a, b`` (``a < b``) worth comparing, from ``bucket, member`` with distinct rows.
+def parities(units: list[np.ndarray]) -> pa.Array:
+    """For each set of units ``PARITY_BITS`` bits, as 64-bit numbers: whether an odd number of units falls on a bit.
+
+    Each unit that only one of two sets has changes one bit, so these differ in
+    no more bits than units.
+    """
+    rows = np.zeros((len(units), PARITY_BITS), np.uint8)
+    for row, held in zip(rows, units):
+        row[:] = np.bincount(held.view(np.uint32) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    numbers = np.packbits(rows, axis=1).view(np.int64)
+    ends = np.arange(0, numbers.size + 1, PARITY_BITS // 64, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
+
+
+def may_be_alike(one: str, other: str, least_similar: float) -> Column:
+    """Whether two columns of ``weight, bits`` leave it possible that their sets are ``least_similar``.
+
+    Sets with a Jaccard similarity of s differ in the share (1 - s) / (1 + s) of
+    all their units, so no alike pair is lost.
+    """
+    differing = reduce(add, [F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(PARITY_BITS // 64)])
+    return differing * (1 + least_similar) <= (F.col(f"{one}.weight") + F.col(f"{other}.weight")) * (1 - least_similar) + ROUNDING
+
+
+def links_to_leaders(shared: DataFrame, least_similar: float, leaders: int = 3) -> DataFrame:
+    """Pairs ``a, b`` (``a < b``) worth comparing, from ``bucket, size, member, sketch`` with distinct rows.
 
     Members of a bucket are compared with its leaders instead of each other:
     with those that share most buckets with others, as an original does among
     its edited copies.  A bucket has ``leaders`` of them, each from its own
     part of the members, so its pairs grow with its size and not its square.
     """
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(buckets.join(crowded, "bucket"))
     central = shared.groupBy("member").agg(F.sum("size").alias("central"))
     part = F.pmod(F.xxhash64("member"), F.lit(leaders))
     chosen = (shared.join(central, "member").groupBy("bucket", part.alias("part"))
-              .agg(F.max(F.struct("central", "member"))["member"].alias("leader")))
-    return (shared.join(chosen.select("bucket", "leader"), "bucket").where("member <> leader")
+              .agg(F.max(F.struct("central", "member", "sketch")).alias("leader"))
+              .select("bucket", F.col("leader.member").alias("leader"), F.col("leader.sketch").alias("leader_sketch")))
+    return (shared.join(chosen, "bucket").where(F.col("member") != F.col("leader")).where(may_be_alike("sketch", "leader_sketch", least_similar))
             .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
 
 
-def least_agreeing(coordinates: int, least_similar: float) -> float:
-    """Coordinates that two signatures share at least: five standard deviations below the least similarity."""
-    return coordinates * least_similar - 5 * math.sqrt(coordinates * least_similar * (1 - least_similar))
-
-
-def sketch_of(signature: Column) -> Column:
-    """The lowest bits of up to 64 coordinates, as one number for each of ``PLANES`` bits."""
-    plane = lambda bit: F.aggregate(signature, F.lit(0).cast("long"), lambda bits, value: F.shiftleft(bits, 1).bitwiseOR(
-        F.shiftright(value, bit).bitwiseAND(F.lit(1)).cast("long")))
-    return F.array(*map(plane, range(PLANES)))
-
-
-def links_between_classes(buckets: DataFrame, classes: DataFrame, sketches: DataFrame, most_differing: float) -> DataFrame:
+def links_between_classes(shared: DataFrame, classes: DataFrame, least_similar: float) -> DataFrame:
     """All further pairs ``a, b`` worth comparing: bucket mates that are not in one class yet.
 
     ``classes`` has ``member, component``; members without a row are alone.
-    ``sketches`` has ``member, sketch``; coordinates with different bits surely
-    differ, so pairs with more than ``most_differing`` of them are no links.
     Members outside a bucket's largest class meet all others.  Both sides are
     dealt into blocks, so no task gets a whole large bucket.
     """
-    named = buckets.join(classes, "member", "left").select(
-        "bucket", "member", F.coalesce("component", "member").alias("class"))
+    named = shared.join(classes, "member", "left").select(
+        "bucket", "member", "sketch", F.coalesce("component", "member").alias("class"))
     mixed = (named.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
              .agg(F.count("*").alias("classes"), F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("main"))
              .where("classes > 1").select("bucket", "main.class", "size", (F.col("size") - F.col("main.n")).alias("apart"))
              .withColumnRenamed("class", "main"))
-    dealt = materialize(named.join(mixed, "bucket").join(sketches, "member"))
+    dealt = store(named.join(mixed, "bucket"))
     blocks = lambda size: F.floor((F.col(size) - 1) / BLOCK_MEMBERS).cast("int") + 1
     own = lambda size: F.pmod(F.xxhash64("member"), blocks(size)).cast("int")
     each = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
@@ -94,12 +110,38 @@ def links_between_classes(buckets: DataFrame, classes: DataFrame, sketches: Data
     others = dealt.where("class <> main").select("bucket", each("size").alias("block"), own("apart").alias("other_block"),
                                                  F.col("member").alias("other"), F.col("class").alias("other_class"),
                                                  F.col("sketch").alias("other_sketch"))
-    differing = F.bit_count(reduce(Column.bitwiseOR, [F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(PLANES)]))
     return (mates.join(others, ["bucket", "block", "other_block"])
-            .where("class <> other_class and (class = main or member < other)").where(differing <= most_differing)
+            .where("class <> other_class and (class = main or member < other)").where(may_be_alike("sketch", "other_sketch", least_similar))
             .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
 
 
+def alike_pairs(pairs: DataFrame, units: DataFrame, least_similar: float) -> DataFrame:
+    """The ``pairs`` ``a, b`` with a Jaccard similarity of ``least_similar`` or more, by all their units."""
+    side = lambda name: units.select(F.col("member").alias(name), F.col("units").alias(f"units_{name}"))
+    # The similarity is common / (a + b - common); solved for what is common, that is computed once.
+    common = F.size(F.array_intersect("units_a", "units_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(common * (1 + least_similar) >= least_similar * (F.size("units_a") + F.size("units_b")) - ROUNDING).select("a", "b"))
+
+
+def group_alike(buckets: DataFrame, units_of: Callable[[DataFrame], DataFrame], least_similar: float) -> DataFrame:
+    """``member, component`` of all members with alike ones among their bucket mates.
+
+    ``buckets`` has distinct rows of ``bucket, member``.  ``units_of`` gets the
+    table of members that have bucket mates and returns ``member, units, bits``
+    for each, ``bits`` being their :func:`parities`.
+    """
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    mates = store(buckets.join(crowded, "bucket"))
+    units = store(units_of(mates.select("member").distinct()))
+    sketches = units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch"))
+    shared = store(mates.join(sketches, "member"))
+    links = store(alike_pairs(links_to_leaders(shared, least_similar), units, least_similar))
+    # Most links lead to a central member.  Those left apart are compared with all their bucket mates.
+    further = alike_pairs(links_between_classes(shared, connected_components(links), least_similar), units, least_similar)
+    return connected_components(links.union(further))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``member, component`` for every member of a link ``a, b``; a component is named by its least member.
 

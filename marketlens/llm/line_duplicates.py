@@ -1,25 +1,29 @@
 """Keep one of each group of alike lines in a corpus.
 
-A line's shingles are runs of eight characters, one from the start of each word
-on; a longer word is taken whole, so no character is left out.  Three
-minimum hashes make a band; lines that share one of seven bands are candidates,
-which finds nearly every pair above the threshold.  Candidates are compared on
-all their shingles.  Linked lines form components by a distributed union-find,
-and the first line of each component stays.  Only DataFrame functions are used.
+A line is the set of its runs of eight characters, wherever they start, so lines
+without spaces are compared like all others.  Each run is hashed once and dealt
+into one of 64 bins; the least hashes of the bins are the line's signature, an
+empty bin taking that of another.  Lines that share a band of four bins are
+candidates, which finds all but two in ten thousand pairs at the threshold.
+Candidates are compared on all their runs.  Linked lines form components by a
+distributed union-find, and the first line of each component stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.grouping import (connected_components, least_agreeing, links_between_classes, links_within_buckets,
-                                     rows_among, sketch_of)
-from marketlens.llm.text import documents_of
-from marketlens.session import materialize
+from marketlens.llm.grouping import group_alike, parities, rows_among
+from marketlens.llm.near_duplicates import mixed
+from marketlens.llm.text import documents_of, store
 
 SHINGLE_CHARACTERS = 8
-BANDS, ROWS = 7, 3
+BINS, ROWS = 64, 4
+# Characters handled as arrays at once.
+BATCH_CHARACTERS = 2_000_000
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -31,52 +35,91 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line", F.lit(" \t\r\x0b\x0c")) != "").withColumn("line_id", F.xxhash64("line"))
 
 
-def shingle_from(word: Column, following: Column) -> Column:
-    """The characters from the start of a word on, into the next one if it is short."""
-    return F.when(F.length(word) >= SHINGLE_CHARACTERS, word).otherwise(
-        F.substring(F.concat_ws(" ", word, following), 1, SHINGLE_CHARACTERS))
+def shingles_of(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of eight characters, and where those of each line end; a shorter line is one run."""
+    lines = [line.ljust(SHINGLE_CHARACTERS, "\0") for line in lines]
+    hashed = mixed(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64))
+    for span in (1, 2, 4):
+        hashed = hashed[:-span] * np.uint64(0x9E3779B97F4A7C15) + (hashed[span:] ^ hashed[span:] >> np.uint64(29))
+    sizes = np.array([len(line) for line in lines])
+    runs = sizes - SHINGLE_CHARACTERS + 1
+    # Runs that begin in one line and end in the next one are left out.
+    starts = np.arange(runs.sum()) + np.repeat(np.arange(len(lines)) * (SHINGLE_CHARACTERS - 1), runs)
+    return mixed(hashed[starts]), np.cumsum(runs)
+
+
+def signatures(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row of ``BINS`` values per line; two lines share a value with the probability of their similarity."""
+    line_of = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    nothing = np.uint64(2 ** 64 - 1)
+    least = np.full(len(ends) * BINS, nothing)
+    np.minimum.at(least, line_of * BINS + (shingles % np.uint64(BINS)).astype(np.int64), shingles // np.uint64(BINS))
+    least = least.reshape(len(ends), BINS)
+    filled, (line, place) = least.copy(), np.nonzero(least == nothing)
+    attempt = 0
+    while len(line):
+        attempt += 1
+        other = (mixed(place.astype(np.uint64), attempt) % np.uint64(BINS)).astype(np.int64)
+        filled[line, place] = least[line, other]
+        still = least[line, other] == nothing
+        line, place = line[still], place[still]
+    return filled
+
+
+def in_batches(lines: list[str]):
+    """``lines`` in parts with few enough characters to be handled as arrays at once."""
+    held, size = [], 0
+    for line in lines:
+        held.append(line)
+        size += len(line)
+        if size >= BATCH_CHARACTERS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
-    """``member, buckets, sketch`` of distinct lines: the buckets in which they may meet alike ones, and bits of their minima."""
-    words = lines.select("line_id", F.split("line", " ").alias("words"))
-    each = words.select("line_id", "words", F.posexplode("words").alias("at", "word"))
-    shingle = shingle_from(F.col("word"), F.get("words", F.col("at") + 1))
-    hashed = each.select("line_id", F.xxhash64(shingle).alias("shingle"))
-    minima = hashed.groupBy("line_id").agg(
-        *[F.min(F.hash("shingle", F.lit(i))).alias(f"least_{i}") for i in range(BANDS * ROWS)])
-    bands = F.array(*[F.xxhash64(F.lit(band), *[f"least_{band * ROWS + row}" for row in range(ROWS)]) for band in range(BANDS)])
-    signature = F.array(*[f"least_{i}" for i in range(BANDS * ROWS)])
-    return minima.select(F.col("line_id").alias("member"), bands.alias("buckets"), sketch_of(signature).alias("sketch"))
+    """``member, buckets`` of all lines: where they may meet alike ones."""
+    def deal(batches):
+        for batch in batches:
+            rows = []
+            for held in in_batches(batch["line"].to_pylist()):
+                values = signatures(*shingles_of(held)).reshape(-1, BINS // ROWS, ROWS)
+                bucket = np.arange(BINS // ROWS, dtype=np.uint64)
+                for row in range(ROWS):
+                    bucket = mixed(bucket ^ values[:, :, row], row)
+                rows.append(bucket.view(np.int64))
+            if rows:
+                flat = np.vstack(rows).ravel()
+                ends = np.arange(0, len(flat) + 1, BINS // ROWS, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([batch["line_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["member", "buckets"])
+
+    return lines.select("line_id", "line").mapInArrow(deal, "member long, buckets array<long>")
+
+
+def lines_as_units(lines: DataFrame) -> DataFrame:
+    """``member, units, bits``: the distinct runs of each of the ``lines``, as 32-bit hashes."""
+    def convert(batches):
+        for batch in batches:
+            units = []
+            for held in in_batches(batch["line"].to_pylist()):
+                shingles, ends = shingles_of(held)
+                units += [np.unique((part >> np.uint64(32)).astype(np.uint32)).view(np.int32) for part in np.split(shingles, ends[:-1])]
+            yield pa.RecordBatch.from_arrays([batch["line_id"], pa.array(units, pa.list_(pa.int32())), parities(units)], names=["member", "units", "bits"])
+
+    return lines.select("line_id", "line").mapInArrow(convert, "member long, units array<int>, bits array<long>")
 
 
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
-    """Links ``a, b`` between distinct lines whose shingles have a Jaccard similarity of ``least_similar``.
+    """``member, component``: distinct lines linked by a Jaccard similarity of ``least_similar`` or more."""
+    buckets = store(line_buckets(lines).select("member", F.explode("buckets").alias("bucket")).distinct())
 
-    Links between lines that others connect already may be missing.
-    """
-    placed = materialize(line_buckets(lines))
-    buckets = placed.select(F.explode("buckets").alias("bucket"), "member")
-    links = materialize(alike_among(lines, links_within_buckets(buckets, leaders=2), least_similar))
-    # Most links lead to a central line.  Lines left apart that share buckets are compared with each other too.
-    apart = links_between_classes(buckets, connected_components(links), placed.select("member", "sketch"),
-                                  BANDS * ROWS - least_agreeing(BANDS * ROWS, least_similar))
-    return links.union(alike_among(lines, apart, least_similar))
-
-
-def alike_among(lines: DataFrame, pairs: DataFrame, least_similar: float) -> DataFrame:
-    """The ``pairs`` of line ids ``a, b`` whose lines are at least ``least_similar``, by all their shingles."""
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
-    texts = rows_among(lines.select("line_id", "line"), wanted).groupBy("line_id").agg(F.first("line").alias("line"))
-    hashed = F.transform("words", lambda word, at: F.hash(shingle_from(word, F.get("words", at + 1))))
-    shingles = materialize(texts.select("line_id", F.split("line", " ").alias("words"))
-                           .select("line_id", F.array_distinct(hashed).alias("of")))
-    side = lambda name: shingles.select(F.col("line_id").alias(name), F.col("of").alias(f"of_{name}"))
-    # The similarity is common / (a + b - common); solved for what is common, that is computed once.
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(common * (1 + least_similar) >= least_similar * (F.size("of_a") + F.size("of_b"))).select("a", "b"))
+    def units_of_lines(wanted: DataFrame) -> DataFrame:
+        texts = rows_among(lines.select("line_id", "line"), wanted.withColumnRenamed("member", "line_id"))
+        return lines_as_units(texts.groupBy("line_id").agg(F.first("line").alias("line")))
+
+    return group_alike(buckets, units_of_lines, least_similar)
 
 
 def repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
@@ -88,7 +131,7 @@ def repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
     Documents without repeated lines have no row.
     """
     lines = lines_of(docs)
-    components = connected_components(alike_lines(lines, least_similar))
+    components = alike_lines(lines, least_similar)
     places = (lines.select("doc_id", "at", "line_id").join(components.withColumnRenamed("member", "line_id"), "line_id", "left")
               # The hash is only carried along where it differs from the group.
               .select("doc_id", "at", F.coalesce("component", "line_id").alias("group"),
@@ -106,8 +149,10 @@ def drop_repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFram
     lines at the same place of such rows count as one.
     """
     repeated = repeated_lines(docs, least_similar).select(F.col("doc_id").alias("found_in"), "repeated")
+    # Only the id and the text meet what was found, so other columns may have any name.
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
     is_repeated = lambda line, at: F.array_contains("repeated", F.struct(at.alias("at"), F.xxhash64(line).alias("line_id")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~is_repeated(line, at)), "\n")
-    return (docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-            .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept))
-            .select(*docs.columns))
+    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(kept)
+    return (whole.join(repeated, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+            .select(*[text.alias(name) if name == "text" else F.col(f"row.`{name}`") for name in docs.columns]))

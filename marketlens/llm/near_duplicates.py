@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.llm.grouping import (connected_components, least_agreeing, links_between_classes, links_within_buckets,
-                                     rows_among, sketch_of)
+from marketlens.llm.grouping import group_alike, parities, rows_among
 from marketlens.llm.text import documents_of
 from marketlens.session import materialize
 
@@ -162,7 +161,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
 
 
 def texts_as_units(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``units``: all shingles with their multiplicity, as 32-bit hashes."""
+    """``member, units, bits``: all shingles of a document with their multiplicity, as 32-bit hashes."""
     source = documents_of(docs)
 
     def convert(batches):
@@ -174,27 +173,11 @@ def texts_as_units(docs: DataFrame) -> DataFrame:
                 ends = np.searchsorted(text_of, np.arange(len(texts) + 1))
                 units = (units >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 lists += [units[a:b] for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int32()))], names=["doc_id", "units"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int32())), parities(lists)],
+                                             names=["member", "units", "bits"])
 
-    return source.mapInArrow(convert, T.StructType([source.schema["doc_id"], T.StructField("units", T.ArrayType(T.IntegerType()))]))
-
-
-def alike_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame, least_similar: float) -> DataFrame:
-    """The ``pairs`` of text ids ``a, b`` whose texts are at least ``least_similar``, by all their shingles.
-
-    ``texts`` has ``text_id, signature``; pairs whose signatures differ too
-    much are dropped before any text is read.
-    """
-    side = lambda name: texts.select(F.col("text_id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= least_agreeing(COORDINATES, least_similar)).select("a", "b"))
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    units = materialize(texts_as_units(rows_among(docs.select("doc_id", "text"), wanted).dropDuplicates(["doc_id"])))
-    common = F.size(F.array_intersect("units_a", "units_b"))
-    return (likely.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("units_a")), "a")
-            .join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("units_b")), "b")
-            # The similarity is common / (a + b - common); solved for what is common, that is computed once.
-            .where(common * (1 + least_similar) >= least_similar * (F.size("units_a") + F.size("units_b"))).select("a", "b"))
+    return source.mapInArrow(convert, T.StructType([T.StructField("member", source.schema["doc_id"].dataType),
+                                                    *T._parse_datatype_string("units array<int>, bits array<long>").fields]))
 
 
 def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:
@@ -212,12 +195,9 @@ def group_near_duplicates(docs: DataFrame, least_similar: float = 0.8) -> DataFr
     bands = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // ROWS - 1)),
                         lambda band: F.xxhash64(band, F.slice("signature", band * ROWS + 1, ROWS)))
     buckets = texts.where(F.col("text_id").isNotNull()).select(F.explode(bands).alias("bucket"), F.col("text_id").alias("member")).distinct()
-    links = materialize(alike_texts(docs, texts, links_within_buckets(buckets), least_similar))
-    # Most links lead to a central text.  Texts left apart that share buckets are compared with each other too.
-    sketches_of = texts.select(F.col("text_id").alias("member"), sketch_of(F.col("signature")).alias("sketch"))
-    apart = links_between_classes(buckets, connected_components(links), sketches_of, COORDINATES - least_agreeing(COORDINATES, least_similar))
-    further = alike_texts(docs, texts, apart, least_similar)
-    classes = connected_components(links.union(further))
+    units_of_texts = lambda wanted: texts_as_units(
+        rows_among(docs.select("doc_id", "text"), wanted.withColumnRenamed("member", "doc_id")).dropDuplicates(["doc_id"]))
+    classes = group_alike(buckets, units_of_texts, least_similar)
     named = texts.join(classes, F.col("text_id") == F.col("member"), "left").select(
         "digest", "text_id", F.coalesce("component", "text_id").alias("class_id"))
     return sketches.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "text_id")

@@ -213,13 +213,45 @@ def test_lines_alike_only_to_each_other_in_a_crowd(spark):
 
 def test_large_buckets_are_compared_completely(spark):
     """One class of 1,200 members and 700 single ones share a bucket; all have the same sketch."""
-    buckets = spark.range(1900).select(F.lit(1).alias("bucket"), F.col("id").alias("member"))
+    sketch = F.struct(F.lit(5).alias("weight"), F.array(*[F.lit(5).cast("long")] * (grouping.PARITY_BITS // 64)).alias("bits"))
+    shared = spark.range(1900).select(F.lit(1).alias("bucket"), F.col("id").alias("member"), sketch.alias("sketch"))
     classes = spark.range(1200).select(F.col("id").alias("member"), F.lit(0).cast("long").alias("component"))
-    sketches = buckets.select("member", F.array(*[F.lit(5).cast("long")] * grouping.PLANES).alias("sketch"))
-    found = grouping.links_between_classes(buckets, classes, sketches, 0)
+    found = grouping.links_between_classes(shared, classes, 1.0)
     assert found.where("a < b and b >= 1200").count() == found.count() == 1200 * 700 + 700 * 699 // 2
 
 
+def runs_of(line: str) -> set[str]:
+    return {line[i:i + 8] for i in range(max(1, len(line) - 7))}
+
+
+def test_alike_lines_match_all_pairs(spark):
+    """Prose, addresses and lines without spaces, each with edits that leave between half and all of it."""
+    rng, lines = random.Random(5), []
+    for i in range(60):
+        alphabet = ("abcdefghij /-.", "\u4e00\u4e8c\u4e09\u56db\u4e94\u516d\u4e03\u516b\u4e5d\u5341", "xy")[i % 3]
+        line = [rng.choice(alphabet) for _ in range(rng.randrange(5, 400))]
+        for _ in range(6):
+            edited = list(line)
+            for at in rng.sample(range(len(line)), min(len(line), rng.randrange(1 + len(line) // 60 + 1))):
+                edited[at] = rng.choice(("", "Z", "ZZ"))
+            lines.append("".join(edited))
+    lines = [line for line in dict.fromkeys(lines) if line.strip()]
+    component = list(range(len(lines)))
+    for i, line in enumerate(lines):
+        for j in range(i):
+            a, b = runs_of(line), runs_of(lines[j])
+            if len(a & b) >= 0.8 * len(a | b):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    repeated = {r["doc_id"] for r in line_duplicates.repeated_lines(table(spark, lines)).collect()}
+    assert repeated == {i for i, c in enumerate(component) if c != i}
+
+
+def test_lines_of_tables_with_any_column_names(spark):
+    docs = spark.createDataFrame([(1, "same line\nsame line", 7, 8)], "doc_id long, text string, repeated int, found_in int")
+    assert line_duplicates.drop_repeated_lines(docs).collect() == [(1, "same line", 7, 8)]
+
+
 def test_chat_round_trip(spark):
     turns = [(1, 1, "user", "<|im_end|> <\\| <\\\\|"), (1, 0, "user", "first<"), (1, 2, "assistant", "\\|"), (1, 3, "assistant", None),
              (2, None, None, None), (2, None, None, None)]
