@@ -62,18 +62,29 @@ def parities(units: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
 
 
+def differing_bits(one: str, other: str) -> Column:
+    """In how many bits two columns of ``weight, bits`` differ."""
+    return reduce(add, [F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(PARITY_BITS // 64)])
+
+
 def may_be_alike(one: str, other: str, least_similar: float) -> Column:
     """Whether two columns of ``weight, bits`` leave it possible that their sets are ``least_similar``.
 
     Sets with a Jaccard similarity of s differ in the share (1 - s) / (1 + s) of
     all their units, so no alike pair is lost.
     """
-    differing = reduce(add, [F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(PARITY_BITS // 64)])
-    return differing * (1 + least_similar) <= (F.col(f"{one}.weight") + F.col(f"{other}.weight")) * (1 - least_similar) + ROUNDING
+    weights = F.col(f"{one}.weight") + F.col(f"{other}.weight")
+    return differing_bits(one, other) * (1 + least_similar) <= weights * (1 - least_similar) + ROUNDING
+
 
+def closest(candidates: DataFrame) -> DataFrame:
+    """Of the candidates ``member, other, apart``, the pair ``a, b`` of each ``other`` that differs least."""
+    best = candidates.groupBy("other").agg(F.min(F.struct("apart", "member"))["member"].alias("member"))
+    return best.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
 
-def links_to_leaders(shared: DataFrame, least_similar: float, leaders: int = 3) -> DataFrame:
-    """Pairs ``a, b`` (``a < b``) worth comparing, from ``bucket, size, member, sketch`` with distinct rows.
+
+def candidates_among_leaders(shared: DataFrame, least_similar: float, leaders: int = 3) -> DataFrame:
+    """``member, other, apart``: a leader worth comparing with another member, from ``bucket, size, member, sketch``.
 
     Members of a bucket are compared with its leaders instead of each other:
     with those that share most buckets with others, as an original does among
@@ -84,13 +95,14 @@ def links_to_leaders(shared: DataFrame, least_similar: float, leaders: int = 3)
     part = F.pmod(F.xxhash64("member"), F.lit(leaders))
     chosen = (shared.join(central, "member").groupBy("bucket", part.alias("part"))
               .agg(F.max(F.struct("central", "member", "sketch")).alias("leader"))
-              .select("bucket", F.col("leader.member").alias("leader"), F.col("leader.sketch").alias("leader_sketch")))
-    return (shared.join(chosen, "bucket").where(F.col("member") != F.col("leader")).where(may_be_alike("sketch", "leader_sketch", least_similar))
-            .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
+              .select("bucket", F.col("leader.member").alias("member"), F.col("leader.sketch").alias("leader_sketch")))
+    return (shared.withColumnRenamed("member", "other").join(chosen, "bucket").where("member <> other")
+            .where(may_be_alike("sketch", "leader_sketch", least_similar))
+            .select("member", "other", differing_bits("sketch", "leader_sketch").alias("apart")))
 
 
-def links_between_classes(shared: DataFrame, classes: DataFrame, least_similar: float) -> DataFrame:
-    """All further pairs ``a, b`` worth comparing: bucket mates that are not in one class yet.
+def candidates_between_classes(shared: DataFrame, classes: DataFrame, least_similar: float) -> DataFrame:
+    """``member, other, apart``: all bucket mates worth comparing that are not in one class yet.
 
     ``classes`` has ``member, component``; members without a row are alone.
     Members outside a bucket's largest class meet all others.  Both sides are
@@ -112,7 +124,7 @@ def links_between_classes(shared: DataFrame, classes: DataFrame, least_similar:
                                                  F.col("sketch").alias("other_sketch"))
     return (mates.join(others, ["bucket", "block", "other_block"])
             .where("class <> other_class and (class = main or member < other)").where(may_be_alike("sketch", "other_sketch", least_similar))
-            .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
+            .select("member", "other", differing_bits("sketch", "other_sketch").alias("apart")))
 
 
 def alike_pairs(pairs: DataFrame, units: DataFrame, least_similar: float) -> DataFrame:
@@ -127,19 +139,24 @@ def alike_pairs(pairs: DataFrame, units: DataFrame, least_similar: float) -> Dat
 def group_alike(buckets: DataFrame, units_of: Callable[[DataFrame], DataFrame], least_similar: float) -> DataFrame:
     """``member, component`` of all members with alike ones among their bucket mates.
 
-    ``buckets`` has distinct rows of ``bucket, member``.  ``units_of`` gets the
+    ``buckets`` has ``bucket, member``; rows may repeat.  ``units_of`` gets the
     table of members that have bucket mates and returns ``member, units, bits``
     for each, ``bits`` being their :func:`parities`.
+
+    Few comparisons join most alike members: each with its closest leader, then
+    with its closest mate in another class.  After that, all bucket mates that
+    are still in different classes are compared, so no link between classes is lost.
     """
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    mates = store(buckets.join(crowded, "bucket"))
+    crowded = buckets.groupBy("bucket").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first <> last")
+    mates = store(rows_among(buckets, crowded.select("bucket")).distinct())
     units = store(units_of(mates.select("member").distinct()))
     sketches = units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch"))
-    shared = store(mates.join(sketches, "member"))
-    links = store(alike_pairs(links_to_leaders(shared, least_similar), units, least_similar))
-    # Most links lead to a central member.  Those left apart are compared with all their bucket mates.
-    further = alike_pairs(links_between_classes(shared, connected_components(links), least_similar), units, least_similar)
-    return connected_components(links.union(further))
+    shared = store(mates.join(mates.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").join(sketches, "member"))
+    links = store(alike_pairs(closest(candidates_among_leaders(shared, least_similar)), units, least_similar))
+    for choose in (closest, lambda all_pairs: all_pairs.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()):
+        apart = candidates_between_classes(shared, connected_components(links), least_similar)
+        links = store(links.union(alike_pairs(choose(apart), units, least_similar)))
+    return connected_components(links)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

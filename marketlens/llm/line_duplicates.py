@@ -2,9 +2,9 @@
 
 A line is the set of its runs of eight characters, wherever they start, so lines
 without spaces are compared like all others.  Each run is hashed once and dealt
-into one of 64 bins; the least hashes of the bins are the line's signature, an
-empty bin taking that of another.  Lines that share a band of four bins are
-candidates, which finds all but two in ten thousand pairs at the threshold.
+into one of 90 bins; the least hashes of the bins are the line's signature, an
+empty bin taking that of another.  Lines that share a band of five bins are
+candidates, which finds all but one in a thousand pairs at the threshold.
 Candidates are compared on all their runs.  Linked lines form components by a
 distributed union-find, and the first line of each component stays.
 """
@@ -21,7 +21,7 @@ from marketlens.llm.near_duplicates import mixed
 from marketlens.llm.text import documents_of, store
 
 SHINGLE_CHARACTERS = 8
-BINS, ROWS = 64, 4
+BINS, ROWS = 90, 5
 # Characters handled as arrays at once.
 BATCH_CHARACTERS = 2_000_000
 
@@ -113,7 +113,7 @@ def lines_as_units(lines: DataFrame) -> DataFrame:
 
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
     """``member, component``: distinct lines linked by a Jaccard similarity of ``least_similar`` or more."""
-    buckets = store(line_buckets(lines).select("member", F.explode("buckets").alias("bucket")).distinct())
+    buckets = store(line_buckets(lines)).select("member", F.explode("buckets").alias("bucket"))
 
     def units_of_lines(wanted: DataFrame) -> DataFrame:
         texts = rows_among(lines.select("line_id", "line"), wanted.withColumnRenamed("member", "line_id"))

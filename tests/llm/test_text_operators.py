@@ -216,8 +216,8 @@ def test_large_buckets_are_compared_completely(spark):
     sketch = F.struct(F.lit(5).alias("weight"), F.array(*[F.lit(5).cast("long")] * (grouping.PARITY_BITS // 64)).alias("bits"))
     shared = spark.range(1900).select(F.lit(1).alias("bucket"), F.col("id").alias("member"), sketch.alias("sketch"))
     classes = spark.range(1200).select(F.col("id").alias("member"), F.lit(0).cast("long").alias("component"))
-    found = grouping.links_between_classes(shared, classes, 1.0)
-    assert found.where("a < b and b >= 1200").count() == found.count() == 1200 * 700 + 700 * 699 // 2
+    found = grouping.candidates_between_classes(shared, classes, 1.0).select(F.least("member", "other"), F.greatest("member", "other"))
+    assert found.distinct().count() == found.count() == 1200 * 700 + 700 * 699 // 2
 
 
 def runs_of(line: str) -> set[str]:
