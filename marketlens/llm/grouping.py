@@ -27,6 +27,9 @@ BLOCK_MEMBERS = 500
 PARITY_BITS = 1024
 # Sets that are exactly as alike as asked for must not be lost to rounding.
 ROUNDING = 1e-6
+# A member's number of units and its bits, each a column of its own, which makes comparing pairs many times faster.
+SKETCH = ["weight", *[f"bits_{i}" for i in range(PARITY_BITS // 64)]]
+OTHER = {name: f"other_{name}" for name in SKETCH}
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -62,19 +65,19 @@ def parities(units: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
 
 
-def differing_bits(one: str, other: str) -> Column:
-    """In how many bits two columns of ``weight, bits`` differ."""
-    return reduce(add, [F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(PARITY_BITS // 64)])
+def differing_bits() -> Column:
+    """In how many bits the columns ``SKETCH`` and ``OTHER`` differ."""
+    return reduce(add, [F.bit_count(F.col(name).bitwiseXOR(F.col(OTHER[name]))) for name in SKETCH[1:]])
 
 
-def may_be_alike(one: str, other: str, least_similar: float) -> Column:
-    """Whether two columns of ``weight, bits`` leave it possible that their sets are ``least_similar``.
+def may_be_alike(least_similar: float) -> Column:
+    """Whether ``SKETCH`` and ``OTHER`` leave it possible that their sets are ``least_similar``.
 
     Sets with a Jaccard similarity of s differ in the share (1 - s) / (1 + s) of
     all their units, so no alike pair is lost.
     """
-    weights = F.col(f"{one}.weight") + F.col(f"{other}.weight")
-    return differing_bits(one, other) * (1 + least_similar) <= weights * (1 - least_similar) + ROUNDING
+    weights = F.col("weight") + F.col("other_weight")
+    return differing_bits() <= F.floor((weights * (1 - least_similar) + ROUNDING) / (1 + least_similar))
 
 
 def closest(candidates: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def closest(candidates: DataFrame) -> DataFrame:
 
 
 def candidates_among_leaders(shared: DataFrame, least_similar: float, leaders: int = 3) -> DataFrame:
-    """``member, other, apart``: a leader worth comparing with another member, from ``bucket, size, member, sketch``.
+    """``member, other, apart``: a leader worth comparing with another member, from ``bucket, size, member`` and ``SKETCH``.
 
     Members of a bucket are compared with its leaders instead of each other:
     with those that share most buckets with others, as an original does among
@@ -94,11 +97,10 @@ def candidates_among_leaders(shared: DataFrame, least_similar: float, leaders: i
     central = shared.groupBy("member").agg(F.sum("size").alias("central"))
     part = F.pmod(F.xxhash64("member"), F.lit(leaders))
     chosen = (shared.join(central, "member").groupBy("bucket", part.alias("part"))
-              .agg(F.max(F.struct("central", "member", "sketch")).alias("leader"))
-              .select("bucket", F.col("leader.member").alias("member"), F.col("leader.sketch").alias("leader_sketch")))
+              .agg(F.max(F.struct("central", "member", *SKETCH)).alias("leader"))
+              .select("bucket", "leader.member", *[F.col(f"leader.{name}").alias(other) for name, other in OTHER.items()]))
     return (shared.withColumnRenamed("member", "other").join(chosen, "bucket").where("member <> other")
-            .where(may_be_alike("sketch", "leader_sketch", least_similar))
-            .select("member", "other", differing_bits("sketch", "leader_sketch").alias("apart")))
+            .where(may_be_alike(least_similar)).select("member", "other", differing_bits().alias("apart")))
 
 
 def candidates_between_classes(shared: DataFrame, classes: DataFrame, least_similar: float) -> DataFrame:
@@ -109,7 +111,7 @@ def candidates_between_classes(shared: DataFrame, classes: DataFrame, least_simi
     dealt into blocks, so no task gets a whole large bucket.
     """
     named = shared.join(classes, "member", "left").select(
-        "bucket", "member", "sketch", F.coalesce("component", "member").alias("class"))
+        "bucket", "member", *SKETCH, F.coalesce("component", "member").alias("class"))
     mixed = (named.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
              .agg(F.count("*").alias("classes"), F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("main"))
              .where("classes > 1").select("bucket", "main.class", "size", (F.col("size") - F.col("main.n")).alias("apart"))
@@ -118,13 +120,13 @@ def candidates_between_classes(shared: DataFrame, classes: DataFrame, least_simi
     blocks = lambda size: F.floor((F.col(size) - 1) / BLOCK_MEMBERS).cast("int") + 1
     own = lambda size: F.pmod(F.xxhash64("member"), blocks(size)).cast("int")
     each = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
-    mates = dealt.select("bucket", own("size").alias("block"), each("apart").alias("other_block"), "member", "class", "main", "sketch")
+    mates = dealt.select("bucket", own("size").alias("block"), each("apart").alias("other_block"), "member", "class", "main", *SKETCH)
     others = dealt.where("class <> main").select("bucket", each("size").alias("block"), own("apart").alias("other_block"),
                                                  F.col("member").alias("other"), F.col("class").alias("other_class"),
-                                                 F.col("sketch").alias("other_sketch"))
+                                                 *[F.col(name).alias(other) for name, other in OTHER.items()])
     return (mates.join(others, ["bucket", "block", "other_block"])
-            .where("class <> other_class and (class = main or member < other)").where(may_be_alike("sketch", "other_sketch", least_similar))
-            .select("member", "other", differing_bits("sketch", "other_sketch").alias("apart")))
+            .where("class <> other_class and (class = main or member < other)").where(may_be_alike(least_similar))
+            .select("member", "other", differing_bits().alias("apart")))
 
 
 def alike_pairs(pairs: DataFrame, units: DataFrame, least_similar: float) -> DataFrame:
@@ -150,7 +152,7 @@ def group_alike(buckets: DataFrame, units_of: Callable[[DataFrame], DataFrame],
     crowded = buckets.groupBy("bucket").agg(F.min("member").alias("first"), F.max("member").alias("last")).where("first <> last")
     mates = store(rows_among(buckets, crowded.select("bucket")).distinct())
     units = store(units_of(mates.select("member").distinct()))
-    sketches = units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch"))
+    sketches = units.select("member", F.size("units").alias("weight"), *[F.col("bits")[i].alias(name) for i, name in enumerate(SKETCH[1:])])
     shared = store(mates.join(mates.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").join(sketches, "member"))
     links = store(alike_pairs(closest(candidates_among_leaders(shared, least_similar)), units, least_similar))
     for choose in (closest, lambda all_pairs: all_pairs.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()):

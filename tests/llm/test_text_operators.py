@@ -213,8 +213,8 @@ def test_lines_alike_only_to_each_other_in_a_crowd(spark):
 
 def test_large_buckets_are_compared_completely(spark):
     """One class of 1,200 members and 700 single ones share a bucket; all have the same sketch."""
-    sketch = F.struct(F.lit(5).alias("weight"), F.array(*[F.lit(5).cast("long")] * (grouping.PARITY_BITS // 64)).alias("bits"))
-    shared = spark.range(1900).select(F.lit(1).alias("bucket"), F.col("id").alias("member"), sketch.alias("sketch"))
+    sketch = [F.lit(5).cast("long").alias(name) for name in grouping.SKETCH]
+    shared = spark.range(1900).select(F.lit(1).alias("bucket"), F.col("id").alias("member"), *sketch)
     classes = spark.range(1200).select(F.col("id").alias("member"), F.lit(0).cast("long").alias("component"))
     found = grouping.candidates_between_classes(shared, classes, 1.0).select(F.least("member", "other"), F.greatest("member", "other"))
     assert found.distinct().count() == found.count() == 1200 * 700 + 700 * 699 // 2
