@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import anomaly, breakdowns, marts, pipelines, profiling, reports, star, validation
+from marketlens.plans import anomaly, breakdowns, cleaning, marts, pipelines, planning, profiling, reports, star, validation
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure, materialize, output_root
 from marketlens.sources.raw import read_raw
@@ -596,3 +596,25 @@ def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         rfm_summary(spark, data_dir), cohort_summary(spark, data_dir), product_performance(spark, data_dir),
         category_performance(spark, data_dir), seller_performance(spark, data_dir), region_performance(spark, data_dir),
         monthly_metrics(spark, data_dir), business_metrics(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered sales by month, province and category, with every subtotal."""
+    m = model(spark, data_dir)
+    return planning.sales_cube(m.items, m.fact_orders, m.customers, m.products)
+
+
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that wait for approval, hand-over or delivery, and overdue ones, per day."""
+    return planning.order_backlog(model(spark, data_dir).orders)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items expected to be bought per category and day over the next four weeks."""
+    m = model(spark, data_dir)
+    return planning.demand_forecast(m.items, m.orders, m.products)
+
+
+def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which raw rows pass all error-severity data tests and which don't, with counts per table."""
+    return cleaning.clean_raw_tables(raw_tables(spark, data_dir), output_root(spark))

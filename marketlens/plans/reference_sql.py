@@ -989,3 +989,34 @@ SELECT a.category AS category_a, b.category AS category_b, count(*) AS people_bo
        count(*)::DOUBLE * (SELECT count(DISTINCT person) FROM bought) / (any_value(pa.n)::DOUBLE * any_value(pb.n)) AS lift
 FROM bought a JOIN bought b ON a.person = b.person AND a.category < b.category
 JOIN people pa ON pa.category = a.category JOIN people pb ON pb.category = b.category GROUP BY 1, 2"""
+
+SALES_CUBE_SQL = STAGED_TABLES + """
+, sold AS (
+    SELECT CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS month, c.province, p.product_category_name,
+           f.order_id, c.customer_unique_id, i.price + i.freight_value AS revenue
+    FROM stg_items i JOIN fact f ON i.order_id = f.order_id
+    LEFT JOIN stg_customers c ON f.customer_id = c.customer_id LEFT JOIN stg_products p ON i.product_id = p.product_id
+    WHERE f.order_status = 'delivered')
+SELECT month, province, product_category_name, grouping(month) = 1 AS all_months, grouping(province) = 1 AS all_provinces,
+       grouping(product_category_name) = 1 AS all_categories, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_unique_id) AS people, count(*) AS units, sum(revenue) AS revenue
+FROM sold GROUP BY CUBE (month, province, product_category_name)"""
+
+ORDER_BACKLOG_SQL = STAGED_TABLES + """
+, o AS (
+    SELECT CAST(order_purchase_timestamp AS DATE) AS bought, CAST(order_approved_at AS DATE) AS approved,
+           CAST(order_delivered_carrier_date AS DATE) AS handed, CAST(order_delivered_customer_date AS DATE) AS delivered,
+           CAST(order_estimated_delivery_date AS DATE) AS promised
+    FROM stg_orders
+    WHERE order_purchase_timestamp IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+      AND NOT (coalesce(order_status, '') = 'delivered' AND order_delivered_customer_date IS NULL)),
+days AS (SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 DAY)) AS DATE) AS day FROM o),
+waiting AS (
+    SELECT d.day, o.bought IS NOT NULL AS open, coalesce(o.handed <= d.day, false) AS handed,
+           coalesce(o.approved <= d.day, false) AS approved, coalesce(o.promised <= d.day, false) AS late
+    FROM days d LEFT JOIN o ON o.bought <= d.day AND (o.delivered IS NULL OR o.delivered > d.day))
+SELECT day, count(*) FILTER (open AND NOT handed AND NOT approved) AS awaiting_approval,
+       count(*) FILTER (open AND NOT handed AND approved) AS awaiting_handover,
+       count(*) FILTER (open AND handed) AS in_transit, count(*) FILTER (open) AS open_orders,
+       count(*) FILTER (open AND late) AS overdue
+FROM waiting GROUP BY day"""

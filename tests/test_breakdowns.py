@@ -16,6 +16,8 @@ CASES = [
     (jobs.delivery_routes, ref.DELIVERY_ROUTES_SQL),
     (jobs.category_delay_reviews, ref.CATEGORY_DELAY_REVIEWS_SQL),
     (jobs.categories_bought_together, ref.CATEGORIES_BOUGHT_TOGETHER_SQL),
+    (jobs.sales_cube, ref.SALES_CUBE_SQL),
+    (jobs.order_backlog, ref.ORDER_BACKLOG_SQL),
 ]
 
 
