@@ -113,6 +113,36 @@ def test_licenses_word_for_word_and_changed(spark):
     assert (rows[10]["n_base"], rows[10]["last_word"]) == (3, 4)
 
 
+def test_licenses_with_one_word_added_or_left_out(spark):
+    texts, labels = [], []
+    for notice, label in licenses.NOTICES.items():
+        words = notice.split()
+        for at in range(1, len(words) - 1):
+            # Version numbers and the licence's name tell licences apart, so only other words are left out.
+            fewer = words[:at] + words[at + 1:]
+            for changed in [words[:at] + ["new"] + words[at:], *([fewer] if words[at] in ("under", "the", "license", "is", "and", "of") else [])]:
+                if 1 - edits(" ".join(changed), notice) / max(len(" ".join(changed)), len(notice)) >= 0.8:
+                    texts.append(f"{prose(at, 7)} {' '.join(changed)} {prose(at + 50, 7)}")
+                    labels.append(label)
+    texts += ["plain words of the text", "plain words of the text"]
+    docs = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < len(labels), F.col("doc_id")))
+    rows = licenses.scan_licenses(docs).collect()
+    found = {r["doc_id"]: r["labels"].split(",") for r in rows if r["doc_id"] is not None}
+    assert len(rows) == len(texts) and len(labels) > 60
+    assert [i for i, label in enumerate(labels) if label not in found[i]] == []
+    assert [r["labels"] for r in rows if r["doc_id"] is None] == ["", ""]
+
+
+def edits(a, b):
+    """Edit distance by the textbook table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_toxicity_on_held_out_documents(spark):
     # "grumbo" and its inflections stand for abuse.
     texts = [prose(i, 60) + (f" grumbo{WORDS[i % 7]} grumbo" if i % 5 == 0 else "") for i in range(600)]
