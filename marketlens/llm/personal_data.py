@@ -1,17 +1,21 @@
-"""Find personal data by fixed patterns, and further identifiers by the labels in front of them.
+"""Find personal data by fixed patterns, and further identifiers by the words in front of them.
 
 Four kinds have a fixed form: e-mail and IP addresses, card and phone numbers.
 Access keys of well-known forms join them as seeds.  Other identifiers have no
-form to search for, but the same labels stand before them as before known ones
-(``token = "..."``).  Labels and the forms of the values behind them make a
-graph: a label is trusted by the forms it introduces, a form by the labels that
-introduce it and by the seeds of that form.  Trust is passed on a few times;
-what stands behind trusted labels is then reported too.
+form to search for, but the same words or labels stand before them as before
+known ones (``passport number ...``, ``token = "..."``).  The words before every
+value, and what the value is made of, are its patterns.  Values and patterns
+make a graph: a pattern is trusted by the values that it extracts, a value by
+its patterns, and seeds always.  Trust is passed on a few times; what stands
+behind trusted words is then reported too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import deque
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,12 +36,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,})(?![0-9A-Za-z])")
 
-# A value behind a sign, and the label before the sign.
-VALUE = re.compile(r"(\x20?[=:]\x20?[\"']?)([^\s\"',;=:]{6,})")
-LABEL = re.compile(r"[^\W\d_]{2,}$")
+# Runs that may be identifiers, and the label or the two words in front of them.
+VALUE = re.compile(r"[^\s\"',;=:<>()]{6,}")
+CONTEXT = re.compile(r"([^\W\d_]+\s?[=:]|[^\W\d_]+\s[^\W\d_]+)[\s\"'(]*$")
 
 SPAN = "struct<kind:string,start:int,end:int>"
-MENTION = "struct<label:string,form:string,seed:boolean,start:int,end:int>"
+MENTION = "struct<context:string,form:string,value:bigint,seed:boolean,start:int,end:int>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -84,75 +88,93 @@ def form_of(value: str) -> str:
     return "mixed"
 
 
-def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, bool, int, int]]:
-    """``label, form, seed, start, end`` of values with a digit or @ that stand behind a label."""
+def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, bool, int, int]]:
+    """``context, form, value, seed, start, end`` of seeds and of runs with a digit or @, where words stand before them.
+
+    ``value`` is a digest.
+    """
+    if not (DIGIT.search(text) or "@" in text):
+        return []
+    places = {(start, end): True for _, start, end in spans}
+    taken = deque(sorted(places))
+    for m in VALUE.finditer(text):
+        value = m.group().rstrip(".!?")
+        if len(value) >= 6 and (DIGIT.search(value) or "@" in value):
+            end = m.start() + len(value)
+            # Seeds are few and sorted; those that end before this run are done with.
+            while taken and taken[0][1] <= m.start():
+                taken.popleft()
+            if not any(m.start() < stop for _, stop in takewhile(lambda seed: seed[0] < end, taken)):
+                places[m.start(), end] = False
     found = []
-    for m in VALUE.finditer(text) if "=" in text or ":" in text else ():
-        value = m.group(2).rstrip(".!?)")
-        label = LABEL.search(text, max(0, m.start() - 40), m.start())
-        if label and (DIGIT.search(value) or "@" in value):
-            start = m.start(2)
-            end = start + len(value)
-            seed = any(s < end and start < e for _, s, e in spans)
-            found.append((label.group().lower() + m.group(1), form_of(value), seed, start, end))
+    for (start, end), seed in places.items():
+        before = CONTEXT.search(text[max(0, start - 40):start])
+        if before:
+            value = text[start:end]
+            digest = int.from_bytes(hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+            found.append(("".join(before.group(1).lower().split()) if before.group(1)[-1] in "=:" else
+                          " ".join(before.group(1).lower().split()), form_of(value), digest, seed, start, end))
     return found
 
 
-def trusted_labels(found: DataFrame, rounds: int = 4, least_trust: float = 0.5) -> DataFrame:
-    """Labels whose values are personal data: ``label, trust``.
+def trusted_contexts(found: DataFrame, rounds: int = 6, least_trust: float = 0.5) -> DataFrame:
+    """Words and labels whose values are personal data: ``context, trust``.
 
-    ``found`` has ``label, form, seed``.  Two doubtful mentions are added to
-    each label, so one that occurs once or twice is never trusted.
+    ``found`` has ``context, form, value, seed``.  A pattern's trust is the mean
+    trust of its distinct values, with two doubtful ones added, so one that
+    extracts a single value is never trusted.  A value's trust is the mean of
+    its patterns', and 1 for a seed.
     """
-    edges = materialize(found.groupBy("label", "form").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds")))
-    # There are five forms, so their trust is a handful of numbers.
-    trust = {r["form"]: r["trust"] for r in
-             edges.groupBy("form").agg((F.sum("seeds") / F.sum("n")).alias("trust")).collect()}
+    patterns = F.explode(F.array(F.struct(F.lit(True).alias("is_context"), F.col("context").alias("pattern")),
+                                 F.struct(F.lit(False).alias("is_context"), F.col("form").alias("pattern"))))
+    edges = materialize(found.select("value", "seed", patterns.alias("p")).groupBy("value", "p.is_context", "p.pattern")
+                        .agg(F.max("seed").alias("seed")))
+    score = lambda trusts: trusts.groupBy("is_context", "pattern").agg((F.sum("trust") / (F.count("*") + 2)).alias("trust"))
+    trust = score(edges.withColumn("trust", F.col("seed").cast("double")))
     for _ in range(rounds):
-        by_form = F.coalesce(*[F.when(F.col("form") == form, value) for form, value in trust.items()], F.lit(0.0))
-        labels = edges.groupBy("label").agg(
-            (F.sum(F.col("seeds") + (F.col("n") - F.col("seeds")) * by_form) / (F.sum("n") + 2)).alias("trust"))
-        trust = {r["form"]: r["trust"] for r in edges.join(labels, "label").groupBy("form").agg(
-            (F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("trust")).collect()}
-    return labels.where(F.col("trust") >= least_trust)
+        values = (edges.join(trust, ["is_context", "pattern"]).groupBy("value")
+                  .agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("trust")).alias("trust")))
+        trust = score(edges.join(values, "value"))
+    return trust.where(F.col("is_context") & (F.col("trust") >= least_trust)).select(F.col("pattern").alias("context"), "trust")
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 4, least_trust: float = 0.5) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = 6, least_trust: float = 0.5) -> DataFrame:
     """``doc_id`` and the ``spans`` (``kind, start, end``) found in each whole text.
 
     Spans are sorted by start, then by kind as listed in ``KINDS``; positions
     count characters and the end is exclusive.  ``known`` holds those of the
-    four fixed kinds only.  A NULL or empty text has none.
+    four fixed kinds only.  A NULL or empty text has none.  Every row gets a
+    row, also where ids are repeated or missing.
     """
     source = documents_of(docs)
     schema = T.StructType([source.schema["doc_id"], *T._parse_datatype_string(
         f"spans array<{SPAN}>, mentions array<{MENTION}>").fields])
+    # Arrow types of the two lists, field by field.
+    types = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "boolean": pa.bool_()}
+    lists = [[(f.name, types[f.dataType.simpleString()]) for f in schema[name].dataType.elementType] for name in ("spans", "mentions")]
 
     def scan(batches):
         for batch in batches:
-            spans, labelled = [], []
+            spans, near = [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 spans.append(known_spans(text))
-                labelled.append(mentions(text, spans[-1]))
-            structs = lambda rows, names, types: pa.array(
-                [[dict(zip(names, item)) for item in row] for row in rows],
-                pa.list_(pa.struct(list(zip(names, types)))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), structs(spans, ("kind", "start", "end"), (pa.string(), pa.int32(), pa.int32())),
-                 structs(labelled, ("label", "form", "seed", "start", "end"),
-                         (pa.string(), pa.string(), pa.bool_(), pa.int32(), pa.int32()))], names=schema.fieldNames())
-
-    found = materialize(source.mapInArrow(scan, schema))
-    behind_labels = found.select("doc_id", F.explode("mentions").alias("mention")).select("doc_id", "mention.*")
-    new = (behind_labels.where(~F.col("seed")).join(trusted_labels(behind_labels, rounds, least_trust), "label")
-           .groupBy("doc_id").agg(F.collect_list(F.struct(F.lit("labelled").alias("kind"), "start", "end")).alias("new")))
+                near.append(mentions(text, spans[-1]))
+            columns = [pa.array([[dict(zip(dict(fields), item)) for item in row] for row in rows], pa.list_(pa.struct(fields)))
+                       for rows, fields in zip((spans, near), lists)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=schema.fieldNames())
+
+    # Stored with the rows' numbers, so that these stay the same.
+    found = materialize(source.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id()))
+    near = found.select("row", F.explode("mentions").alias("mention")).select("row", "mention.*")
+    new = (near.where(~F.col("seed")).join(trusted_contexts(near, rounds, least_trust), "context")
+           .groupBy("row").agg(F.collect_list(F.struct(F.lit("labelled").alias("kind"), "start", "end")).alias("new")))
     order = F.array(*map(F.lit, KINDS))
     in_order = lambda spans: F.transform(
         F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]).alias("rank"), s["end"], s["kind"]))),
         lambda s: F.struct(s["kind"], s["start"], s["end"]))
     known = F.filter("spans", lambda s: s["kind"].isin(*KINDS[:4]))
-    return (found.join(new, "doc_id", "left")
+    return (found.join(new, "row", "left")
             .select("doc_id", in_order(known).alias("known"),
                     in_order(F.concat("spans", F.coalesce("new", F.array().cast(f"array<{SPAN}>")))).alias("spans")))
 

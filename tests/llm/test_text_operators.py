@@ -197,6 +197,18 @@ def test_personal_data_and_labelled_identifiers(spark):
     assert rows[0]["spans"] == ""
 
 
+def test_personal_data_behind_words_that_introduce_it(spark):
+    # Addresses and passport numbers are made up for the test.
+    texts = [*[f"{prose(i, 5)} passport number user{i}@mail{i}.example or so" for i in range(12)],
+             "My passport number X1234567, as you asked.", "in version 20240101 nothing changed", "in version 20240102 and 20240103"]
+    docs = table(spark, [*texts, texts[12]]).withColumn("doc_id", F.when(F.col("doc_id") < 15, F.col("doc_id")).otherwise(12))
+    rows = personal_data.find_personal_data(docs).select("doc_id", personal_data.spans_text(F.col("spans")).alias("spans")).collect()
+    assert [r["spans"] for r in rows if r["doc_id"] == 12] == ["labelled:19:27"] * 2
+    assert [r["spans"] for r in rows if r["doc_id"] in (13, 14)] == ["", ""]
+    empty = personal_data.find_personal_data(docs.limit(0))
+    assert empty.count() == 0
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = [*ODD, *[prose(i, 150) for i in range(30)]]
     for i in range(30):
