@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import anomaly, breakdowns, cleaning, marts, pipelines, planning, profiling, reports, star, validation
+from marketlens.plans import anomaly, breakdowns, cleaning, drivers, marts, pipelines, planning, profiling, reports, star, validation
 from marketlens.plans.model import OrderModel
 from marketlens.session import configure, materialize, output_root
 from marketlens.sources.raw import read_raw
@@ -618,3 +618,9 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which raw rows pass all error-severity data tests and which don't, with counts per table."""
     return cleaning.clean_raw_tables(raw_tables(spark, data_dir), output_root(spark))
+
+
+def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category, seller and province departed from its usual level on flagged days and weeks."""
+    m = model(spark, data_dir)
+    return drivers.anomaly_drivers(m.fact_orders, m.items, m.products, m.customers)
