@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import week_ending_sunday, week_label
+from marketlens.functions import COMPLETED_STATUSES, money_sum, week_ending_sunday, week_label
 from marketlens.plans.anomaly import detect_anomalies, resample_series
 from marketlens.session import materialize
 
 # Per check: the order statuses that it counts, and whether it sums money or orders.
-METRICS = {"sales": (("delivered", "shipped"), True), "orders": (("delivered", "shipped"), False),
+METRICS = {"sales": (COMPLETED_STATUSES, True), "orders": (COMPLETED_STATUSES, False),
            "cancellations": (("canceled",), False)}
 
 
@@ -35,7 +35,7 @@ def anomaly_drivers(fact: DataFrame, items: DataFrame, products: DataFrame, cust
     statuses = {status for of_metric, _ in METRICS.values() for status in of_metric}
     dated = fact.where(F.col("order_status").isin(*statuses) & F.col("order_purchase_timestamp").isNotNull())
     day = F.to_date("order_purchase_timestamp").alias("day")
-    amounts = [F.sum(F.coalesce(F.col("payment_value").cast("double"), F.lit(0.0))).alias("money"), F.count("*").cast("double").alias("orders")]
+    amounts = [F.coalesce(money_sum("payment_value"), F.lit(0).cast("decimal(18,2)")).alias("money"), F.count("*").alias("orders")]
     # From here on there are sums per day only.
     daily = materialize(dated.groupBy("order_status", day).agg(*amounts))
     by_member = materialize(dated.join(order_members(dated, items, products, customers), "order_id")
@@ -43,8 +43,8 @@ def anomaly_drivers(fact: DataFrame, items: DataFrame, products: DataFrame, cust
     parts = []
     for metric, (of_metric, money) in METRICS.items():
         amount = F.col("money" if money else "orders")
-        series = daily.where(F.col("order_status").isin(*of_metric)).select("day", amount.alias("amount"))
-        members = by_member.where(F.col("order_status").isin(*of_metric)).select("day", "dimension", "member", amount.alias("amount"))
+        series = daily.where(F.col("order_status").isin(*of_metric)).groupBy("day").agg(F.sum(amount).alias("amount"))
+        members = by_member.where(F.col("order_status").isin(*of_metric)).select("day", "dimension", "member", amount.cast("double").alias("amount"))
         for frequency, label in (("D", F.date_format("day", "yyyy-MM-dd")), ("W", week_label(week_ending_sunday(F.col("day"))))):
             points = resample_series(series, "day", "amount", frequency).select("index_id")
             flagged = detect_anomalies(series, "amount", "day", frequencies=(frequency,)).select("frequency", "index_id")
