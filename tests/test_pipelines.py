@@ -115,3 +115,11 @@ def test_anomalies_describe_the_given_folder_after_a_build_of_another(spark, bui
     found = pipelines.detect_all_anomalies(spark, sample_dir("sf0.001"), out)
     expected = jobs.anomaly_summary(spark, sample_dir("sf0.001"))
     assert _rows(found.select(*sorted(found.columns))) == _rows(expected.select(*sorted(found.columns)))
+
+
+def test_marts_of_a_run_share_the_stored_facts(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(pipelines.marts, "delivery_performance", lambda items, fact: given.extend([items, fact]) or fact)
+    source = pipelines.Marts(spark, sample_dir("sf0.001"))
+    source.delivery
+    assert given[0] is source.items and given[1] is source.fact_orders
