@@ -8,9 +8,10 @@ A suffix stands for all strings of that length whose token it is.
 1. Sampled splitters deal suffixes into buckets by their leading token and what
    surrounds it.  In sorted order, a suffix equal to the one before repeats as a
    whole, and one whose token has no other surroundings can't repeat at all.
-2. The few others repeat in part.  They are dealt into buckets again, with their
-   bytes; each bucket sorts all strings in them by multikey quicksort, eight
-   bytes at a time, and compares neighbours.
+2. The few others repeat in part.  Their strings are split by the distance to the
+   token, and dealt into buckets again by all bytes that a part has in common, so
+   edited copies of one passage part where they differ.  Each bucket sorts the
+   strings by multikey quicksort, eight bytes at a time, and compares neighbours.
 3. Strings whose copies may lie in the next bucket are compared across buckets.
 
 Hot passages spread over as many buckets as they fill.
@@ -32,6 +33,8 @@ TOKEN_BYTES = 24
 # Bytes handled as arrays at once, and strings sorted at once.
 BUFFER_BYTES = 1 << 20
 SORTED_STRINGS = 200_000
+# Neighbouring strings that are dealt out together once they repeat in part.
+STRINGS_TOGETHER = 16
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 KEY = ["doc_id", "text_hash"]
@@ -60,11 +63,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def suffixes_in(pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """``piece, start, strings, token, following`` of all suffixes of texts with ``length`` bytes or more.
+    """``piece, start, strings, at, token, following`` of all suffixes of texts with ``length`` bytes or more.
 
     A string's token is the least of all in it by their hashes, the first one
     of equals.  ``strings`` that begin at ``start`` and after it have the same
-    token; ``following`` is the hash of all their bytes.
+    token, ``at`` bytes after ``start``; ``following`` is the hash of all their bytes.
     """
     buffer = np.frombuffer(b"".join(pieces), np.uint8)
     codes, powers, inverse = hashing_tables(2 * BUFFER_BYTES + 2 * length)
@@ -84,7 +87,7 @@ def suffixes_in(pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     start, at = first[new], token_at[new]
     surroundings = (total[start + strings + length - 1] - total[start]) * inverse[start]
     following = mixed(surroundings + ((at - start) * 65536 + strings).astype(np.uint64) * np.uint64(MULTIPLIER))
-    return piece[new], start - begins[piece[new]], strings, tokens[at], following
+    return piece[new], start - begins[piece[new]], strings, at - start, tokens[at], following
 
 
 def buffers_of(texts: list[bytes], length: int):
@@ -102,20 +105,20 @@ def buffers_of(texts: list[bytes], length: int):
 
 
 def find_suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, text_hash, start, strings, token, following`` of all suffixes.
+    """``doc_id, text_hash, start, strings, at, token, following`` of all suffixes.
 
     What repeats within a text is joined into long rows without ``following``
     at once, so a text of one character repeated is no more work than others.
     """
     schema = T.StructType([*docs.select(KEY).schema, *T._parse_datatype_string(
-        "start int, strings int, token long, following long").fields])
+        "start int, strings int, at int, token long, following long").fields])
 
     def scan(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for held in buffers_of(texts, length):
                 number, offset, pieces = zip(*held)
-                piece, start, strings, token, following = suffixes_in(list(pieces), length)
+                piece, start, strings, at, token, following = suffixes_in(list(pieces), length)
                 text = np.array(number)[piece]
                 _, firsts = np.unique(mixed(token ^ following * np.uint64(3)) + text.astype(np.uint64) * np.uint64(MULTIPLIER), return_index=True)
                 again = np.ones(len(token), bool)
@@ -125,7 +128,7 @@ def find_suffixes(docs: DataFrame, length: int) -> DataFrame:
                 goes_on[1:] = again[1:] & again[:-1] & (piece[1:] == piece[:-1])
                 row = np.flatnonzero(~goes_on)
                 columns = [(start + np.array(offset)[piece])[row].astype(np.int32), np.add.reduceat(strings, row).astype(np.int32),
-                           token[row].view(np.int64)]
+                           at[row].astype(np.int32), token[row].view(np.int64)]
                 keys = batch.select(KEY).take(pa.array(text[row]))
                 yield pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, columns),
                                                   pa.array(following[row].view(np.int64), mask=again[row])], names=schema.fieldNames())
@@ -134,7 +137,7 @@ def find_suffixes(docs: DataFrame, length: int) -> DataFrame:
 
 
 def compare_suffixes(suffixes: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, start, strings, token``: suffixes that repeat (``token`` is NULL) or may do so in part."""
+    """``doc_id, text_hash, start, strings, at, token``: suffixes that repeat (``token`` is NULL) or may do so in part."""
     order = ["token", "following", *KEY, "start"]
     schema = T.StructType([field for field in suffixes.schema if field.name != "following"])
 
@@ -142,7 +145,7 @@ def compare_suffixes(suffixes: DataFrame) -> DataFrame:
         before, waiting, is_open = None, None, True
         # Batches of one stream must not differ in which columns may hold NULL.
         plain = lambda rows: pa.RecordBatch.from_arrays(rows.columns, names=schema.fieldNames())
-        settle = lambda rows: pa.RecordBatch.from_arrays([*rows.columns[:4], pa.nulls(rows.num_rows, pa.int64())], names=schema.fieldNames())
+        settle = lambda rows: pa.RecordBatch.from_arrays([*rows.columns[:5], pa.nulls(rows.num_rows, pa.int64())], names=schema.fieldNames())
         for batch in batches:
             yield settle(batch.filter(batch["following"].is_null()))
             batch = batch.filter(batch["following"].is_valid())
@@ -203,13 +206,17 @@ def compare_strings(partly: DataFrame, length: int) -> DataFrame:
     schema = T.StructType([*partly.select(*KEY, "start", "strings").schema, T.StructField("string", T.BinaryType())])
 
     def compare_rows(rows: pa.Table):
+        token = rows["token"].to_numpy()
+        # Strings that share their token with no others can't repeat, save at the ends.
+        shared = np.ones(len(token), bool)
+        shared[1:-1] = (token[1:-1] == token[:-2]) | (token[1:-1] == token[2:])
+        rows, token = rows.filter(pa.array(shared)), token[shared]
         strings, begins = rows["strings"].to_numpy(), rows["start"].to_numpy()
         buffer = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
         row = np.repeat(np.arange(len(strings)), strings)
         within = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
         starts = np.arange(len(row)) + row * (length - 1)
         equal = equal_to_earlier(buffer, starts, length)
-        token = rows["token"].to_numpy()
         # Strings of the first and last token may go on in the rows before or after these.
         still_open = np.flatnonzero(~equal & ((token == token[0]) | (token == token[-1]))[row])
         edge = np.ones(len(row), bool)
@@ -242,20 +249,33 @@ def compare_strings(partly: DataFrame, length: int) -> DataFrame:
 
 
 def with_bytes(docs: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
-    """``suffixes`` with the ``bytes`` of all their strings."""
-    of_text = suffixes.groupBy(*KEY).agg(F.collect_list(F.struct("start", "strings", "token")).alias("suffixes"))
+    """``doc_id, text_hash, start, strings, token, bytes``: the strings of ``suffixes`` in parts, with all their bytes.
+
+    A part has up to ``STRINGS_TOGETHER`` strings.  Its ``token`` is now the hash of
+    what they have in common, which is the same wherever one of them repeats.
+    """
+    of_text = suffixes.groupBy(*KEY).agg(F.collect_list(F.struct("start", "strings", "at", "token")).alias("suffixes"))
     schema = T.StructType([*suffixes.schema, T.StructField("bytes", T.BinaryType())])
 
     def cut(batches):
         for batch in batches:
             for i, (text, held) in enumerate(zip(batch["text"], batch["suffixes"])):
                 text, held = text.as_py(), held.values
-                fields = [held.field(name) for name in ("start", "strings", "token")]
+                fields = [held.field(name) for name in ("start", "strings", "at", "token")]
                 bytes_of = [text[s:s + n + length - 1] for s, n in zip(fields[0].to_pylist(), fields[1].to_pylist())]
                 keys = batch.select(KEY).take(pa.array(np.full(len(held), i)))
                 yield pa.RecordBatch.from_arrays([*keys.columns, *fields, pa.array(bytes_of, pa.binary())], names=schema.fieldNames())
 
-    return join_texts(docs, of_text, "inner").mapInArrow(cut, schema)
+    # A string's distance is how many bytes before the token it begins; a part has those from ``nearest`` on.
+    least = F.col("at") - F.col("strings") + 1
+    part_of = lambda distance: F.floor(distance / STRINGS_TOGETHER).cast("int")
+    parts = join_texts(docs, of_text, "inner").mapInArrow(cut, schema).withColumn(
+        "nearest", F.explode(F.transform(F.sequence(part_of(least), part_of(F.col("at"))), lambda part: part * STRINGS_TOGETHER)))
+    skipped = F.greatest(F.col("at") - F.col("nearest") - (STRINGS_TOGETHER - 1), F.lit(0))
+    strings = F.col("at") - F.greatest("nearest", least) - skipped + 1
+    common = F.substring("bytes", F.col("at") - F.col("nearest") + 1, F.lit(length - STRINGS_TOGETHER + 1))
+    return parts.select(*KEY, (F.col("start") + skipped).alias("start"), strings.alias("strings"), F.xxhash64("nearest", common).alias("token"),
+                        F.substring("bytes", skipped + 1, strings + (length - 1)).alias("bytes"))
 
 
 def join_texts(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

@@ -78,3 +78,25 @@ def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     size = len(passage)
     assert found == [(-1, size, size), (5, 5, 5), (5, size, 0), (5, size, 0), (6, 0, 0)]
     assert passages.remove_repeated_passages(rows.where("doc_id < 0")).collect() == []
+
+
+def test_edited_copies_of_a_passage_leave_few_strings_to_compare_across_buckets(spark):
+    """Each of the made-up copies has two words of its own."""
+    rng, words, texts = random.Random(7), prose(1, 90).split(), []
+    for i in range(400):
+        copy = list(words)
+        for at in rng.sample(range(len(copy)), 2):
+            copy[at] = f"edit{i}at{at}"
+        texts.append(" ".join(copy))
+    docs = passages.documents_of(table(spark, texts)).selectExpr("doc_id", "hash(text) text_hash", "cast(text as binary) text")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        compared = passages.compare_suffixes(passages.find_suffixes(docs, 100)).where("token is not null")
+        strings = passages.compare_strings(passages.with_bytes(docs, compared, 100), 100)
+        left = strings.where("string is not null").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert 0 < left < sum(map(len, texts)) / 15
