@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.grouping import group_alike, parities, rows_among
@@ -23,7 +23,7 @@ from marketlens.llm.text import documents_of, store
 SHINGLE_CHARACTERS = 8
 BINS, ROWS = 64, 4
 # Characters handled as arrays at once.
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 200_000
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -80,10 +80,11 @@ def in_batches(lines: list[str]):
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
-    """``member, buckets`` of all lines: where they may meet alike ones."""
+    """``member, buckets`` of all lines: where they may meet alike ones.  Most repeated lines are left out."""
     def deal(batches):
         for batch in batches:
-            rows = []
+            _, firsts = np.unique(batch["line_id"].to_numpy(), return_index=True)
+            batch, rows = batch.take(pa.array(firsts)), []
             for held in in_batches(batch["line"].to_pylist()):
                 values = signatures(*shingles_of(held)).reshape(-1, BINS // ROWS, ROWS)
                 bucket = np.arange(BINS // ROWS, dtype=np.uint64)
@@ -98,6 +99,16 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "line").mapInArrow(deal, "member long, buckets array<long>")
 
 
+def shared_buckets(lines: DataFrame) -> DataFrame:
+    """``bucket, member``: the buckets in which different lines meet.
+
+    Most buckets hold one line.  All are dealt out once, and only shared ones are kept.
+    """
+    dealt, mates = line_buckets(lines).select("member", F.explode("buckets").alias("bucket")), Window.partitionBy("bucket")
+    return (dealt.select("bucket", "member", F.min("member").over(mates).alias("least"), F.max("member").over(mates).alias("most"))
+            .where("least <> most").select("bucket", "member").distinct())
+
+
 def lines_as_units(lines: DataFrame) -> DataFrame:
     """``member, units, bits``: the distinct runs of each of the ``lines``, as 32-bit hashes."""
     def convert(batches):
@@ -113,7 +124,7 @@ def lines_as_units(lines: DataFrame) -> DataFrame:
 
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
     """``member, component``: distinct lines linked by a Jaccard similarity of ``least_similar`` or more."""
-    buckets = store(line_buckets(lines).select("member", F.explode("buckets").alias("bucket")).distinct())
+    buckets = store(shared_buckets(lines))
 
     def units_of_lines(wanted: DataFrame) -> DataFrame:
         texts = rows_among(lines.select("line_id", "line"), wanted.withColumnRenamed("member", "line_id"))

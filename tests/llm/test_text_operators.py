@@ -289,6 +289,16 @@ def test_alike_lines_match_all_pairs(spark):
     assert repeated == {i for i, c in enumerate(component) if c != i}
 
 
+def test_only_buckets_with_different_lines_are_stored(spark, monkeypatch):
+    stored, store = [], line_duplicates.store
+    monkeypatch.setattr(line_duplicates, "store", lambda df: stored.append(store(df)) or stored[-1])
+    line = prose(1, 40)
+    lines = [*[prose(i, 40) for i in range(2, 60)], line, line, line + " end"]
+    assert [r["doc_id"] for r in line_duplicates.repeated_lines(table(spark, lines)).orderBy("doc_id").collect()] == [59, 60]
+    buckets = stored[0].collect()
+    assert len(buckets) == len(set(buckets)) and 2 <= len(buckets) <= 2 * line_duplicates.BINS // line_duplicates.ROWS
+
+
 def test_lines_of_tables_with_any_column_names(spark):
     docs = spark.createDataFrame([(1, "same line\nsame line", 7, 8)], "doc_id long, text string, repeated int, found_in int")
     assert line_duplicates.drop_repeated_lines(docs).collect() == [(1, "same line", 7, 8)]
