@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -299,6 +300,16 @@ def test_only_buckets_with_different_lines_are_stored(spark, monkeypatch):
     assert len(buckets) == len(set(buckets)) and 2 <= len(buckets) <= 2 * line_duplicates.BINS // line_duplicates.ROWS
 
 
+def test_hashing_many_lines_takes_little_memory():
+    lines = [prose(i, 60) for i in range(6000)]
+    tracemalloc.start()
+    for held in line_duplicates.in_batches(lines):
+        line_duplicates.signatures(*line_duplicates.shingles_of(held))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_lines_of_tables_with_any_column_names(spark):
     docs = spark.createDataFrame([(1, "same line\nsame line", 7, 8)], "doc_id long, text string, repeated int, found_in int")
     assert line_duplicates.drop_repeated_lines(docs).collect() == [(1, "same line", 7, 8)]
