@@ -62,6 +62,15 @@ def parities(units: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
 
 
+def sketches_of(units: DataFrame) -> DataFrame:
+    """``member, sketch`` of ``member, units``: how many units, and their :func:`parities`, made by aggregates."""
+    place = F.pmod("unit", F.lit(PARITY_BITS)).cast("int")
+    each = units.select("member", F.explode("units").alias("unit")).select(
+        "member", F.shiftright(place, 6).alias("number"), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63)).alias("bit"))
+    bits = [F.bit_xor(F.when(F.col("number") == i, F.col("bit")).otherwise(F.lit(0).cast("long"))) for i in range(PARITY_BITS // 64)]
+    return each.groupBy("member").agg(F.struct(F.count("*").alias("weight"), F.array(*bits).alias("bits")).alias("sketch"))
+
+
 def may_be_alike(one: str, other: str, least_similar: float) -> Column:
     """Whether two columns of ``weight, bits`` leave it possible that their sets are ``least_similar``.
 
@@ -129,12 +138,13 @@ def group_alike(buckets: DataFrame, units_of: Callable[[DataFrame], DataFrame],
 
     ``buckets`` has distinct rows of ``bucket, member``.  ``units_of`` gets the
     table of members that have bucket mates and returns ``member, units, bits``
-    for each, ``bits`` being their :func:`parities`.
+    for each, ``bits`` being their :func:`parities`; without ``bits`` these are
+    made here.
     """
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     mates = store(buckets.join(crowded, "bucket"))
     units = store(units_of(mates.select("member").distinct()))
-    sketches = units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch"))
+    sketches = units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch")) if "bits" in units.columns else sketches_of(units)
     shared = store(mates.join(sketches, "member"))
     links = store(alike_pairs(links_to_leaders(shared, least_similar), units, least_similar))
     # Most links lead to a central member.  Those left apart are compared with all their bucket mates.

@@ -1,29 +1,31 @@
 """Keep one of each group of alike lines in a corpus.
 
 A line is the set of its runs of eight characters, wherever they start, so lines
-without spaces are compared like all others.  Each run is hashed once and dealt
-into one of 64 bins; the least hashes of the bins are the line's signature, an
-empty bin taking that of another.  Lines that share a band of four bins are
-candidates, which finds all but two in ten thousand pairs at the threshold.
-Candidates are compared on all their runs.  Linked lines form components by a
-distributed union-find, and the first line of each component stays.
+without spaces are compared like all others.  Each run is hashed once, and 36
+orders of the hashes are derived from that; the least values are the line's
+signature.  Lines that share a band of three values are candidates, which finds
+all but two in ten thousand pairs at the threshold.  Candidates are compared on
+all their runs.  Linked lines form components by a distributed union-find, and
+the first line of each component stays.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.grouping import group_alike, parities, rows_among
-from marketlens.llm.near_duplicates import mixed
+from marketlens.llm.grouping import group_alike, rows_among
 from marketlens.llm.text import documents_of, store
 
 SHINGLE_CHARACTERS = 8
-BINS, ROWS = 64, 4
-# Characters handled as arrays at once.
-BATCH_CHARACTERS = 200_000
+BINS, ROWS = 36, 3
+# Odd factors that each mix the hashes anew; further orders come from flipping leading bits of a mixed hash.
+FACTORS = (1640531527, 1180183951, 2038074743, 1431374979, 1935289751, 1299709087)
+HASH_BITS = 24
+# Runs hashed in one row: the aggregation then sees fewer rows.
+RUNS_AT_ONCE = 4
+# Bytes of a character in UTF-32, in which runs are cut out without counting characters from the start.
+WIDTH = 4
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -35,68 +37,36 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line", F.lit(" \t\r\x0b\x0c")) != "").withColumn("line_id", F.xxhash64("line"))
 
 
-def shingles_of(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of eight characters, and where those of each line end; a shorter line is one run."""
-    lines = [line.ljust(SHINGLE_CHARACTERS, "\0") for line in lines]
-    hashed = mixed(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64))
-    for span in (1, 2, 4):
-        hashed = hashed[:-span] * np.uint64(0x9E3779B97F4A7C15) + (hashed[span:] ^ hashed[span:] >> np.uint64(29))
-    sizes = np.array([len(line) for line in lines])
-    runs = sizes - SHINGLE_CHARACTERS + 1
-    # Runs that begin in one line and end in the next one are left out.
-    starts = np.arange(runs.sum()) + np.repeat(np.arange(len(lines)) * (SHINGLE_CHARACTERS - 1), runs)
-    return mixed(hashed[starts]), np.cumsum(runs)
-
-
-def signatures(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of ``BINS`` values per line; two lines share a value with the probability of their similarity."""
-    line_of = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    nothing = np.uint64(2 ** 64 - 1)
-    least = np.full(len(ends) * BINS, nothing)
-    np.minimum.at(least, line_of * BINS + (shingles % np.uint64(BINS)).astype(np.int64), shingles // np.uint64(BINS))
-    least = least.reshape(len(ends), BINS)
-    filled, (line, place) = least.copy(), np.nonzero(least == nothing)
-    attempt = 0
-    while len(line):
-        attempt += 1
-        other = (mixed(place.astype(np.uint64), attempt) % np.uint64(BINS)).astype(np.int64)
-        filled[line, place] = least[line, other]
-        still = least[line, other] == nothing
-        line, place = line[still], place[still]
-    return filled
-
-
-def in_batches(lines: list[str]):
-    """``lines`` in parts with few enough characters to be handled as arrays at once."""
-    held, size = [], 0
-    for line in lines:
-        held.append(line)
-        size += len(line)
-        if size >= BATCH_CHARACTERS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def run_at(wide: Column, at: Column) -> Column:
+    """The hash of the run of eight characters that begins at byte ``at`` of a line in UTF-32."""
+    return F.hash(F.substring(wide, at, F.lit(SHINGLE_CHARACTERS * WIDTH)))
+
+
+def last_run(wide: Column) -> Column:
+    """Where the last run of a line in UTF-32 begins, counted from 1; a shorter line is one run."""
+    return F.greatest(F.length(wide) - SHINGLE_CHARACTERS * WIDTH + 1, F.lit(1))
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``line_id, least``: ``BINS`` values per line; two lines share a value with the probability of their similarity."""
+    wide, runs = F.col("wide"), [f"run{i}" for i in range(RUNS_AT_ONCE)]
+    starts = F.sequence(F.lit(1), last_run(wide), F.lit(RUNS_AT_ONCE * WIDTH))
+    # A line's last run fills up its last row.
+    places = [F.least(F.col("at") + i * WIDTH, last_run(wide)) if i else F.col("at") for i in range(RUNS_AT_ONCE)]
+    hashed = (lines.select("line_id", F.encode("line", "UTF-32").alias("wide")).select("line_id", "wide", F.explode(starts).alias("at"))
+              .select("line_id", *[run_at(wide, at).cast("long").alias(run) for run, at in zip(runs, places)]))
+    mixed = hashed.select("line_id", *[F.shiftright(F.col(run) * factor, 8).bitwiseAND(2 ** HASH_BITS - 1).alias(f"{run}_{i}")
+                                       for run in runs for i, factor in enumerate(FACTORS)])
+    orders = BINS // len(FACTORS)
+    flips = [(2 * i + 1) * 2 ** HASH_BITS // (2 * orders) for i in range(orders)]
+    least = [F.min(F.least(*[F.col(f"{run}_{i}").bitwiseXOR(F.lit(flip)) for run in runs])) for flip in flips for i in range(len(FACTORS))]
+    return mixed.groupBy("line_id").agg(F.array(*least).alias("least"))
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
-    """``member, buckets`` of all lines: where they may meet alike ones.  Most repeated lines are left out."""
-    def deal(batches):
-        for batch in batches:
-            _, firsts = np.unique(batch["line_id"].to_numpy(), return_index=True)
-            batch, rows = batch.take(pa.array(firsts)), []
-            for held in in_batches(batch["line"].to_pylist()):
-                values = signatures(*shingles_of(held)).reshape(-1, BINS // ROWS, ROWS)
-                bucket = np.arange(BINS // ROWS, dtype=np.uint64)
-                for row in range(ROWS):
-                    bucket = mixed(bucket ^ values[:, :, row], row)
-                rows.append(bucket.view(np.int64))
-            if rows:
-                flat = np.vstack(rows).ravel()
-                ends = np.arange(0, len(flat) + 1, BINS // ROWS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([batch["line_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["member", "buckets"])
-
-    return lines.select("line_id", "line").mapInArrow(deal, "member long, buckets array<long>")
+    """``member, buckets`` of all distinct lines: where they may meet alike ones."""
+    bands = [F.xxhash64(F.lit(band), *[F.col("least")[band * ROWS + row] for row in range(ROWS)]) for band in range(BINS // ROWS)]
+    return signatures(lines).select(F.col("line_id").alias("member"), F.array(*bands).alias("buckets"))
 
 
 def shared_buckets(lines: DataFrame) -> DataFrame:
@@ -110,16 +80,11 @@ def shared_buckets(lines: DataFrame) -> DataFrame:
 
 
 def lines_as_units(lines: DataFrame) -> DataFrame:
-    """``member, units, bits``: the distinct runs of each of the ``lines``, as 32-bit hashes."""
-    def convert(batches):
-        for batch in batches:
-            units = []
-            for held in in_batches(batch["line"].to_pylist()):
-                shingles, ends = shingles_of(held)
-                units += [np.unique((part >> np.uint64(32)).astype(np.uint32)).view(np.int32) for part in np.split(shingles, ends[:-1])]
-            yield pa.RecordBatch.from_arrays([batch["line_id"], pa.array(units, pa.list_(pa.int32())), parities(units)], names=["member", "units", "bits"])
-
-    return lines.select("line_id", "line").mapInArrow(convert, "member long, units array<int>, bits array<long>")
+    """``member, units``: the distinct runs of each of the ``lines``, as 32-bit hashes."""
+    # The line is handed on as an element, which isn't copied for each run as a column would be.
+    runs = lambda wide: F.transform(F.sequence(F.lit(1), last_run(wide), F.lit(WIDTH)), lambda at: run_at(wide, at))
+    units = F.transform(F.array(F.encode("line", "UTF-32")), runs)[0]
+    return lines.select(F.col("line_id").alias("member"), F.array_distinct(units).alias("units"))
 
 
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:

@@ -300,14 +300,31 @@ def test_only_buckets_with_different_lines_are_stored(spark, monkeypatch):
     assert len(buckets) == len(set(buckets)) and 2 <= len(buckets) <= 2 * line_duplicates.BINS // line_duplicates.ROWS
 
 
-def test_hashing_many_lines_takes_little_memory():
-    lines = [prose(i, 60) for i in range(6000)]
+def test_hashing_many_lines_takes_little_memory(spark):
+    lines = line_duplicates.lines_of(table(spark, [prose(i, 60) for i in range(6000)]))
     tracemalloc.start()
-    for held in line_duplicates.in_batches(lines):
-        line_duplicates.signatures(*line_duplicates.shingles_of(held))
+    hashed = line_duplicates.signatures(lines).where(F.size("least") == line_duplicates.BINS).count()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert peak < 40e6
+    assert hashed == 6000 and peak < 40e6
+
+
+def test_lines_are_hashed_by_spark_alone(spark):
+    lines = line_duplicates.lines_of(table(spark, ["some line"]))
+    for hashed in (line_duplicates.line_buckets(lines), line_duplicates.lines_as_units(lines)):
+        plan = hashed._jdf.queryExecution().toString()
+        assert "Arrow" not in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_sketches_equal_parities(spark):
+    units = [np.array(sorted({hash((i, j)) % 2 ** 32 for j in range(i)}), np.uint32).view(np.int32) for i in (1, 70, 3000)]
+    rows = spark.createDataFrame([(i, held.tolist()) for i, held in enumerate(units)], "member long, units array<int>")
+    found = [r["sketch"] for r in grouping.sketches_of(rows).orderBy("member").collect()]
+    assert [r["weight"] for r in found] == [len(held) for held in units]
+    # Either may number the bits in its own order; what counts is in how many two sets differ.
+    differing = lambda a, b: sum(((x ^ y) % 2 ** 64).bit_count() for x, y in zip(a, b))
+    known = grouping.parities(units).to_pylist()
+    assert all(differing(found[i]["bits"], found[j]["bits"]) == differing(known[i], known[j]) for i in range(3) for j in range(i))
 
 
 def test_lines_of_tables_with_any_column_names(spark):
