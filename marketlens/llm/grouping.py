@@ -124,31 +124,42 @@ def links_between_classes(shared: DataFrame, classes: DataFrame, least_similar:
             .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
 
 
-def alike_pairs(pairs: DataFrame, units: DataFrame, least_similar: float) -> DataFrame:
-    """The ``pairs`` ``a, b`` with a Jaccard similarity of ``least_similar`` or more, by all their units."""
-    side = lambda name: units.select(F.col("member").alias(name), F.col("units").alias(f"units_{name}"))
+def alike_pairs(pairs: DataFrame, units: DataFrame, least_similar: float, units_in: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The ``pairs`` ``a, b`` with a Jaccard similarity of ``least_similar`` or more, by all their units.
+
+    With ``units_in``, ``units`` has a ``text`` instead of the units, which are made of it where a pair is compared.
+    """
+    held = "text" if units_in else "units"
+    side = lambda name: units.select(F.col("member").alias(name), F.col(held).alias(f"held_{name}"))
     # The similarity is common / (a + b - common); solved for what is common, that is computed once.
-    common = F.size(F.array_intersect("units_a", "units_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(common * (1 + least_similar) >= least_similar * (F.size("units_a") + F.size("units_b")) - ROUNDING).select("a", "b"))
+    alike = lambda a, b: F.size(F.array_intersect(a, b)) * (1 + least_similar) >= least_similar * (F.size(a) + F.size(b)) - ROUNDING
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    if units_in:
+        # As an element, the units are made once and not for each use.
+        made = F.array(F.struct(units_in(F.col("held_a")).alias("a"), units_in(F.col("held_b")).alias("b")))
+        return both.where(F.exists(made, lambda pair: alike(pair["a"], pair["b"]))).select("a", "b")
+    return both.where(alike(F.col("held_a"), F.col("held_b"))).select("a", "b")
 
 
-def group_alike(buckets: DataFrame, units_of: Callable[[DataFrame], DataFrame], least_similar: float) -> DataFrame:
+def group_alike(buckets: DataFrame, units_of: Callable[[DataFrame], DataFrame], least_similar: float,
+                units_in: Callable[[Column], Column] | None = None) -> DataFrame:
     """``member, component`` of all members with alike ones among their bucket mates.
 
     ``buckets`` has distinct rows of ``bucket, member``.  ``units_of`` gets the
     table of members that have bucket mates and returns ``member, units, bits``
-    for each, ``bits`` being their :func:`parities`; without ``bits`` these are
-    made here.
+    for each, ``bits`` being their :func:`parities`.  Where units take more room
+    than the text they are made of, it returns ``member, text`` instead, and
+    ``units_in`` makes a text's units; only texts are then stored and shuffled.
     """
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     mates = store(buckets.join(crowded, "bucket"))
     units = store(units_of(mates.select("member").distinct()))
-    sketches = units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch")) if "bits" in units.columns else sketches_of(units)
+    sketches = (sketches_of(units.select("member", units_in(F.col("text")).alias("units"))) if units_in
+                else units.select("member", F.struct(F.size("units").alias("weight"), "bits").alias("sketch")))
     shared = store(mates.join(sketches, "member"))
-    links = store(alike_pairs(links_to_leaders(shared, least_similar), units, least_similar))
+    links = store(alike_pairs(links_to_leaders(shared, least_similar), units, least_similar, units_in))
     # Most links lead to a central member.  Those left apart are compared with all their bucket mates.
-    further = alike_pairs(links_between_classes(shared, connected_components(links), least_similar), units, least_similar)
+    further = alike_pairs(links_between_classes(shared, connected_components(links), least_similar), units, least_similar, units_in)
     return connected_components(links.union(further))
 
 

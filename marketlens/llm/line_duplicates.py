@@ -23,7 +23,7 @@ BINS, ROWS = 36, 3
 FACTORS = (1640531527, 1180183951, 2038074743, 1431374979, 1935289751, 1299709087)
 HASH_BITS = 24
 # Runs hashed in one row: the aggregation then sees fewer rows.
-RUNS_AT_ONCE = 4
+RUNS_AT_ONCE = 8
 # Bytes of a character in UTF-32, in which runs are cut out without counting characters from the start.
 WIDTH = 4
 
@@ -79,23 +79,28 @@ def shared_buckets(lines: DataFrame) -> DataFrame:
             .where("least <> most").select("bucket", "member").distinct())
 
 
-def lines_as_units(lines: DataFrame) -> DataFrame:
-    """``member, units``: the distinct runs of each of the ``lines``, as 32-bit hashes."""
+def runs_in(line: Column) -> Column:
+    """The distinct runs of a line, as 32-bit hashes."""
     # The line is handed on as an element, which isn't copied for each run as a column would be.
     runs = lambda wide: F.transform(F.sequence(F.lit(1), last_run(wide), F.lit(WIDTH)), lambda at: run_at(wide, at))
-    units = F.transform(F.array(F.encode("line", "UTF-32")), runs)[0]
-    return lines.select(F.col("line_id").alias("member"), F.array_distinct(units).alias("units"))
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), runs)[0])
+
+
+def lines_as_units(lines: DataFrame) -> DataFrame:
+    """``member, units``: the distinct runs of each of the ``lines``."""
+    return lines.select(F.col("line_id").alias("member"), runs_in(F.col("line")).alias("units"))
 
 
 def alike_lines(lines: DataFrame, least_similar: float = 0.8) -> DataFrame:
     """``member, component``: distinct lines linked by a Jaccard similarity of ``least_similar`` or more."""
     buckets = store(shared_buckets(lines))
 
-    def units_of_lines(wanted: DataFrame) -> DataFrame:
-        texts = rows_among(lines.select("line_id", "line"), wanted.withColumnRenamed("member", "line_id"))
-        return lines_as_units(texts.groupBy("line_id").agg(F.first("line").alias("line")))
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        texts = rows_among(lines.select(F.col("line_id").alias("member"), F.col("line").alias("text")), wanted)
+        return texts.groupBy("member").agg(F.first("text").alias("text"))
 
-    return group_alike(buckets, units_of_lines, least_similar)
+    # A line's runs take four bytes each, several times as much as its text.
+    return group_alike(buckets, texts_of, least_similar, runs_in)
 
 
 def repeated_lines(docs: DataFrame, least_similar: float = 0.8) -> DataFrame:

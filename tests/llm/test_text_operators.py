@@ -11,6 +11,7 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -300,6 +301,15 @@ def test_only_buckets_with_different_lines_are_stored(spark, monkeypatch):
     assert len(buckets) == len(set(buckets)) and 2 <= len(buckets) <= 2 * line_duplicates.BINS // line_duplicates.ROWS
 
 
+def test_comparing_lines_stores_little_more_than_their_text(spark, monkeypatch):
+    stored, store = [], grouping.store
+    monkeypatch.setattr(grouping, "store", lambda df: stored.append(store(df)) or stored[-1])
+    lines = [prose(i // 2, 500) + " end" * (i % 2) for i in range(100)]
+    assert {r["doc_id"] for r in line_duplicates.repeated_lines(table(spark, lines)).collect()} == set(range(1, 100, 2))
+    written = sum(os.path.getsize(urlparse(file).path) for df in stored for file in df.inputFiles())
+    assert 0 < written < 2 * sum(map(len, lines))
+
+
 def test_hashing_many_lines_takes_little_memory(spark):
     lines = line_duplicates.lines_of(table(spark, [prose(i, 60) for i in range(6000)]))
     tracemalloc.start()
