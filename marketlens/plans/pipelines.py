run_data_tests: read each table once for all its rules

Symptom: run_data_tests scanned a table again for nearly every rule, and computed the rows of failing rules a second time to store them.
Evidence: Over tables of ten times sf0.1 there were 64 scans for 8 input tables, 20 of them of order_headers; 15.2 million rows read and 486 MB shuffled.
Fix: One pass per table tags all broken column rules, and a mart that is the same table as a staged one shares that pass. Keys of children and parents are counted together, without joins. Orphan keys and the rows of business checks are stored once, then counted and written from there, so wide rows are no longer shuffled to look up their parents while the orphans are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 716 -> 546 s, shuffle 4.49 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 470 -> 386 MB; at 6 GB of input CPU 2309 -> 1509 s, shuffle 29.04 -> 12.93 GB, spill 0.00 -> 0.00 GB, read 20.00 -> 13.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 714 -> 772 MB; with hot keys, at 1 GB of input CPU 795 -> 474 s, shuffle 4.46 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 538 -> 386 MB.

@@ -4,7 +4,8 @@ anomaly and KPI documents, and the nightly sequence of the three.
 Each run reads raw tables from one folder and writes under one output root:
 
 * ``star/<table>``: the star schema, calendar and analytical marts (Parquet);
-* ``data_tests/run=<time>-<id>/results``, and ``.../failures/<table>`` with a partition for each broken rule;
+* ``data_tests/run=<time>-<id>/results``, ``.../orphan_keys`` with the keys that lack a parent, and
+  ``.../failures/<table>`` with a partition for each broken rule;
 * ``qc_reports``, ``anomalies``, ``kpi_reports``: one JSON document per folder.
 """
 
@@ -174,6 +175,13 @@ def build_star_schema(spark: SparkSession, data_dir: str, output_root: str,
 
 
 # data tests
+def _stored_together(checks: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same rows by check, found in one job and stored, so that they can be counted and then written."""
+    named = [rows.withColumn("_check", F.lit(name)) for name, rows in checks.items()]
+    found = materialize(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named))
+    return {name: found.where(F.col("_check") == name).select(*rows.columns) for name, rows in checks.items()}
+
+
 def run_data_tests(spark: SparkSession, data_dir: str, output_root: str,
                    written: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run all 57 data tests, store each failing rule's rows, and return one row per rule.
@@ -196,22 +204,23 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_root: str,
                         "dim_order_reviews": m.reviews, "fact_orders": m.fact_orders,
                         "dim_products": m.products, "dim_sellers": m.dim_sellers}
     tables = {**staged, **built}
-    business = {
+    business = _stored_together({
         "check_coordinates": validation.check_coordinates(m.geolocation),
         "check_delivery_dates": validation.check_delivery_dates(m.orders),
         "check_payment_totals": validation.check_payment_totals(m.orders, m.payment_totals, m.item_totals),
         "check_missing_payments": validation.check_missing_payments(m.orders, m.payment_totals),
         "check_missing_items": validation.check_missing_items(m.orders, m.item_totals),
         "check_refund_liability": validation.check_refund_liability(m.orders, m.payment_totals),
-    }
+    })
     rules = [*validation.STAGED_RULES, *validation.MART_RULES]
     folder = _path(output_root, "data_tests",
                    f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
-    results = materialize(validation.rule_results(tables, rules, validation.RELATIONSHIPS, business))
+    orphans = write_table(validation.orphan_keys(tables), _path(folder, "orphan_keys"))
+    results = materialize(validation.rule_results(tables, rules, validation.RELATIONSHIPS, business, orphans))
     failing = {r["rule"] for r in results.where(F.col("failures") > 0).select("rule").collect()}
     broken = [rule for rule in [*rules, *validation.RELATIONSHIPS] if rule.name in failing]
     for table in dict.fromkeys(rule.table for rule in broken):
-        rows = validation.offending_rows(tables, table, [rule for rule in broken if rule.table == table])
+        rows = validation.offending_rows(tables, table, [rule for rule in broken if rule.table == table], orphans)
         write_table(rows, _path(folder, "failures", table), ("rule",))
     for name, rows in business.items():
         if name in failing:

@@ -151,84 +151,91 @@ BUSINESS_RULES = (("check_coordinates", "error"), ("check_delivery_dates", "warn
 _VIOLATION_SCHEMA = ("table_name", "column_name", "rule", "value", "rows")
 
 
-def _row_rule_condition(rule: ColumnRule) -> Column:
+def _breaks(rule: ColumnRule) -> Column:
+    """Whether a row breaks a rule that can be decided from the row alone."""
     c = F.col(rule.column)
+    if rule.kind == "accepted_values":
+        return c.isNotNull() & ~c.isin(*rule.values)
     return c.isNull() if rule.kind == "not_null" else c < 0
 
 
 def column_rule_violations(tables: Mapping[str, DataFrame], rules: Sequence[ColumnRule]) -> DataFrame:
     """One row per (table, column, rule, offending value as text) with the rows holding it.
 
-    Not-null rows carry a NULL value; NULL passes every other rule.
+    Not-null rows carry a NULL value; NULL passes every other rule.  Each table
+    is read once for all its rules; a table listed under two names is read for both.
     """
     parts = []
-    for table in dict.fromkeys(r.table for r in rules):
-        df = tables[table]
-        mine = [r for r in rules if r.table == table]
-        nulls = [r for r in mine if r.kind == "not_null"]
-        if nulls:
-            counts = df.agg(*[F.count_if(_row_rule_condition(r)).alias(f"_n{i}") for i, r in enumerate(nulls)])
-            stacked = ", ".join(f"'{r.column}', _n{i}" for i, r in enumerate(nulls))
-            parts.append(counts.selectExpr(f"stack({len(nulls)}, {stacked}) AS (column_name, rows)")
-                         .where(F.col("rows") > 0)
-                         .select(F.lit(table).alias("table_name"), "column_name",
-                                 F.lit("not_null").alias("rule"), F.lit(None).cast("string").alias("value"),
-                                 F.col("rows").cast("bigint").alias("rows")))
-        for r in mine:
-            c = F.col(r.column)
-            if r.kind == "unique":
-                bad = df.where(c.isNotNull()).groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("rows")) \
-                    .where(F.col("rows") > 1)
-            elif r.kind == "accepted_values":
-                bad = df.where(c.isNotNull() & ~c.isin(*r.values)).groupBy(c.alias("_v")) \
-                    .agg(F.count(F.lit(1)).alias("rows"))
-            elif r.kind == "not_negative":
-                bad = df.where(c < 0).groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("rows"))
-            else:
-                continue
-            parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(r.column).alias("column_name"),
-                                    F.lit(r.kind).alias("rule"), F.col("_v").cast("string").alias("value"),
-                                    F.col("rows").cast("bigint").alias("rows")))
+    for df in {id(tables[r.table]): tables[r.table] for r in rules}.values():
+        names: dict[tuple, list[str]] = {}  # tables by the rule that they share
+        for r in rules:
+            if tables[r.table] is df:
+                names.setdefault((r.column, r.kind, r.values), []).append(r.table)
+        found, labels = [], []
+        for number, ((column, kind, values), sharing) in enumerate(names.items()):
+            # Whether a value is unique shows only once its rows are counted, so each row counts.
+            c, rule = F.col(column), ColumnRule(kind, sharing[0], column, values)
+            found.append(F.when(c.isNotNull() if kind == "unique" else _breaks(rule),
+                                F.struct(F.lit(number).alias("_rule"), c.cast("string").alias("value"))))
+            labels.append(F.struct(F.array(*map(F.lit, sharing)).alias("tables"), F.lit(column).alias("column_name"), F.lit(kind).alias("rule")))
+        parts.append(df.select(F.inline(F.array(*found))).where(F.col("_rule").isNotNull())
+                     .groupBy("_rule", "value").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.get(F.array(*labels), F.col("_rule")).alias("_label"), "value", "rows")
+                     .where((F.col("_label.rule") != "unique") | (F.col("rows") > 1))
+                     .select(F.explode("_label.tables").alias("table_name"), "_label.column_name", "_label.rule", "value", "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship] = RELATIONSHIPS) -> DataFrame:
-    """Per relationship, each non-NULL child key with no parent and how many child rows hold it."""
-    parts = []
-    for rel in relationships:
-        # Count child rows per key before the anti join: a hot key becomes one row.
-        child = (tables[rel.table].where(F.col(rel.column).isNotNull())
-                 .groupBy(F.col(rel.column).alias("_k")).agg(F.count(F.lit(1)).alias("child_rows")))
-        parent = tables[rel.parent].select(F.col(rel.field).alias("_k")).distinct()
-        parts.append(child.join(parent, "_k", "left_anti")
-                     .select(F.lit(rel.label).alias("relationship"), F.col("_k").cast("string").alias("key_value"),
-                             F.col("child_rows").cast("bigint").alias("child_rows")))
-    return reduce(DataFrame.unionByName, parts)
+    """Per relationship, each non-NULL child key with no parent and how many child rows hold it.
 
-
-def offending_rows(tables: Mapping[str, DataFrame], table: str, rules: Sequence[ColumnRule | Relationship]) -> DataFrame:
+    Each table is read once, for all keys that it holds as a child or as a
+    parent.  Counted together by key, the orphans are those that no parent holds.
+    """
+    parents = list(dict.fromkeys((r.parent, r.field) for r in relationships))
+
+    def key(parent: tuple[str, str], column: str, child: int | None = None) -> Column:
+        return F.when(F.col(column).isNotNull(), F.struct(
+            F.lit(parents.index(parent)).alias("_parent"), F.col(column).cast("string").alias("key_value"), F.lit(child).cast("int").alias("_child")))
+
+    held: dict[str, list[Column]] = {}
+    for parent in parents:
+        held.setdefault(parent[0], []).append(key(parent, parent[1]))
+    for number, r in enumerate(relationships):
+        held.setdefault(r.table, []).append(key((r.parent, r.field), r.column, number))
+    keys = reduce(DataFrame.unionByName, [tables[name].select(F.inline(F.array(*found))) for name, found in held.items()])
+    counted = keys.where(F.col("_parent").isNotNull()).groupBy("_parent", "key_value").agg(
+        F.count_if(F.col("_child").isNull()).alias("_known"),
+        *[F.count_if(F.col("_child") == number).alias(f"_rows_{number}") for number in range(len(relationships))])
+    children = F.array(*[F.struct(F.lit(r.label).alias("relationship"), F.col(f"_rows_{number}").alias("child_rows"))
+                         for number, r in enumerate(relationships)])
+    return (counted.where(F.col("_known") == 0).select("key_value", F.inline(children)).where(F.col("child_rows") > 0)
+            .select("relationship", "key_value", "child_rows"))
+
+
+def offending_rows(tables: Mapping[str, DataFrame], table: str, rules: Sequence[ColumnRule | Relationship],
+                   orphans: DataFrame) -> DataFrame:
     """Each row of ``table`` once for every one of its ``rules`` that it breaks, named in ``rule``.
 
     The table is read once: every row is tagged with all rules it breaks.  All
-    rows that share a value which should be unique break that rule.
+    rows that share a value which should be unique break that rule.  Keys
+    without a parent are looked up in ``orphans``, the result of :func:`orphan_keys`.
     """
     rows, columns, broken = tables[table], tables[table].columns, []
     for number, rule in enumerate(rules):
         c = F.col(rule.column)
         if isinstance(rule, Relationship):
-            known = f"_known_{number}"
-            parents = tables[rule.parent].select(F.col(rule.field).alias(rule.column), F.lit(True).alias(known)).distinct()
-            rows = rows.join(parents, rule.column, "left")
-            breaks = c.isNotNull() & F.col(known).isNull()
+            orphan = f"_orphan_{number}"
+            keys = orphans.where(F.col("relationship") == rule.label).select(F.col("key_value").alias(orphan))
+            rows = rows.join(keys, c.cast("string") == F.col(orphan), "left")
+            breaks = F.col(orphan).isNotNull()
         elif rule.kind == "unique":
             # Rows without a value pass; their other columns deal them out.
             spread = F.when(c.isNull(), F.xxhash64(*columns))
             rows = rows.withColumn(f"_copies_{number}", F.count(c).over(Window.partitionBy(c, spread)))
             breaks = F.col(f"_copies_{number}") > 1
-        elif rule.kind == "accepted_values":
-            breaks = c.isNotNull() & ~c.isin(*rule.values)
         else:
-            breaks = _row_rule_condition(rule)
+            breaks = _breaks(rule)
         broken.append(F.when(breaks, F.lit(rule.name)))
     return rows.select(*columns, F.explode(F.array_compact(F.array(*broken))).alias("rule"))
 
@@ -261,8 +268,8 @@ def check_not_negative(df: DataFrame, column: str) -> DataFrame:
 
 
 def rule_results(tables: Mapping[str, DataFrame], rules: Sequence[ColumnRule],
-                 relationships: Sequence[Relationship], business: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per rule: rule, severity, failures (never capped) and status."""
+                 relationships: Sequence[Relationship], business: Mapping[str, DataFrame], orphans: DataFrame) -> DataFrame:
+    """One row per rule: rule, severity, failures (never capped) and status; ``orphans`` are the :func:`orphan_keys`."""
     spark = next(iter(tables.values())).sparkSession
     listing = ([(r.name, "error", i) for i, r in enumerate(rules)]
                + [(r.name, "error", len(rules) + i) for i, r in enumerate(relationships)]
@@ -274,7 +281,7 @@ def rule_results(tables: Mapping[str, DataFrame], rules: Sequence[ColumnRule],
         F.concat(F.col("rule"), F.lit(":"), F.col("table_name"), F.lit("."), F.col("column_name")).alias("rule"),
         "failures")
     labels = spark.createDataFrame([(r.label, r.name) for r in relationships], "relationship string, rule string")
-    orphans = (orphan_keys(tables, relationships).groupBy("relationship").agg(F.sum("child_rows").alias("failures"))
+    orphans = (orphans.groupBy("relationship").agg(F.sum("child_rows").alias("failures"))
                .join(F.broadcast(labels), "relationship").select("rule", "failures"))
     checks = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("rule"), "failures")
