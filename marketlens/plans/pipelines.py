build_star_schema: compute zip centres and finalized orders once

Symptom: build_star_schema reduced all geolocation points twice, for customers and for sellers, and joined orders with customers twice, for RFM scores and for cohorts.
Evidence: Over tables of ten times sf0.1 a build read 14.88 million rows by 72 scans and shuffled 410 MB, with these two steps repeated in separate writes, where Spark can't share them.
Fix: Both results are stored once, before the tables that need them are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1037 -> 962 s, shuffle 6.45 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 5.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 437 -> 386 MB; at 6 GB of input CPU 3292 -> 2818 s, shuffle 40.91 -> 23.89 GB, spill 0.00 -> 0.00 GB, read 39.19 -> 29.97 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 714 -> 437 MB; with hot keys, at 1 GB of input CPU 1166 -> 967 s, shuffle 6.36 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 5.11 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 538 -> 386 MB.

@@ -157,12 +157,14 @@ def build_star_schema(spark: SparkSession, data_dir: str, output_root: str,
 
     fact = put_by_order("fact_orders", m.fact_orders)
     items = put_by_order("fact_order_items", m.items)
+    # Customers and sellers look up the same few zip centres, which take all points to compute.
+    m.zip_centroids = materialize(m.zip_centroids)
     customers = put("dim_customers", m.dim_customers)
     put("dim_sellers", m.dim_sellers)
     products = put("dim_products", m.products)
     reviews = put_by_order("dim_order_reviews", m.reviews)
     put("dim_date", star.dim_date(spark))
-    finalized = star.finalized_customer_orders(fact, customers)
+    finalized = materialize(star.finalized_customer_orders(fact, customers))
     put("customer_rfm", marts.customer_rfm(finalized))
     put("customer_cohorts", marts.customer_cohorts(finalized))
     put("delivery_performance", marts.delivery_performance(items, fact))

@@ -123,3 +123,11 @@ def test_marts_of_a_run_share_the_stored_facts(spark, monkeypatch):
     source = pipelines.Marts(spark, sample_dir("sf0.001"))
     source.delivery
     assert given[0] is source.items and given[1] is source.fact_orders
+
+
+def test_a_build_computes_what_its_tables_share_once(spark, tmp_path, monkeypatch):
+    files, write = {}, pipelines.write_table
+    monkeypatch.setattr(pipelines, "write_table", lambda df, path, *rest: files.update({os.path.basename(path): df.inputFiles()}) or write(df, path, *rest))
+    pipelines.build_star_schema(spark, sample_dir("sf0.001"), str(tmp_path), run_tests=False)
+    assert not [file for name in ("dim_customers", "dim_sellers") for file in files[name] if "geolocation" in file]
+    assert not files["customer_rfm"] and not files["customer_cohorts"]
